@@ -364,3 +364,7 @@ SPLIT_SQL = """
 SELECT a.row_id, CASE WHEN substr(md5('1:' || a.row_id), 1, 1) < '8' THEN 'train' ELSE 'test' END AS split
 FROM applicant_rows a JOIN response_targets t ON a.row_id = t.row_id
 """
+
+LINE_NUMBERS_SQL = """
+SELECT row_number() OVER (ORDER BY row_id) - 1 AS line_no, line FROM applicant_rows
+"""

@@ -575,3 +575,51 @@ SELECT * FROM (
   SELECT time_stamp, CAST(row_number() OVER (PARTITION BY time_stamp ORDER BY average_speed DESC, ip) AS INTEGER) AS rank, ip, average_speed
   FROM ({WINDOW_STATISTICS_SQL})) WHERE rank <= 3
 """
+
+
+# ---------------------------------------------------------------- catalog tables
+
+SETTINGS_DDL = "ip string, type int, value double, period bigint"
+
+
+def setup_tables(spark: SparkSession, rules: DataFrame, settings_table: str = "settings",
+                 statistics_table: str = "statistics_by_hour") -> DataFrame:
+    """Creates the rules and statistics tables, loads the rules, empties the statistics.
+
+    Loading overwrites, so running setup twice leaves the same rules.
+    Returns the settings table as stored.
+    """
+    from logloom.streaming.traffic import create_statistics_table
+
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {settings_table} ({SETTINGS_DDL}) USING parquet")
+    create_statistics_table(spark, statistics_table)
+    rules.select("ip", F.col("type").cast("int"), F.col("value").cast("double"), F.col("period").cast("long")) \
+        .write.insertInto(settings_table, overwrite=True)
+    spark.sql(f"TRUNCATE TABLE {statistics_table}")
+    spark.catalog.refreshTable(settings_table)
+    return spark.table(settings_table)
+
+
+def traffic_tables_setup_job(spark: SparkSession, tables_dir: str, settings_table: str = "settings",
+                             statistics_table: str = "statistics_by_hour") -> DataFrame:
+    return setup_tables(spark, _rules(spark, tables_dir), settings_table, statistics_table)
+
+
+def alerts_to_topic(spark: SparkSession, tables_dir: str, topic: str = "alerts") -> DataFrame:
+    """The records the alert publisher sends: topic, no key, the incident message."""
+    records = with_messages(incident_records(spark, tables_dir))
+    return records.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), F.col("message").alias("value"))
+
+ROLLING_STATE_SQL = _ROLLING_CTE + """
+SELECT ip, tick, s AS session_start, rate_total, volume_total, rate FROM s5
+"""
+
+STATISTICS_TABLE_SQL = f"""
+SELECT time_stamp, ip, traffic_consumed, average_speed FROM ({WINDOW_STATISTICS_SQL})
+"""
+
+SETTINGS_TABLE_SQL = "SELECT ip, type, value, period FROM traffic_rules"
+
+ALERT_RECORDS_SQL = _ROLLING_CTE + f"""
+SELECT 'alerts' AS topic, CAST(NULL AS VARCHAR) AS key, message AS value FROM ({INCIDENT_MESSAGES_SQL.replace(_ROLLING_CTE, '')})
+"""
