@@ -31,8 +31,11 @@ def batch_folder_writer(path: str, side_effect: Callable[[DataFrame, int], None]
 
 
 def init_folder(spark: SparkSession, path: str, schema) -> None:
-    """Creates ``path`` holding no rows, so it can be read before the first batch."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}=-1")
+    """Creates ``path`` holding no rows, so it can be read before the first batch.
+
+    Leaves an existing folder untouched (a restarted job keeps its output).
+    """
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{BATCH_COLUMN}=-1")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
