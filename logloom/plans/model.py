@@ -98,9 +98,14 @@ def parse_values(applicants: DataFrame, width: int) -> DataFrame:
     Decimal commas become points, fields split on ';', short lines are padded
     with 0 and unreadable values become 0.
     """
-    fields = F.split(F.translate("line", ",", "."), ";")
-    values = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: lenient_double(F.get(fields, i))) if width > 0 else F.array().cast("array<double>")
-    return applicants.select("row_id", values.alias("values"))
+    if width == 0:
+        return applicants.select("row_id", F.array().cast("array<double>").alias("values"))
+    # Split once per row; one expression per position (the width comes from the
+    # dictionary) keeps the parse inside whole-stage code generation, which
+    # higher-order array functions would leave.
+    split = applicants.select("row_id", F.split(F.translate("line", ",", "."), ";").alias("fields"))
+    parsed = [lenient_double(F.coalesce(F.get(F.col("fields"), i), F.lit(""))) for i in range(width)]
+    return split.select("row_id", F.array(*parsed).alias("values"))
 
 
 def category_code(values: Column, field_id: int) -> Column:
@@ -119,26 +124,41 @@ def category_widths(values: DataFrame, layout: Layout) -> dict[int, int]:
     return {f: int(row[f"w{f}"] or 0) for f in layout.categorical}
 
 
+# Arrays up to this length are written as one expression per element, which
+# stays in generated code; longer ones use a higher-order function instead of
+# growing the generated method without bound.
+UNROLL_LIMIT = 512
+
+
 def one_hot(code: Column, width: int) -> Column:
     """``width`` doubles, 1.0 at ``code``; the largest code (== width) is all zeros."""
+    if width <= UNROLL_LIMIT:
+        return F.array(*[F.when(code == j, 1.0).otherwise(0.0) for j in range(width)]).cast("array<double>")
     return F.transform(F.array_repeat(F.lit(0.0), width), lambda _, i: F.when(i == code, 1.0).otherwise(0.0))
 
 
 def encode(values: DataFrame, layout: Layout, widths: dict[int, int]) -> DataFrame:
     """One row per (row_id, categorical field) with its one-hot block."""
+    coded = values.select("row_id", *[category_code(F.col("values"), f).alias(f"code_{f}") for f in layout.categorical])
     blocks = F.array(*[
-        F.struct(F.lit(f).alias("field_id"), category_code(F.col("values"), f).alias("code"),
-                 one_hot(category_code(F.col("values"), f), widths[f]).alias("one_hot"))
+        F.struct(F.lit(f).alias("field_id"), F.col(f"code_{f}").alias("code"),
+                 one_hot(F.col(f"code_{f}"), widths[f]).alias("one_hot"))
         for f in layout.categorical
     ])
-    return values.select("row_id", F.explode(blocks).alias("b")).select("row_id", "b.field_id", "b.code", "b.one_hot")
+    return coded.select("row_id", F.explode(blocks).alias("b")).select("row_id", "b.field_id", "b.code", "b.one_hot")
 
 
-def assemble(values: DataFrame, layout: Layout, widths: dict[int, int]) -> DataFrame:
-    """Numeric fields in id order, then each categorical field's one-hot block in id order."""
+def assemble(values: DataFrame, layout: Layout, widths: dict[int, int], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Numeric fields in id order, then each categorical field's one-hot block in id order.
+
+    ``keep`` names further columns of ``values`` carried through unchanged.
+    """
+    # Codes first, so each is computed (and checked) once per row, not once per one-hot slot.
+    coded = values.select("row_id", *keep, "values",
+                          *[category_code(F.col("values"), f).alias(f"code_{f}") for f in layout.categorical])
     numeric = F.array(*[F.get(F.col("values"), f) for f in layout.numeric]).cast("array<double>")
-    blocks = [one_hot(category_code(F.col("values"), f), widths[f]) for f in layout.categorical]
-    return values.select("row_id", F.concat(numeric, *blocks).alias("features"))
+    blocks = [one_hot(F.col(f"code_{f}"), widths[f]) for f in layout.categorical]
+    return coded.select("row_id", *keep, F.concat(numeric, *blocks).alias("features"))
 
 
 def labelled(values: DataFrame, targets: DataFrame) -> DataFrame:
@@ -198,9 +218,16 @@ def fit(train: DataFrame, max_iter: int = 100) -> Fitted:
 
 def predictions(rows: DataFrame, model: Fitted) -> DataFrame:
     """Adds ``prediction`` = intercept + coefficients . features (a native dot product)."""
-    coefs = F.array(*[F.lit(c) for c in model.coefficients]).cast("array<double>")
-    dot = F.aggregate(F.zip_with(F.col("features"), coefs, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    return rows.select("*", (F.lit(model.intercept) + dot).alias("prediction"))
+    if len(model.coefficients) <= UNROLL_LIMIT:
+        dot = F.lit(0.0)
+        for i, c in enumerate(model.coefficients):
+            dot = dot + F.get(F.col("features"), i) * F.lit(c)
+        dot = F.lit(model.intercept) + dot
+    else:
+        coefs = F.array(*[F.lit(c) for c in model.coefficients]).cast("array<double>")
+        dot = F.lit(model.intercept) + F.aggregate(F.zip_with(F.col("features"), coefs, lambda a, b: a * b),
+                                                   F.lit(0.0), lambda acc, x: acc + x)
+    return rows.select("*", dot.alias("prediction"))
 
 
 def fit_metrics(scored: DataFrame) -> DataFrame:
@@ -234,8 +261,7 @@ def prepare(dictionary: DataFrame, applicants: DataFrame, targets: DataFrame,
     values = parse_values(applicants, layout.width)
     widths = category_widths(values, layout)
     features = assemble(values, layout, widths)
-    pairs = labelled(values, targets).select("row_id", "label")
-    rows = split_rows(pairs.join(features, "row_id"), seed)
+    rows = split_rows(assemble(labelled(values, targets), layout, widths, keep=("label",)), seed)
     return Prepared(layout, widths, values, features, rows)
 
 
