@@ -17,6 +17,7 @@ address's eviction tick, where its state is dropped.
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -97,8 +98,22 @@ OUTPUT_SCHEMA = T.StructType([
 ])
 
 
+def _slide(window: deque, total: int, t: int, b: int, period: int) -> int:
+    """Adds tick ``t`` to a window of the last ``period`` ticks; returns the new sum."""
+    window.append((t, b))
+    total += b
+    while window and window[0][0] <= t - period:
+        total -= window.popleft()[1]
+    return total
+
+
 def _monitor(key, batches: Iterator[pd.DataFrame], state):
-    """Per-address state function (edge mode, one-second ticks)."""
+    """Per-address state function (edge mode, one-second ticks).
+
+    A batch's rows are summed per tick with pandas; closed ticks then update
+    two sliding windows (rate period, volume period) with running sums, so a
+    tick costs O(1) whatever the periods.
+    """
     (ip,) = key
     if state.exists:
         (open_ticks, open_bytes, hist_ticks, hist_bytes, last_closed, last_active,
@@ -109,34 +124,41 @@ def _monitor(key, batches: Iterator[pd.DataFrame], state):
         opened, hist, last_closed, last_active, session_start, rate_exc, vol_exc, rules = {}, [], None, None, None, False, False, None
     wm_ticks = state.getCurrentWatermarkMs() // 1000   # ticks whose end is at or before this are final
     for pdf in batches:
-        if rules is None and len(pdf):
+        if not len(pdf):
+            continue
+        if rules is None:
             r = pdf.iloc[0]
             rules = [float(r.rate_value), float(r.rate_period), float(r.volume_value), float(r.volume_period)]
-        ticks = pdf["tick"].to_numpy()
-        sizes = pdf["size"].to_numpy()
-        for t, b in zip(ticks.tolist(), sizes.tolist()):
-            if (last_closed is not None and t <= last_closed) or t + 1 <= wm_ticks:
-                continue  # later than the watermark allows: its tick is already final
-            opened[t] = opened.get(t, 0) + b
+        # Rows later than the watermark allows belong to ticks that are already final.
+        keep = pdf["tick"] + 1 > wm_ticks
+        if last_closed is not None:
+            keep &= pdf["tick"] > last_closed
+        for t, b in pdf.loc[keep].groupby("tick")["size"].sum().items():
+            opened[int(t)] = opened.get(int(t), 0) + int(b)
     if rules is None:
         state.remove()
         return
     vt, pt, vl, pl = rules[0], int(rules[1]), rules[2], int(rules[3])
     h = max(pt, pl)
+    rate_win, vol_win = deque(hist), deque(hist)
+    rate_sum = vol_sum = sum(v for _, v in hist)
     out = []
     for t in sorted(x for x in opened if x + 1 <= wm_ticks):
         b = opened.pop(t)
         if last_active is None or t - last_active > h:
-            session_start, rate_exc, vol_exc, hist = t, False, False, []
-        hist = [(u, v) for u, v in hist if u > t - h] + [(t, b)]
-        rate_total = sum(v for u, v in hist if u > t - pt)
-        volume_total = sum(v for u, v in hist if u > t - pl)
+            session_start, rate_exc, vol_exc = t, False, False
+            rate_win, vol_win, rate_sum, vol_sum = deque(), deque(), 0, 0
+        rate_total = rate_sum = _slide(rate_win, rate_sum, t, b, pt)
+        volume_total = vol_sum = _slide(vol_win, vol_sum, t, b, pl)
         rate = 0.0 if pt == 0 else float(rate_total // min(pt, t - session_start + 1))
         now_rate, now_vol = rate > vt, volume_total > vl
         rate_inc = "ThresholdExceed" if now_rate and not rate_exc else ("ThresholdNorm" if rate_exc and not now_rate else None)
         vol_inc = "LimitExceed" if now_vol and not vol_exc else ("LimitNorm" if vol_exc and not now_vol else None)
         out.append((ip, t, session_start, rate_total, volume_total, rate, vt, pt, vl, pl, rate_inc, vol_inc))
         rate_exc, vol_exc, last_active, last_closed = now_rate, now_vol, t, t
+    if out:
+        # The longer window is the retained history (ticks within the last h).
+        hist = list(rate_win if pt >= pl else vol_win)
     evict_at = None if last_active is None else last_active + h
     if not opened and (evict_at is None or evict_at + 1 <= wm_ticks):
         state.remove()   # nothing open and the history holds only zeros: forget the address
