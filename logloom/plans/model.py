@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.numbers import lenient_double
+from logloom.operators.numbering import number_lines
 from logloom.sources.dictionary import read_dictionary_files
+from logloom.sources.labels import read_labels
 from logloom.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -355,6 +357,21 @@ def response_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                           load(spark, tables_dir, "response_targets"))
 
 
+def response_model_files(spark: SparkSession, dictionary_path: str, features_path: str, labels_path: str,
+                         target: int = TARGET_FIELD, seed: int = 1) -> DataFrame:
+    """The response model over text exports instead of tables.
+
+    ``features_path`` holds ';'-separated applicant lines with decimal commas,
+    ``labels_path`` one whole number per line; line k of the features goes
+    with line k of the labels (positions count through the files in name
+    order), and lines beyond the shorter side drop out. The position is the
+    row id, so the split is reproducible for the same files.
+    """
+    applicants = number_lines(spark, features_path).select(F.col("line_no").alias("row_id"), "line")
+    targets = read_labels(spark, labels_path).select(F.col("line_no").alias("row_id"), F.col("label").alias("target"))
+    return response_model(spark, read_dictionary_files(spark, dictionary_path), applicants, targets, target, seed)
+
+
 def data_dictionary_ingest(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Parse every dictionary file under ``input_path`` and write the field table.
 

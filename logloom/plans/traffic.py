@@ -33,7 +33,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.incidents import incident_message, stable_uuid, utc_text
-from logloom.operators.ranking import top_k  # noqa: F401  (re-exported for callers)
 from logloom.operators.scan import running_max_over_buckets
 from logloom.sources.tables import load
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators.numbering import number_lines
 from logloom.plans import model as md
+from logloom.sources.labels import read_labels
 
 DICTIONARY = (
     "1) Age: NUMERIC\n\n"
@@ -117,3 +118,43 @@ def test_line_numbers_across_files(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.line_no for r in got] == list(range(1000))
     assert [r.line for r in got] == lines
+
+
+def _write_lines(folder, name, lines):
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_text("".join(f"{x}\n" for x in lines))
+
+
+def test_labels_read_by_position_and_reject_text(spark, tmp_path):
+    _write_lines(tmp_path / "ok", "a.txt", ["1", " 0 ", "+1"])
+    _write_lines(tmp_path / "ok", "b.txt", ["-3"])
+    got = [tuple(r) for r in read_labels(spark, str(tmp_path / "ok")).orderBy("line_no").collect()]
+    assert got == [(0, 1), (1, 0), (2, 1), (3, -3)]
+    _write_lines(tmp_path / "bad", "a.txt", ["1", "yes"])
+    with pytest.raises(Exception, match="not a whole number: yes"):
+        read_labels(spark, str(tmp_path / "bad")).collect()
+
+
+def test_file_model_equals_table_model(spark, tmp_path):
+    # Made-up export: two numeric fields and one categorical, over two feature files and one label file.
+    rng = np.random.default_rng(3)
+    n = 80
+    lines = [f"{x:.3f}".replace(".", ",") + f";{y:.2f};{int(c)}" for x, y, c in
+             zip(rng.normal(size=n), rng.normal(size=n), rng.integers(0, 3, size=n))]
+    labels = [int(v) for v in rng.integers(0, 2, size=n)]
+    text = "1) A: NUMERIC\n\n2) B: NUMERIC\n\n3) C: CATEGORICAL\n\t0: x\n\t1: y\n\t2: z\n\n4) Response: CATEGORICAL\n"
+    _write_lines(tmp_path / "features", "part-0.txt", lines[:50])
+    _write_lines(tmp_path / "features", "part-1.txt", lines[50:])
+    _write_lines(tmp_path / "labels", "labels.txt", labels + [1])     # one label without a feature line drops out
+    (tmp_path / "dictionary").mkdir()
+    (tmp_path / "dictionary" / "fields.txt").write_text(text)
+    from_files = md.response_model_files(spark, str(tmp_path / "dictionary"), str(tmp_path / "features"),
+                                         str(tmp_path / "labels"), target=3).first()
+    dictionary = spark.createDataFrame([("d", text)], "file_name string, content string")
+    applicants = spark.createDataFrame(list(enumerate(lines)), "row_id long, line string")
+    targets = spark.createDataFrame(list(enumerate(labels)), "row_id long, target int")
+    from_tables = md.response_model(spark, dictionary, applicants, targets, target=3).first()
+    assert from_files.train_rows + from_files.test_rows == n
+    assert (from_files.train_rows, from_files.test_rows) == (from_tables.train_rows, from_tables.test_rows)
+    for c in ("train_rmse", "r2", "test_rmse"):
+        assert from_files[c] == pytest.approx(from_tables[c], rel=1e-9)
