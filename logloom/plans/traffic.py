@@ -599,6 +599,21 @@ def setup_tables(spark: SparkSession, rules: DataFrame, settings_table: str = "s
     return spark.table(settings_table)
 
 
+def append_window_statistics(spark: SparkSession, packets: DataFrame, statistics_table: str = "statistics_by_hour",
+                             window_seconds: int = 60) -> DataFrame:
+    """Batch form of the statistics sink: appends every window's per-address
+    statistics of ``packets`` to ``statistics_table`` (created when missing)
+    and returns the table. Rows already in the table stay.
+    """
+    from logloom.streaming.traffic import create_statistics_table
+
+    create_statistics_table(spark, statistics_table)
+    stats = window_traffic(packets, window_seconds).select("time_stamp", "ip", "traffic_consumed", "average_speed")
+    stats.write.mode("append").insertInto(statistics_table)
+    spark.catalog.refreshTable(statistics_table)
+    return spark.table(statistics_table)
+
+
 def traffic_tables_setup_job(spark: SparkSession, tables_dir: str, settings_table: str = "settings",
                              statistics_table: str = "statistics_by_hour") -> DataFrame:
     return setup_tables(spark, _rules(spark, tables_dir), settings_table, statistics_table)

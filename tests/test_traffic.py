@@ -117,3 +117,15 @@ def test_large_doubles_use_exponent(spark):
     row = spark.range(1).select(incident_message(
         F.lit("id"), F.lit("t"), F.lit("ip"), F.lit("LimitExceed"), F.lit(1.0e7), F.lit(12345678.0), F.lit(5))).first()[0]
     assert "factValue=1.0E7, thresholdValue=1.2345678E7, period=5" in row
+
+
+def test_statistics_append_keeps_earlier_rows(spark):
+    import uuid
+
+    packets = spark.createDataFrame(packet_rows({0: 1000, 1: 2000, 70: 500}, split_ticks=False), PACKETS_DDL)
+    table = f"stats_{uuid.uuid4().hex[:8]}"
+    tr.append_window_statistics(spark, packets, table)
+    got = tr.append_window_statistics(spark, packets, table).collect()
+    assert len(got) == 4                                   # two windows, appended twice
+    first = sorted((r.traffic_consumed, r.average_speed) for r in got)[-1]
+    assert first == (2048, 1500.0)                          # 3000 bytes: 2 KiB consumed, 3000 div 2 per packet
