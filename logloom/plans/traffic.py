@@ -410,16 +410,21 @@ def approx_packet_length_quantiles(spark: SparkSession, tables_dir: str, accurac
         "ip", "packets", F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p99"))
 
 
-def approx_distinct_peers_per_window(spark: SparkSession, tables_dir: str, window_seconds: int = 60,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Distinct destinations per (window, source) by HyperLogLog++.
-
-    Repeated captures carry the same destination, so no deduplication
-    shuffle is needed before a distinct count.
+def approx_distinct_peers_per_window(spark: SparkSession, tables_dir: str, window_seconds: int = 60) -> DataFrame:
+    """Distinct destinations per (window, source), counted exactly.
+
+    Groups here are small and numerous (one per address per minute), so a
+    HyperLogLog++ sketch per group (kilobytes of registers at a few percent
+    error) would outweigh the rows it summarises, in memory and in the
+    shuffle. A two-phase distinct count dedups (window, source, destination)
+    map-side, shuffles those triples (a busy source spreads over its
+    destinations), then counts with partial aggregation; the exact count is
+    within any error bound. Repeated captures carry the same destination, so
+    no packet-level deduplication is needed first.
     """
     rows = usable(_packets(spark, tables_dir)).select(
         F.col("src_addr").alias("ip"), "dst_addr", tick_of(F.col("ts"), window_seconds).alias("window"))
-    agg = rows.groupBy("window", "ip").agg(F.approx_count_distinct("dst_addr", rsd).alias("peers"))
+    agg = rows.groupBy("window", "ip").agg(F.count_distinct("dst_addr").alias("peers"))
     return agg.select(utc_text((F.col("window") + 1) * window_seconds).alias("time_stamp"), "ip",
                       F.greatest(F.col("peers"), F.lit(1)).cast("long").alias("peers"))
 
@@ -560,6 +565,13 @@ SELECT ip, timestamp, incident_type,
 FROM ({_incident_rows_sql(_incidents_sql("rate", "edge") + " UNION ALL " + _incidents_sql("volume", "edge"))})
 """
 
+DISTINCT_PEERS_SQL = """
+SELECT strftime(make_timestamp((epoch_us(ts) // 60000000 + 1) * 60000000), '%Y-%m-%dT%H:%M:%S') AS time_stamp,
+       src_addr AS ip, greatest(count(DISTINCT dst_addr), 1) AS peers
+FROM packets WHERE ip_version = 4 AND length > 0
+GROUP BY 1, 2
+"""
+
 WINDOW_STATISTICS_SQL = f"""
 WITH m AS ({MONITORED_SQL}),
 w AS (SELECT ip, epoch_us(ts) // 60000000 AS win, CAST(sum(size) AS BIGINT) AS bytes, count(*) AS packets FROM m GROUP BY ALL)
