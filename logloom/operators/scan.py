@@ -17,6 +17,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def local_running_max(keys: Sequence[str], bucket: str, order: str, values: Mapping[str, Column],
+                      strict: bool = False) -> list[Column]:
+    """Window columns ``__local_<name>``: the running maximum inside (keys, bucket).
+
+    Select them where the rows are already partitioned by (keys, bucket), so
+    they cost no shuffle of their own; ``add_bucket_carry`` completes them.
+    """
+    upper = -1 if strict else Window.currentRow
+    w = Window.partitionBy(*keys, bucket).orderBy(order).rangeBetween(Window.unboundedPreceding, upper)
+    return [F.max(expr).over(w).alias(f"__local_{n}") for n, expr in values.items()]
+
+
+def add_bucket_carry(df: DataFrame, keys: Sequence[str], bucket: str, values: Mapping[str, Column]) -> DataFrame:
+    """Turns ``__local_<name>`` columns into full running maxima ``<name>``.
+
+    Only one row per (keys, bucket) is shuffled: the bucket maxima, scanned
+    per key for the carry from earlier buckets, then joined back (broadcast
+    by the planner when that summary is small, a shuffle join otherwise).
+    """
+    per_bucket = df.groupBy(*keys, bucket).agg(*[F.max(expr).alias(f"__bucket_{n}") for n, expr in values.items()])
+    w_carry = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, bucket, *[F.max(f"__bucket_{n}").over(w_carry).alias(f"__carry_{n}") for n in values])
+    joined = df.join(carry, [*keys, bucket], "left")
+    kept = [c for c in df.columns if not c.startswith("__local_")]
+    return joined.select(*kept, *[F.greatest(f"__local_{n}", f"__carry_{n}").alias(n) for n in values])
+
+
 def running_max_over_buckets(df: DataFrame, keys: Sequence[str], bucket: str, order: str,
                              values: Mapping[str, Column], strict: bool = False) -> DataFrame:
     """Adds, per name in ``values``, the running maximum of that expression.
@@ -26,11 +53,5 @@ def running_max_over_buckets(df: DataFrame, keys: Sequence[str], bucket: str, or
     or not after it. Nulls are ignored; with nothing to take, the value is null.
     ``bucket`` must grow with ``order`` within a key.
     """
-    upper = -1 if strict else Window.currentRow
-    w_local = Window.partitionBy(*keys, bucket).orderBy(order).rangeBetween(Window.unboundedPreceding, upper)
-    local = df.select("*", *[F.max(expr).over(w_local).alias(f"__local_{n}") for n, expr in values.items()])
-    per_bucket = df.groupBy(*keys, bucket).agg(*[F.max(expr).alias(f"__bucket_{n}") for n, expr in values.items()])
-    w_carry = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, bucket, *[F.max(f"__bucket_{n}").over(w_carry).alias(f"__carry_{n}") for n in values])
-    joined = local.join(carry, [*keys, bucket], "left")
-    return joined.select(*df.columns, *[F.greatest(f"__local_{n}", f"__carry_{n}").alias(n) for n in values])
+    local = df.select("*", *local_running_max(keys, bucket, order, values, strict))
+    return add_bucket_carry(local, keys, bucket, values)

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.incidents import incident_message, stable_uuid, utc_text
-from logloom.operators.scan import running_max_over_buckets
+from logloom.operators.scan import add_bucket_carry, local_running_max
 from logloom.sources.tables import load
 
 DEFAULT_IP = "NULL"          # rule rows for this address text are the defaults
@@ -234,10 +234,15 @@ def rolling_frame(ticks: DataFrame, bucket_ticks: int = BUCKET_TICKS) -> DataFra
         (rate > F.col("rate_value")).alias("rate_exceeded"),
         (F.col("volume_total") > F.col("volume_value")).alias("volume_exceeded"),
     )
+    # In-bucket running marks for session_frame, from home rows only (halo
+    # copies lack their own history), computed here where the rows are
+    # already partitioned by (ip, bucket).
+    home_only = {n: F.when(F.col("bucket") == F.col("home"), e) for n, e in _session_marks().items()}
     flagged = measured.select(
         "*",
         F.lag("rate_exceeded").over(wa).alias("prev_rate_exceeded"),
         F.lag("volume_exceeded").over(wa).alias("prev_volume_exceeded"),
+        *local_running_max(["ip"], "bucket", "tick", home_only, strict=True),
     ).where(F.col("bucket") == F.col("home"))
     return flagged.select(
         "ip", "tick", "bucket", "bytes", "packets", *RULE_COLUMNS, "H",
@@ -245,25 +250,29 @@ def rolling_frame(ticks: DataFrame, bucket_ticks: int = BUCKET_TICKS) -> DataFra
         "is_new", "local_start", "rate_exceeded", "volume_exceeded",
         (~F.col("is_new") & F.coalesce(F.col("prev_rate_exceeded"), F.lit(False))).alias("rate_flag_edge"),
         (~F.col("is_new") & F.coalesce(F.col("prev_volume_exceeded"), F.lit(False))).alias("volume_flag_edge"),
+        *[f"__local_{n}" for n in _session_marks()],
     )
 
 
+def _session_marks() -> dict[str, Column]:
+    """Per active tick: the tick itself where a session starts or a rule is exceeded."""
+    return {
+        "start_before": F.when(F.col("is_new"), F.col("tick")),
+        "rate_exceeded_before": F.when(F.col("rate_exceeded"), F.col("tick")),
+        "volume_exceeded_before": F.when(F.col("volume_exceeded"), F.col("tick")),
+    }
+
+
 def session_frame(frame: DataFrame) -> DataFrame:
     """Adds the exact ``session_start`` and the latched-mode flags.
 
-    The frame is checkpointed first (to the session's checkpoint folder) so
-    the local pass and the per-bucket summary read the same materialised rows.
+    The frame already carries the running marks inside each (ip, bucket);
+    it is checkpointed (to the session's checkpoint folder) so the per-bucket
+    summary and the rows it is joined back to are the same materialised
+    rows, and only that summary (one row per address and bucket) is shuffled.
     """
     frame = frame.checkpoint(eager=True)
-    scanned = running_max_over_buckets(
-        frame, ["ip"], "bucket", "tick",
-        {
-            "start_before": F.when(F.col("is_new"), F.col("tick")),
-            "rate_exceeded_before": F.when(F.col("rate_exceeded"), F.col("tick")),
-            "volume_exceeded_before": F.when(F.col("volume_exceeded"), F.col("tick")),
-        },
-        strict=True,
-    )
+    scanned = add_bucket_carry(frame, ["ip"], "bucket", _session_marks())
     start = F.when(F.col("is_new"), F.col("tick")).otherwise(F.col("start_before"))
     return scanned.select("*", start.alias("session_start")).select(
         "*",
