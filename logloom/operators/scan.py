@@ -39,9 +39,12 @@ def add_bucket_carry(df: DataFrame, keys: Sequence[str], bucket: str, values: Ma
     per_bucket = df.groupBy(*keys, bucket).agg(*[F.max(expr).alias(f"__bucket_{n}") for n, expr in values.items()])
     w_carry = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, bucket, *[F.max(f"__bucket_{n}").over(w_carry).alias(f"__carry_{n}") for n in values])
-    joined = df.join(carry, [*keys, bucket], "left")
-    kept = [c for c in df.columns if not c.startswith("__local_")]
-    return joined.select(*kept, *[F.greatest(f"__local_{n}", f"__carry_{n}").alias(n) for n in values])
+    # Null-safe on the keys: a null key is one group here, as in groupBy and windows.
+    cond = [F.col(f"__rows.{k}").eqNullSafe(F.col(f"__carry.{k}")) for k in keys]
+    joined = df.alias("__rows").join(carry.alias("__carry"),
+                                     [*cond, F.col(f"__rows.{bucket}") == F.col(f"__carry.{bucket}")], "left")
+    kept = [F.col(f"__rows.{c}") for c in df.columns if not c.startswith("__local_")]
+    return joined.select(*kept, *[F.greatest(f"__rows.__local_{n}", f"__carry.__carry_{n}").alias(n) for n in values])
 
 
 def running_max_over_buckets(df: DataFrame, keys: Sequence[str], bucket: str, order: str,

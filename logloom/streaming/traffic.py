@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from logloom.functions.incidents import incident_message, stable_uuid, utc_text
+from logloom.functions.incidents import stable_uuid, utc_text
 from logloom.plans import traffic as batch
 from logloom.sources.packets import stream_packets
 from logloom.streaming.sinks import (batch_folder_writer, init_folder, latest_per_key, read_batches,

@@ -11,7 +11,7 @@ from logloom.sources.packets import PACKETS_DDL, RULES_DDL
 from logloom.streaming import counts
 from logloom.streaming import traffic as st
 from tests.conftest import as_bag
-from tests.test_traffic import BASE, RULES, SERIES, packet_rows
+from tests.test_traffic import BASE, RULES, packet_rows
 
 
 def _append_files(df, path, parts):
