@@ -111,3 +111,39 @@ def test_client_traffic_stream(spark, tmp_path):
     (src / "b.log").write_text('1.1.1.1 - - [x] "GET / HTTP/1.1" 200 5 "-" "Mozilla/5"\n')
     got = counts.client_traffic_stream(spark, str(src), str(tmp_path / "out"), str(tmp_path / "ck"))
     assert sorted(tuple(r) for r in got.collect()) == [("", 1, 0, 0), ("1.1.1.1", 2, 15, 7)]
+
+
+def test_monitor_stream_random_series_with_restart(spark, tmp_path):
+    import random
+
+    rnd = random.Random(11)
+    # Rate/volume periods: zero, shorter and longer than the idle gaps below.
+    rules = [("NULL", 1, 300.0, 4), ("NULL", 2, 2000.0, 9), ("p", 1, 50.0, 0), ("p", 2, 800.0, 40),
+             ("q", 1, 120.0, 12), ("q", 2, 100.0, 1)]
+    rows, pid = [], 1
+    for ip in ("p", "q", "r"):
+        tick = 0
+        for _ in range(60):
+            tick += rnd.choice([1, 1, 2, 3, 15, 60])          # idle gaps end sessions for the shorter rules
+            for _ in range(rnd.randint(1, 3)):
+                ts = dt.datetime.fromtimestamp(BASE + tick, dt.timezone.utc) + dt.timedelta(milliseconds=rnd.randint(0, 999))
+                rows.append((pid, ts, "eth0", 4, "UDP", ip, "203.0.113.9", rnd.randint(1, 400)))
+                pid += 1
+    rows.sort(key=lambda r: r[1])
+    # Arrival: three files with up to ~20 minutes of disorder inside the one-hour watermark.
+    arrival = sorted(rows, key=lambda r: r[1] + dt.timedelta(seconds=rnd.randint(0, 1200)))
+    third = len(arrival) // 3
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    rule_df = spark.createDataFrame(rules, RULES_DDL)
+    _packets_in_files(spark, src, [arrival[:third]])
+    st.rolling_state_stream(spark, src, rule_df, out, ck, files_per_batch=1)      # stop, then resume
+    _packets_in_files(spark, src, [arrival[third:2 * third], arrival[2 * third:], _closing_row()])
+    streamed = st.rolling_state_stream(spark, src, rule_df, out, ck, files_per_batch=1)
+
+    packets = spark.createDataFrame(rows, PACKETS_DDL)
+    batch = tr.session_frame(tr.rolling_frame(tr.with_rules(tr.tick_traffic(packets), tr.resolved_rules(rule_df)),
+                                              bucket_ticks=50))
+    cols = ["ip", "tick", "session_start", "rate_total", "volume_total", "rate"]
+    got = as_bag(streamed.where("ip <> 'closing'").select(*cols).collect())
+    assert got == as_bag(batch.select(*cols).collect())
+    assert len(got) > 100
