@@ -85,3 +85,33 @@ def classify(agent: Column) -> Column:
     a = F.coalesce(agent, F.lit(""))
     os = operating_system(a)
     return F.struct(browser(a).alias("browser"), device(a, os).alias("device"), os.alias("os"))
+
+
+# ---------------------------------------------------------------- SQL form
+# The same ordered rules rendered as Spark SQL text, for functions that SQL
+# users call by name (see ``logloom.plans.user_agents.register_sql_functions``).
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def browser_sql(agent: str) -> str:
+    cases = []
+    for label, pattern, group in BROWSER_RULES:
+        value = (f"concat({_sql_text(label)}, regexp_extract({agent}, {_sql_text(pattern)}, {group}))"
+                 if group else _sql_text(label))
+        cases.append(f"WHEN {agent} RLIKE {_sql_text(pattern)} THEN {value}")
+    return f"CASE {' '.join(cases)} ELSE {_sql_text(UNKNOWN)} END"
+
+
+def operating_system_sql(agent: str) -> str:
+    cases = " ".join(f"WHEN {agent} RLIKE {_sql_text(p)} THEN {_sql_text(label)}" for label, p in OS_RULES)
+    return f"CASE {cases} ELSE {_sql_text(UNKNOWN)} END"
+
+
+def device_sql(agent: str, os: str) -> str:
+    computer = ", ".join(_sql_text(x) for x in COMPUTER_OS)
+    return (f"CASE WHEN {os} IN ({computer}) THEN 'COMPUTER' "
+            f"WHEN {os} IN ('IOS', 'ANDROID') AND {agent} RLIKE {_sql_text(TABLET_PATTERN)} THEN 'TABLET' "
+            f"WHEN {os} IN ('IOS', 'ANDROID', 'WINDOWS_PHONE') THEN 'MOBILE' ELSE {_sql_text(UNKNOWN)} END")
+

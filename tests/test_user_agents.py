@@ -21,3 +21,25 @@ def test_labels(spark):
     df = spark.createDataFrame([(a,) for a, _ in AGENTS], "user_agent string")
     got = [(r.browser, r.device, r.os) for r in enrich(df).collect()]
     assert got == [e for _, e in AGENTS]
+
+
+def test_sql_functions_match_dataframe_labels(spark):
+    from logloom.plans.user_agents import register_sql_functions
+
+    register_sql_functions(spark)
+    spark.createDataFrame([(i, a) for i, (a, _) in enumerate(AGENTS)], "id int, user_agent string") \
+        .createOrReplaceTempView("agents_under_test")
+    lateral = spark.sql("SELECT a.id, t.browser, t.device, t.os FROM agents_under_test a, "
+                        "LATERAL user_agent_labels(a.user_agent) t ORDER BY a.id").collect()
+    assert [(r.browser, r.device, r.os) for r in lateral] == [e for _, e in AGENTS]
+    scalar = spark.sql("SELECT user_agent_browser(user_agent) AS b, user_agent_device(user_agent) AS d, "
+                       "user_agent_os(user_agent) AS o FROM agents_under_test ORDER BY id").collect()
+    assert [tuple(r) for r in scalar] == [e for _, e in AGENTS]
+
+
+def test_sql_enrichment_equals_dataframe_enrichment(spark, sf001):
+    from logloom.plans.user_agents import enrich_user_agents, enrich_user_agents_sql
+
+    a, b = enrich_user_agents_sql(spark, sf001), enrich_user_agents(spark, sf001)
+    assert a.columns == b.columns
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
