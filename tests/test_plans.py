@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from logloom.plans import access_log, bids, flights, traffic
+from logloom.plans import access_log, bids, flights, model, traffic, user_agents
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -19,7 +19,9 @@ def plan_text(df, mode: str = "formatted") -> str:
 
 BATCH = [access_log.ip_traffic, access_log.sort_ips_by_bytes, bids.top_bid_keys, bids.approx_distinct_users_per_day,
          flights.city_flight_count, flights.busiest_airports, flights.biggest_carrier,
-         traffic.rolling_total, traffic.window_statistics, traffic.approx_distinct_peers_per_window]
+         traffic.rolling_total, traffic.window_statistics, traffic.approx_distinct_peers_per_window,
+         traffic.incident_records, user_agents.enrich_user_agents, user_agents.enrich_user_agents_sql,
+         model.parse_applicant_rows, model.assemble_features, model.train_test_split]
 
 
 @pytest.mark.parametrize("query", BATCH, ids=[q.__name__ for q in BATCH])
