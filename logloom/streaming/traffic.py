@@ -5,15 +5,22 @@ Packets arrive as Parquet files in event-time disorder. Every job keeps IPv4
 packets with a positive length, drops repeated captures (same packet_id)
 within a one-hour watermark, and is restartable from its checkpoint.
 
-The rolling state is a ``groupBy("ip").applyInPandasWithState`` function.
-Per address it holds the ticks still open (their bytes may still grow), the
-last H closed active ticks, the session start and the previous tick's
-outcomes. A tick is closed once the watermark passes its end; closed ticks
-are evaluated in order exactly as the batch form does. An event-time timeout
-fires at the end of the earliest open tick, or, when none is open, at the
-address's eviction tick, where its state is dropped.
+The rolling state runs as two chained queries, so that no address's packets
+meet in one task:
+
+1. ``tick_sums``: bytes per (address, one-second tick), a streaming
+   aggregation with partial aggregation before its shuffle; append mode
+   emits a tick once the watermark closes it, through Spark's file sink
+   (exactly once, also across restarts).
+2. ``rolling_state``: reads those closed ticks as a stream and keeps
+   per-address state in ``groupBy("ip").applyInPandasWithState``: the last
+   H active ticks, the session start and the previous tick's outcomes. Ticks
+   of later stage-1 batches are always later than every tick emitted before,
+   so each tick is evaluated once, in order, exactly as the batch form does.
+   An event-time timeout at the address's eviction tick drops its state.
+
+A busy address thus sends at most one row per second into the state step.
 """
-
 from __future__ import annotations
 
 import logging
@@ -70,11 +77,8 @@ def bytes_per_tick_stream(spark: SparkSession, packets_path: str, output_path: s
 # ---------------------------------------------------------------- rolling state
 
 STATE_SCHEMA = T.StructType([
-    T.StructField("open_ticks", T.ArrayType(T.LongType())),
-    T.StructField("open_bytes", T.ArrayType(T.LongType())),
     T.StructField("hist_ticks", T.ArrayType(T.LongType())),
     T.StructField("hist_bytes", T.ArrayType(T.LongType())),
-    T.StructField("last_closed", T.LongType()),
     T.StructField("last_active", T.LongType()),
     T.StructField("session_start", T.LongType()),
     T.StructField("rate_exceeded", T.BooleanType()),
@@ -82,6 +86,8 @@ STATE_SCHEMA = T.StructType([
     T.StructField("rules", T.ArrayType(T.DoubleType())),   # rate_value, rate_period, volume_value, volume_period
 ])
 
+TICK_SUMS_DDL = "ip string, tick long, bytes long"
+
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("ip", T.StringType()),
     T.StructField("tick", T.LongType()),
@@ -108,43 +114,37 @@ def _slide(window: deque, total: int, t: int, b: int, period: int) -> int:
 
 
 def _monitor(key, batches: Iterator[pd.DataFrame], state):
-    """Per-address state function (edge mode, one-second ticks).
+    """Per-address state function over closed ticks (edge mode, one-second ticks).
 
-    A batch's rows are summed per tick with pandas; closed ticks then update
-    two sliding windows (rate period, volume period) with running sums, so a
-    tick costs O(1) whatever the periods.
+    Each tick's bytes arrive once; ticks update two sliding windows (rate
+    period, volume period) with running sums, so a tick costs O(1) whatever
+    the periods.
     """
     (ip,) = key
+    if state.hasTimedOut:
+        state.remove()   # the eviction tick passed: the history holds only zeros
+        return
     if state.exists:
-        (open_ticks, open_bytes, hist_ticks, hist_bytes, last_closed, last_active,
-         session_start, rate_exc, vol_exc, rules) = state.get
-        opened = dict(zip(open_ticks, open_bytes))
+        hist_ticks, hist_bytes, last_active, session_start, rate_exc, vol_exc, rules = state.get
         hist = list(zip(hist_ticks, hist_bytes))
     else:
-        opened, hist, last_closed, last_active, session_start, rate_exc, vol_exc, rules = {}, [], None, None, None, False, False, None
-    wm_ticks = state.getCurrentWatermarkMs() // 1000   # ticks whose end is at or before this are final
-    for pdf in batches:
-        if not len(pdf):
-            continue
-        if rules is None:
-            r = pdf.iloc[0]
-            rules = [float(r.rate_value), float(r.rate_period), float(r.volume_value), float(r.volume_period)]
-        # Rows later than the watermark allows belong to ticks that are already final.
-        keep = pdf["tick"] + 1 > wm_ticks
-        if last_closed is not None:
-            keep &= pdf["tick"] > last_closed
-        for t, b in pdf.loc[keep].groupby("tick")["size"].sum().items():
-            opened[int(t)] = opened.get(int(t), 0) + int(b)
-    if rules is None:
-        state.remove()
+        hist, last_active, session_start, rate_exc, vol_exc, rules = [], None, None, False, False, None
+    parts = [pdf for pdf in batches if len(pdf)]
+    if not parts:
         return
+    ticks = pd.concat(parts, ignore_index=True)
+    if rules is None:
+        r = ticks.iloc[0]
+        rules = [float(r.rate_value), float(r.rate_period), float(r.volume_value), float(r.volume_period)]
     vt, pt, vl, pl = rules[0], int(rules[1]), rules[2], int(rules[3])
     h = max(pt, pl)
     rate_win, vol_win = deque(hist), deque(hist)
     rate_sum = vol_sum = sum(v for _, v in hist)
     out = []
-    for t in sorted(x for x in opened if x + 1 <= wm_ticks):
-        b = opened.pop(t)
+    for t, b in ticks.groupby("tick")["bytes"].sum().sort_index().items():
+        t, b = int(t), int(b)
+        if last_active is not None and t <= last_active:
+            continue   # already evaluated; stage 1 emits every tick once
         if last_active is None or t - last_active > h:
             session_start, rate_exc, vol_exc = t, False, False
             rate_win, vol_win, rate_sum, vol_sum = deque(), deque(), 0, 0
@@ -155,43 +155,70 @@ def _monitor(key, batches: Iterator[pd.DataFrame], state):
         rate_inc = "ThresholdExceed" if now_rate and not rate_exc else ("ThresholdNorm" if rate_exc and not now_rate else None)
         vol_inc = "LimitExceed" if now_vol and not vol_exc else ("LimitNorm" if vol_exc and not now_vol else None)
         out.append((ip, t, session_start, rate_total, volume_total, rate, vt, pt, vl, pl, rate_inc, vol_inc))
-        rate_exc, vol_exc, last_active, last_closed = now_rate, now_vol, t, t
+        rate_exc, vol_exc, last_active = now_rate, now_vol, t
     if out:
         # The longer window is the retained history (ticks within the last h).
         hist = list(rate_win if pt >= pl else vol_win)
-    evict_at = None if last_active is None else last_active + h
-    if not opened and (evict_at is None or evict_at + 1 <= wm_ticks):
-        state.remove()   # nothing open and the history holds only zeros: forget the address
-    else:
-        state.update((list(opened.keys()), list(opened.values()), [u for u, _ in hist], [v for _, v in hist],
-                      last_closed, last_active, session_start, rate_exc, vol_exc, rules))
-        next_end = (min(opened) + 1) if opened else (evict_at + 1)
-        state.setTimeoutTimestamp(max(next_end, wm_ticks + 1) * 1000)
+    state.update(([u for u, _ in hist], [v for _, v in hist], last_active, session_start, rate_exc, vol_exc, rules))
+    wm_ticks = state.getCurrentWatermarkMs() // 1000
+    state.setTimeoutTimestamp(max(last_active + h + 1, wm_ticks + 1) * 1000)
     if out:
         yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
 
 
-def rolling_state(packets: DataFrame, rules: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Streaming rows of the monitor: one per (ip, closed active tick).
+def tick_sums(packets: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Stage 1, append mode: bytes per (ip, tick), emitted once the watermark closes the tick."""
+    rows = clean_stream(packets, watermark)
+    per_tick = rows.groupBy("ip", F.window("ts", "1 second").alias("w")).agg(F.sum("size").cast("long").alias("bytes"))
+    return per_tick.select("ip", F.unix_seconds(F.col("w.start")).alias("tick"), "bytes")
+
 
-    Rules are validated by the caller and joined as a static dimension
-    (broadcast by the planner when small); the single default row is taken
-    as literals.
+def run_tick_sums(spark: SparkSession, packets_path: str, ticks_path: str, checkpoint_path: str,
+                  files_per_batch: int | None = None) -> None:
+    """Runs stage 1 over the packet files now present, into Spark's file sink at ``ticks_path``."""
+    query = (tick_sums(stream_packets(spark, packets_path, files_per_batch)).writeStream
+             .format("parquet").outputMode("append").option("path", ticks_path)
+             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    run_until_caught_up(query)
+
+
+def rolling_state(ticks: DataFrame, rules: DataFrame) -> DataFrame:
+    """Stage 2: streaming rows of the monitor, one per (ip, closed active tick).
+
+    ``ticks`` is the stream of stage-1 rows. Rules are validated by the
+    caller and joined as a static dimension (broadcast by the planner when
+    small); the single default row is taken as literals.
     """
     resolved = batch.resolved_rules(rules)
     defaults = resolved.where(F.col("ip").isNull()).collect()
     if len(defaults) != 1:
         raise ValueError("the rules need exactly one default row per type")
     d = defaults[0]
-    rows = clean_stream(packets, watermark).select("ip", "ts", "size", batch.tick_of(F.col("ts")).alias("tick"))
+    # Every tick of a later stage-1 batch is later than all earlier ones, so no
+    # delay is needed; the watermark only drives the eviction timeouts.
+    timed = ticks.select("ip", "tick", "bytes", F.timestamp_seconds("tick").alias("tick_start")) \
+        .withWatermark("tick_start", "0 seconds")
     named = resolved.where(F.col("ip").isNotNull())
-    joined = rows.join(named, "ip", "left").select(
-        "ip", "ts", "tick", "size",
+    joined = timed.join(named, "ip", "left").select(
+        "ip", "tick", "bytes", "tick_start",
         *[F.coalesce(F.col(c), F.lit(d[c])).alias(c) for c in batch.RULE_COLUMNS])
     return joined.groupBy("ip").applyInPandasWithState(
         _monitor, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+def _monitor_rows(spark: SparkSession, packets_path: str, rules: DataFrame, checkpoint_path: str,
+                  files_per_batch: int | None) -> DataFrame:
+    """Runs stage 1 and returns the stage-2 stream over its output.
+
+    Stage 1's output and both checkpoints live below ``checkpoint_path``.
+    """
+    rules = validated(rules)
+    ticks_path = f"{checkpoint_path}/tick-sums"
+    run_tick_sums(spark, packets_path, ticks_path, f"{checkpoint_path}/tick-sums-checkpoint", files_per_batch)
+    ticks = spark.readStream.schema(TICK_SUMS_DDL).parquet(ticks_path)
+    return rolling_state(ticks, rules)
+
+
 def validated(rules: DataFrame) -> DataFrame:
     """Fails before any stream starts when the rules have violations."""
     problems = batch.rule_violations(rules).limit(20).collect()
@@ -203,9 +230,9 @@ def validated(rules: DataFrame) -> DataFrame:
 def rolling_state_stream(spark: SparkSession, packets_path: str, rules: DataFrame, output_path: str,
                          checkpoint_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Runs the monitor over the packet files now present; returns every emitted rolling row."""
-    state_rows = rolling_state(stream_packets(spark, packets_path, files_per_batch), validated(rules))
+    state_rows = _monitor_rows(spark, packets_path, rules, checkpoint_path, files_per_batch)
     init_folder(spark, output_path, OUTPUT_SCHEMA)
-    run_until_caught_up(_start(state_rows, "append", batch_folder_writer(output_path), checkpoint_path))
+    run_until_caught_up(_start(state_rows, "append", batch_folder_writer(output_path), f"{checkpoint_path}/monitor"))
     return read_batches(spark, output_path).drop("batch_id")
 
 
@@ -257,7 +284,7 @@ def traffic_alert_stream(spark: SparkSession, packets_path: str, rules: DataFram
     published, so a replayed batch rewrites the same rows; the returned
     DataFrame is the incident table.
     """
-    state_rows = rolling_state(stream_packets(spark, packets_path, files_per_batch), validated(rules))
+    state_rows = _monitor_rows(spark, packets_path, rules, checkpoint_path, files_per_batch)
 
     def write(batch_rows: DataFrame, batch_id: int) -> None:
         found = incidents_of(batch_rows)
@@ -266,7 +293,7 @@ def traffic_alert_stream(spark: SparkSession, packets_path: str, rules: DataFram
 
     init_folder(spark, output_path, "incident_id string, timestamp string, ip string, incident_type string, "
                                     "fact_value double, threshold_value double, period long, message string")
-    run_until_caught_up(_start(state_rows, "append", write, checkpoint_path))
+    run_until_caught_up(_start(state_rows, "append", write, f"{checkpoint_path}/monitor"))
     return read_batches(spark, output_path).drop("batch_id", "message")
 
 
