@@ -20,7 +20,7 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     agree even though they are computed in two branches of the plan.
     """
     rows = (
-        spark.read.option("lineSep", "\n").text(path)
+        spark.read.text(path, lineSep="\n")
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file"),

@@ -11,7 +11,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Only a line feed ends a line, so a carriage return before it stays part
     of the line, as in logs written on Windows.
     """
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -19,6 +19,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     return (
-        spark.read.option("wholetext", "true").text(path)
+        # wholetext must go to text() itself: its own default would override a reader option.
+        spark.read.text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
     )

@@ -32,11 +32,11 @@ def _run(updates: DataFrame, output_path: str, checkpoint_path: str) -> None:
 def client_traffic_stream(spark: SparkSession, log_path: str, output_path: str, checkpoint_path: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Processes every log file now in ``log_path``; returns the up-to-date per-client totals."""
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     line = F.col("value")
-    parsed = reader.text(log_path).select(fx.client(line).alias("ip"), fx.response_bytes(line).alias("bytes"))
+    parsed = reader.text(log_path, lineSep="\n").select(fx.client(line).alias("ip"), fx.response_bytes(line).alias("bytes"))
     updates = parsed.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("long").alias("total_bytes"))
     init_folder(spark, output_path, "ip string, requests long, total_bytes long")
     _run(updates, output_path, checkpoint_path)

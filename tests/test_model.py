@@ -158,3 +158,50 @@ def test_file_model_equals_table_model(spark, tmp_path):
     assert (from_files.train_rows, from_files.test_rows) == (from_tables.train_rows, from_tables.test_rows)
     for c in ("train_rmse", "r2", "test_rmse"):
         assert from_files[c] == pytest.approx(from_tables[c], rel=1e-9)
+
+
+def test_metrics_match_numpy_on_held_out_rows(spark, sf001):
+    p = md._prepared(spark, sf001)
+    rows = p.rows.collect()
+    train = [r for r in rows if r.split == "train"]
+    test = [r for r in rows if r.split == "test"]
+    X, y = np.array([r.features for r in train]), np.array([r.label for r in train], dtype=float)
+    varying = X.max(0) != X.min(0)
+    A = np.column_stack([np.ones(len(X)), X[:, varying]])
+    beta = np.linalg.lstsq(A, y, rcond=None)[0]
+
+    def predict(m):
+        return beta[0] + m[:, varying] @ beta[1:]
+
+    Xt, yt = np.array([r.features for r in test]), np.array([r.label for r in test], dtype=float)
+    train_rmse = float(np.sqrt(np.mean((y - predict(X)) ** 2)))
+    test_rmse = float(np.sqrt(np.mean((yt - predict(Xt)) ** 2)))
+    r2 = 1 - np.sum((y - predict(X)) ** 2) / np.sum((y - y.mean()) ** 2)
+
+    summary = md.training_summary(spark, sf001).first()
+    assert summary.training_rows == len(train)
+    assert summary.rmse == pytest.approx(train_rmse, rel=1e-6) and summary.r2 == pytest.approx(r2, rel=1e-6)
+    held_out = md.evaluate_rmse(spark, sf001).first()
+    assert held_out.test_rows == len(test) and held_out.rmse == pytest.approx(test_rmse, rel=1e-6)
+    job = md.response_model_job(spark, sf001).first()
+    assert (job.train_rows, job.test_rows) == (len(train), len(test))
+    assert job.train_rmse == pytest.approx(train_rmse, rel=1e-6) and job.test_rmse == pytest.approx(test_rmse, rel=1e-6)
+    assert job.r2 <= 1.0
+    scored = {r.row_id: r.prediction for r in md.predict(spark, sf001).collect()}
+    assert np.allclose([scored[r.row_id] for r in test], predict(Xt), rtol=1e-6, atol=1e-6)
+
+
+def test_dictionary_ingest_round_trip(spark, tmp_path):
+    src = tmp_path / "dictionary"
+    src.mkdir()
+    (src / "a.txt").write_text(DICTIONARY)
+    (src / "b.txt").write_text("1) Only field: NUMERIC\n")
+    written = md.data_dictionary_ingest(spark, str(src), str(tmp_path / "fields"))
+    expected = md.parse_dictionary(spark.createDataFrame(
+        [(f"file://{src / 'a.txt'}", DICTIONARY), (f"file://{src / 'b.txt'}", "1) Only field: NUMERIC\n")],
+        "file_name string, content string"))
+
+    def key(r):
+        return (r.file_name.rsplit("/", 1)[-1], r.field_id, r.title, r.kind, tuple(map(tuple, r.levels)))
+
+    assert sorted(map(key, written.collect())) == sorted(map(key, expected.collect()))
