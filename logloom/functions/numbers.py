@@ -19,3 +19,17 @@ def lenient_double(text: Column) -> Column:
         .when(t == "-Infinity", F.lit(float("-inf")))
         .otherwise(F.lit(0.0))
     )
+
+
+def lenient_double_sql(text: str) -> str:
+    """``lenient_double`` as Spark SQL text over the SQL expression ``text``.
+
+    Building many such columns through the Column API costs one call into the
+    JVM per operator; one SQL string per array costs one.
+    """
+    t = f"trim({text})"
+    pattern = DECIMAL_PATTERN.replace("\\", "\\\\")
+    return (f"CASE WHEN {t} RLIKE '{pattern}' THEN CAST({t} AS DOUBLE) "
+            f"WHEN {t} IN ('Infinity', '+Infinity') THEN CAST('Infinity' AS DOUBLE) "
+            f"WHEN {t} = '-Infinity' THEN CAST('-Infinity' AS DOUBLE) ELSE 0.0D END")
+

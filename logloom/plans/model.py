@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.numbers import lenient_double
+from logloom.functions.numbers import lenient_double_sql
 from logloom.operators.numbering import number_lines
 from logloom.sources.dictionary import read_dictionary_files
 from logloom.sources.labels import read_labels
@@ -106,8 +106,8 @@ def parse_values(applicants: DataFrame, width: int) -> DataFrame:
     # dictionary) keeps the parse inside whole-stage code generation, which
     # higher-order array functions would leave.
     split = applicants.select("row_id", F.split(F.translate("line", ",", "."), ";").alias("fields"))
-    parsed = [lenient_double(F.coalesce(F.get(F.col("fields"), i), F.lit(""))) for i in range(width)]
-    return split.select("row_id", F.array(*parsed).alias("values"))
+    parsed = ", ".join(lenient_double_sql(f"coalesce(get(fields, {i}), '')") for i in range(width))
+    return split.select("row_id", F.expr(f"array({parsed})").alias("values"))
 
 
 def category_code(values: Column, field_id: int) -> Column:
