@@ -110,19 +110,19 @@ def parse_values(applicants: DataFrame, width: int) -> DataFrame:
     return split.select("row_id", F.expr(f"array({parsed})").alias("values"))
 
 
-def category_code(values: Column, field_id: int) -> Column:
+def category_code(field_id: int, values: str = "values") -> Column:
     """The field's value as a code; anything but a whole number >= 0 fails the query."""
-    v = F.get(values, field_id)
-    ok = (v >= 0) & (v == F.floor(v)) & ~F.isnan(v) & (v != float("inf"))
-    return F.when(ok, v.cast("int")).otherwise(
-        F.raise_error(F.concat(F.lit(f"field {field_id}: categorical code must be a whole number >= 0, got "), v.cast("string"))).cast("int"))
+    v = f"get({values}, {field_id})"
+    ok = f"{v} >= 0 AND {v} = floor({v}) AND NOT isnan({v}) AND {v} != CAST('Infinity' AS DOUBLE)"
+    error = f"raise_error(concat('field {field_id}: categorical code must be a whole number >= 0, got ', CAST({v} AS STRING)))"
+    return F.expr(f"CASE WHEN {ok} THEN CAST({v} AS INT) ELSE CAST({error} AS INT) END")
 
 
 def category_widths(values: DataFrame, layout: Layout) -> dict[int, int]:
     """Per categorical field, the largest code over all rows (one aggregation)."""
     if not layout.categorical:
         return {}
-    row = values.agg(*[F.max(category_code(F.col("values"), f)).alias(f"w{f}") for f in layout.categorical]).first()
+    row = values.agg(*[F.max(category_code(f)).alias(f"w{f}") for f in layout.categorical]).first()
     return {f: int(row[f"w{f}"] or 0) for f in layout.categorical}
 
 
@@ -132,19 +132,24 @@ def category_widths(values: DataFrame, layout: Layout) -> dict[int, int]:
 UNROLL_LIMIT = 512
 
 
-def one_hot(code: Column, width: int) -> Column:
-    """``width`` doubles, 1.0 at ``code``; the largest code (== width) is all zeros."""
+def one_hot_sql(code: str, width: int) -> str:
+    """SQL for ``width`` doubles, 1.0 at ``code``; the largest code (== width) is all zeros."""
     if width <= UNROLL_LIMIT:
-        return F.array(*[F.when(code == j, 1.0).otherwise(0.0) for j in range(width)]).cast("array<double>")
-    return F.transform(F.array_repeat(F.lit(0.0), width), lambda _, i: F.when(i == code, 1.0).otherwise(0.0))
+        slots = ", ".join(f"CASE WHEN {code} = {j} THEN 1.0D ELSE 0.0D END" for j in range(width))
+        return f"CAST(array({slots}) AS ARRAY<DOUBLE>)"
+    return f"transform(array_repeat(0.0D, {width}), (x, i) -> CASE WHEN i = {code} THEN 1.0D ELSE 0.0D END)"
+
+
+def one_hot(code: str, width: int) -> Column:
+    return F.expr(one_hot_sql(code, width))
 
 
 def encode(values: DataFrame, layout: Layout, widths: dict[int, int]) -> DataFrame:
     """One row per (row_id, categorical field) with its one-hot block."""
-    coded = values.select("row_id", *[category_code(F.col("values"), f).alias(f"code_{f}") for f in layout.categorical])
+    coded = values.select("row_id", *[category_code(f).alias(f"code_{f}") for f in layout.categorical])
     blocks = F.array(*[
         F.struct(F.lit(f).alias("field_id"), F.col(f"code_{f}").alias("code"),
-                 one_hot(F.col(f"code_{f}"), widths[f]).alias("one_hot"))
+                 one_hot(f"code_{f}", widths[f]).alias("one_hot"))
         for f in layout.categorical
     ])
     return coded.select("row_id", F.explode(blocks).alias("b")).select("row_id", "b.field_id", "b.code", "b.one_hot")
@@ -157,10 +162,10 @@ def assemble(values: DataFrame, layout: Layout, widths: dict[int, int], keep: tu
     """
     # Codes first, so each is computed (and checked) once per row, not once per one-hot slot.
     coded = values.select("row_id", *keep, "values",
-                          *[category_code(F.col("values"), f).alias(f"code_{f}") for f in layout.categorical])
-    numeric = F.array(*[F.get(F.col("values"), f) for f in layout.numeric]).cast("array<double>")
-    blocks = [one_hot(F.col(f"code_{f}"), widths[f]) for f in layout.categorical]
-    return coded.select("row_id", *keep, F.concat(numeric, *blocks).alias("features"))
+                          *[category_code(f).alias(f"code_{f}") for f in layout.categorical])
+    numeric = f"CAST(array({', '.join(f'get(values, {f})' for f in layout.numeric)}) AS ARRAY<DOUBLE>)"
+    blocks = [one_hot_sql(f"code_{f}", widths[f]) for f in layout.categorical]
+    return coded.select("row_id", *keep, F.expr(f"concat({', '.join([numeric, *blocks])})").alias("features"))
 
 
 def labelled(values: DataFrame, targets: DataFrame) -> DataFrame:
@@ -195,12 +200,12 @@ def fit(train: DataFrame, max_iter: int = 100) -> Fitted:
     try:
         size = train.select(F.size("features").alias("n")).agg(F.max("n")).first()[0] or 0
         if size:
-            bounds = train.agg(*[F.min(F.col("features")[i]) for i in range(size)],
-                               *[F.max(F.col("features")[i]) for i in range(size)]).first()
+            bounds = train.selectExpr(*[f"min(features[{i}])" for i in range(size)],
+                                      *[f"max(features[{i}])" for i in range(size)]).first()
             varying = [i for i in range(size) if bounds[i] != bounds[size + i]]
         else:
             varying = []
-        kept = F.array(*[F.col("features")[i] for i in varying]).cast("array<double>")
+        kept = F.expr(f"CAST(array({', '.join(f'features[{i}]' for i in varying)}) AS ARRAY<DOUBLE>)")
         data = train.select(F.col("label").cast("double").alias("label"), array_to_vector(kept).alias("x"))
         if varying:
             model = LinearRegression(featuresCol="x", labelCol="label", maxIter=max_iter, regParam=0.0,
@@ -218,13 +223,16 @@ def fit(train: DataFrame, max_iter: int = 100) -> Fitted:
         train.unpersist()
 
 
+def _double_sql(x: float) -> str:
+    """A double literal that reads back as exactly ``x``."""
+    return f"CAST('{x!r}' AS DOUBLE)" if x != x or x in (float("inf"), float("-inf")) else f"{x!r}D"
+
+
 def predictions(rows: DataFrame, model: Fitted) -> DataFrame:
     """Adds ``prediction`` = intercept + coefficients . features (a native dot product)."""
     if len(model.coefficients) <= UNROLL_LIMIT:
-        dot = F.lit(0.0)
-        for i, c in enumerate(model.coefficients):
-            dot = dot + F.get(F.col("features"), i) * F.lit(c)
-        dot = F.lit(model.intercept) + dot
+        terms = "".join(f" + get(features, {i}) * {_double_sql(c)}" for i, c in enumerate(model.coefficients))
+        dot = F.expr(f"{_double_sql(model.intercept)} + (0.0D{terms})")
     else:
         coefs = F.array(*[F.lit(c) for c in model.coefficients]).cast("array<double>")
         dot = F.lit(model.intercept) + F.aggregate(F.zip_with(F.col("features"), coefs, lambda a, b: a * b),
