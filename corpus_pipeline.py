@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.llm import language_id, near_dedup
+from logloom.llm import decontamination, language_id, mixing, near_dedup, secrets
 from logloom.session import scratch_path
 from logloom.sources.tables import load
 
-
 STAGES = [
     ("language ID", language_id.keep_identified),
     ("near-duplicates", near_dedup.keep_first_copies),
+    ("benchmark decontamination", decontamination.drop_contaminated),
+    ("secret scan", secrets.mask_live_secrets),
+    ("source mix", mixing.mix_corpus),
 ]
 
 
