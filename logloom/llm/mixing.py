@@ -53,8 +53,10 @@ def _patterns(sizes: Mapping[str, int], quotas: Mapping[str, int]) -> tuple[list
     for stretch, first in enumerate(starts):
         blocks = {s: quotas[s] if first < r else rest for s, (r, rest) in full.items() if first < r or first == r and rest}
         total = sum(blocks.values())
+        # A source that ends within the round keeps its pace until then.
+        order = earliest_deadline_first({s: quotas[s] for s in blocks})
         rows += [{"stretch": stretch, "key": s, "number": j, "place": place + slot, "first": first, "step": total}
-                 for slot, (s, j) in enumerate(earliest_deadline_first(blocks))]
+                 for slot, (s, j) in enumerate((s, j) for s, j in order if j < blocks[s])]
         if stretch + 1 < len(starts):
             place += total * (starts[stretch + 1] - first)
     return starts, rows
