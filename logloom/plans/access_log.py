@@ -127,7 +127,7 @@ def access_log_report(spark: SparkSession, log_path: str, output_path: str) -> D
     parsed = parse_lines(read_lines(spark, log_path))
     traffic = client_traffic(parsed).select("ip", "avg_bytes", "total_bytes")
     # An explicit null marker keeps the empty client '' distinct from null in the files.
-    csv = {"nullValue": "\\N"}
+    csv = {"nullValue": "\\N", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     traffic.orderBy(*_by_total_desc()).write.mode("overwrite").options(**csv).csv(output_path)
     written = spark.read.schema("ip string, avg_bytes long, total_bytes long").options(**csv).csv(output_path)
     for row in top_clients(written, 5).select("line").collect():

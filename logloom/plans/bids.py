@@ -89,11 +89,10 @@ def bid_top_keys(spark: SparkSession, input_path: str, output_path: str,
     lines = ranked.select(F.concat_ws(" ", F.col("rank").cast("string"), "key", F.col("count").cast("string")).alias("value"), "rank")
     # At most k rows: one ordered file.
     lines.coalesce(1).sortWithinPartitions("rank").select("value").write.mode("overwrite").text(output_path)
-    parts = F.split(F.col("value"), " ")
-    return (
-        spark.read.text(output_path)
-        .select(parts[0].cast("int").alias("rank"), parts[1].alias("key"), parts[2].cast("long").alias("count"))
-    )
+    # The key itself may hold spaces.
+    part = [F.regexp_extract("value", r"(?s)^(\d+) (.*) (\d+)$", i) for i in (1, 2, 3)]
+    return spark.read.text(output_path).select(
+        part[0].cast("int").alias("rank"), part[1].alias("key"), part[2].cast("long").alias("count"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -14,8 +14,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,17 +127,8 @@ def category_widths(values: DataFrame, layout: Layout) -> dict[int, int]:
     return {f: int(row[f"w{f}"] or 0) for f in layout.categorical}
 
 
-# Arrays up to this length are written as one expression per element, which
-# stays in generated code; longer ones use a higher-order function instead of
-# growing the generated method without bound.
-UNROLL_LIMIT = 512
-
-
 def one_hot_sql(code: str, width: int) -> str:
     """SQL for ``width`` doubles, 1.0 at ``code``; the largest code (== width) is all zeros."""
-    if width <= UNROLL_LIMIT:
-        slots = ", ".join(f"CASE WHEN {code} = {j} THEN 1.0D ELSE 0.0D END" for j in range(width))
-        return f"CAST(array({slots}) AS ARRAY<DOUBLE>)"
     return f"transform(array_repeat(0.0D, {width}), (x, i) -> CASE WHEN i = {code} THEN 1.0D ELSE 0.0D END)"
 
 
@@ -189,38 +181,36 @@ class Fitted:
     objective_history: list[float]
 
 
-def fit(train: DataFrame, max_iter: int = 100) -> Fitted:
+def fit(train: DataFrame) -> Fitted:
     """Least squares with intercept, no penalty, on ``label`` and ``features`` (array).
 
-    Features constant over the training rows are set aside (coefficient 0) so
-    the normal equations stay well posed; the rest goes to Spark ML, which
-    aggregates the Gram matrix across tasks and solves it on the driver.
+    Spark sums means, deviations and correlations of features and label over all
+    rows; only these reach the driver, which solves the normal equations there. Where features
+    depend on each other many solutions fit equally well, and the one of least norm is
+    returned; constant features get 0.
     """
-    train = train.persist()
+    data = train.select(array_to_vector(F.expr("concat(features, array(CAST(label AS double)))")).alias("x")).persist()
     try:
-        size = train.select(F.size("features").alias("n")).agg(F.max("n")).first()[0] or 0
-        if size:
-            bounds = train.selectExpr(*[f"min(features[{i}])" for i in range(size)],
-                                      *[f"max(features[{i}])" for i in range(size)]).first()
-            varying = [i for i in range(size) if bounds[i] != bounds[size + i]]
-        else:
-            varying = []
-        kept = F.expr(f"CAST(array({', '.join(f'features[{i}]' for i in varying)}) AS ARRAY<DOUBLE>)")
-        data = train.select(F.col("label").cast("double").alias("label"), array_to_vector(kept).alias("x"))
-        if varying:
-            model = LinearRegression(featuresCol="x", labelCol="label", maxIter=max_iter, regParam=0.0,
-                                     elasticNetParam=0.0, fitIntercept=True, standardization=True).fit(data)
-            coefs = [0.0] * size
-            for j, i in enumerate(varying):
-                coefs[i] = float(model.coefficients[j])
-            summary = model.summary
-            result = Fitted(float(model.intercept), coefs, int(summary.totalIterations), list(summary.objectiveHistory))
-        else:
-            mean = data.agg(F.avg("label")).first()[0]
-            result = Fitted(float(mean or 0.0), [0.0] * size, 0, [])
-        return result
+        stats = data.select(Summarizer.metrics("mean", "std", "count").summary(F.col("x")).alias("s")).first().s
+        if not stats["count"]:
+            return Fitted(0.0, [], 0, [])
+        mean, std = stats["mean"].toArray(), stats["std"].toArray()
+        coefs = np.zeros(len(mean) - 1)
+        varying = np.flatnonzero(std[:-1] > 1e-12 * np.maximum(1.0, np.abs(mean[:-1])))
+        if len(varying) and std[-1] > 0:
+            together = np.append(varying, len(mean) - 1)
+            related = Correlation.corr(data, "x").first()[0].toArray()[np.ix_(together, together)]
+            values, vectors = np.linalg.eigh(related[:-1, :-1])
+            free = values <= 1e-10 * values[-1]
+            scaled = vectors[:, ~free] @ ((vectors[:, ~free].T @ related[:-1, -1]) / values[~free])
+            solution = scaled * std[-1] / std[varying]
+            if free.any():
+                unseen = vectors[:, free] / std[varying][:, None]
+                solution -= unseen @ np.linalg.lstsq(unseen, solution, rcond=None)[0]
+            coefs[varying] = solution
+        return Fitted(float(mean[-1] - coefs @ mean[:-1]), coefs.tolist(), 0, [])
     finally:
-        train.unpersist()
+        data.unpersist()
 
 
 def _double_sql(x: float) -> str:
@@ -230,21 +220,18 @@ def _double_sql(x: float) -> str:
 
 def predictions(rows: DataFrame, model: Fitted) -> DataFrame:
     """Adds ``prediction`` = intercept + coefficients . features (a native dot product)."""
-    if len(model.coefficients) <= UNROLL_LIMIT:
-        terms = "".join(f" + get(features, {i}) * {_double_sql(c)}" for i, c in enumerate(model.coefficients))
-        dot = F.expr(f"{_double_sql(model.intercept)} + (0.0D{terms})")
-    else:
-        coefs = F.array(*[F.lit(c) for c in model.coefficients]).cast("array<double>")
-        dot = F.lit(model.intercept) + F.aggregate(F.zip_with(F.col("features"), coefs, lambda a, b: a * b),
-                                                   F.lit(0.0), lambda acc, x: acc + x)
+    coefs = f"CAST(array({', '.join(map(_double_sql, model.coefficients))}) AS ARRAY<DOUBLE>)"
+    dot = F.expr(f"{_double_sql(model.intercept)} + "
+                 f"aggregate(zip_with(features, {coefs}, (a, b) -> a * b), 0.0D, (total, x) -> total + x)")
     return rows.select("*", dot.alias("prediction"))
 
 
 def fit_metrics(scored: DataFrame) -> DataFrame:
     """rows, RMSE, r2 and mean residual of ``label`` vs ``prediction``."""
-    r = F.col("label") - F.col("prediction")
+    y = F.col("label").cast("double")
+    r = y - F.col("prediction")
     agg = scored.agg(F.count(F.lit(1)).alias("n"), F.sum(r * r).alias("sse"), F.sum(r).alias("sr"),
-                     F.sum("label").alias("sy"), F.sum(F.col("label") * F.col("label")).alias("syy"))
+                     F.sum(y).alias("sy"), F.sum(y * y).alias("syy"))
     sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
     return agg.select(
         F.col("n").alias("rows"),
@@ -322,8 +309,7 @@ def fit_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _prepared(spark, tables_dir)
     m = _fitted(p)
     coefs = F.array(*[F.lit(c) for c in [m.intercept, *m.coefficients]]).cast("array<double>")
-    # One row of the (data-derived) model exploded into a row per coefficient.
-    one = p.rows.agg(F.count(F.lit(1)).alias("n")).select(F.posexplode(coefs).alias("i", "coefficient"))
+    one = spark.range(1).select(F.posexplode(coefs).alias("i", "coefficient"))
     return one.select((F.col("i") - 1).cast("int").alias("feature_index"), "coefficient")
 
 

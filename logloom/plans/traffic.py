@@ -88,15 +88,14 @@ def quarantine(packets: DataFrame) -> DataFrame:
 def tick_traffic(packets: DataFrame, tick_seconds: int = 1) -> DataFrame:
     """Bytes and packets per (ip, tick) over usable packets, each capture once.
 
-    Copies of a capture share address and time, hence (ip, tick): one shuffle
-    on (ip, tick) serves both the deduplication and the sum. A busy address
-    spreads over its ticks, so no key grows with the data volume.
+    Raw packets are shuffled by their capture id only, which spreads evenly
+    however busy an address is. Each task then sums what it holds per
+    (ip, tick), so the second shuffle carries partial sums.
     """
     rows = usable(packets).select(
         "packet_id", F.col("src_addr").alias("ip"), F.col("length").alias("size"),
         tick_of(F.col("ts"), tick_seconds).alias("tick"))
-    rows = rows.repartition("ip", "tick").dropDuplicates(["ip", "tick", "packet_id"])
-    return rows.groupBy("ip", "tick").agg(
+    return rows.dropDuplicates(["packet_id"]).groupBy("ip", "tick").agg(
         F.sum("size").cast("long").alias("bytes"), F.count(F.lit(1)).alias("packets"))
 
 
@@ -137,9 +136,9 @@ def rule_violations(rules: DataFrame) -> DataFrame:
     bad_count = per_type.where(F.col("c.n") != 1).select(
         F.lit("default_count").alias("violation"), F.lit(DEFAULT_IP).alias("ip"), F.col("c.type").cast("int").alias("type"),
         F.lit(None).cast("double").alias("value"), F.lit(None).cast("long").alias("period"))
-    bad_default_period = rules.where(is_default & known & ~(F.col("period") > 0)).select(
+    bad_default_period = rules.where(is_default & ~(F.col("period") > 0)).select(
         F.lit("default_period").alias("violation"), "ip", "type", "value", "period")
-    negative = rules.where(~is_default & known & (F.col("period") < 0)).select(
+    negative = rules.where(~is_default & (F.col("period") < 0)).select(
         F.lit("negative_period").alias("violation"), "ip", "type", "value", "period")
     return unknown.unionByName(bad_count).unionByName(bad_default_period).unionByName(negative).select(*cols)
 
@@ -198,7 +197,8 @@ def rolling_frame(ticks: DataFrame, bucket_ticks: int = BUCKET_TICKS) -> DataFra
         return F.struct(at.alias("at"), F.lit(active).alias("active"), d_rate.alias("d_rate"),
                         d_volume.alias("d_volume"), d_hour.alias("d_hour"))
 
-    events = copies.select(
+    # Rows are dealt out before they become four events each; the windows below keep this partitioning.
+    events = copies.repartition("ip", "bucket").select(
         "ip", "bucket", "home", "bytes", "packets", *RULE_COLUMNS, "H", "Q", "B",
         F.explode(F.array(
             event(F.col("tick"), 1, b, b, b),
@@ -319,8 +319,12 @@ def _ticks_with_rules(spark, tables_dir, tick_seconds=1):
     return with_rules(tick_traffic(_packets(spark, tables_dir), tick_seconds), resolved_rules(_rules(spark, tables_dir)))
 
 
+def _rolling(spark, tables_dir):
+    return rolling_frame(_ticks_with_rules(spark, tables_dir))
+
+
 def _sessions(spark, tables_dir):
-    return session_frame(rolling_frame(_ticks_with_rules(spark, tables_dir)))
+    return session_frame(_rolling(spark, tables_dir))
 
 
 def ipv4_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,11 +381,11 @@ def ip_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incidents(_sessions(spark, tables_dir), "rate", "edge")
+    return incidents(_rolling(spark, tables_dir), "rate", "edge")
 
 
 def volume_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incidents(_sessions(spark, tables_dir), "volume", "edge")
+    return incidents(_rolling(spark, tables_dir), "volume", "edge")
 
 
 def rate_alerts_latched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,8 +397,8 @@ def volume_alerts_latched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incident_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sessions = _sessions(spark, tables_dir)
-    return incidents(sessions, "rate", "edge").unionByName(incidents(sessions, "volume", "edge"))
+    frame = _rolling(spark, tables_dir)
+    return incidents(frame, "rate", "edge").unionByName(incidents(frame, "volume", "edge"))
 
 
 def incident_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -640,10 +644,18 @@ def traffic_tables_setup_job(spark: SparkSession, tables_dir: str, settings_tabl
     return setup_tables(spark, _rules(spark, tables_dir), settings_table, statistics_table)
 
 
-def alerts_to_topic(spark: SparkSession, tables_dir: str, topic: str = "alerts") -> DataFrame:
-    """The records the alert publisher sends: topic, no key, the incident message."""
-    records = with_messages(incident_records(spark, tables_dir))
-    return records.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), F.col("message").alias("value"))
+def alerts_to_topic(spark: SparkSession, tables_dir: str, topic: str = "alerts",
+                    kafka_servers: str | None = None) -> DataFrame:
+    """Sends every incident's message to ``topic``, or prints it without ``kafka_servers``.
+
+    Returns the records sent (topic, no key, message), which are checkpointed
+    so that they are worked out once.
+    """
+    from logloom.streaming.traffic import alert_records, publish
+
+    records = alert_records(with_messages(incident_records(spark, tables_dir)), topic).checkpoint()
+    publish(records, kafka_servers)
+    return records
 
 ROLLING_STATE_SQL = _ROLLING_CTE + """
 SELECT ip, tick, s AS session_start, rate_total, volume_total, rate FROM s5

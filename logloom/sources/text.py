@@ -15,11 +15,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``file_name`` (the path) and ``content`` (the whole text)."""
+    """One row per file: ``file_name`` (its path below ``path``) and ``content`` (the whole text)."""
     from pyspark.sql import functions as F
 
+    folder = path.rstrip("/").split(":", 1)[-1].lstrip("/")
+    below = F.substring_index(F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B")), f"{folder}/", -1)
     return (
         # wholetext must go to text() itself: its own default would override a reader option.
-        spark.read.text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+        spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+        .select(below.alias("file_name"), F.col("value").alias("content"))
     )

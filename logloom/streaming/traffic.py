@@ -221,7 +221,7 @@ def _monitor_rows(spark: SparkSession, packets_path: str, rules: DataFrame, chec
 
 def validated(rules: DataFrame) -> DataFrame:
     """Fails before any stream starts when the rules have violations."""
-    problems = batch.rule_violations(rules).limit(20).collect()
+    problems = batch.rule_violations(rules).collect()
     if problems:
         raise ValueError(f"alert rules are not usable: {[tuple(p) for p in problems]}")
     return rules
@@ -281,15 +281,23 @@ def traffic_alert_stream(spark: SparkSession, packets_path: str, rules: DataFram
     """Validates the rules, monitors the packet files and emits each incident once.
 
     Each batch's incidents are written to the batch's folder before they are
-    published, so a replayed batch rewrites the same rows; the returned
-    DataFrame is the incident table.
+    published, so a replayed batch rewrites the same rows. The ids of what was
+    published are kept beside the checkpoint, and a replayed batch sends only the
+    rest. Should the job stop between sending and keeping the ids, messages can
+    repeat; consumers tell them by their incident id. The returned DataFrame is
+    the incident table.
     """
+    sent_path = f"{checkpoint_path}/published"
+    init_folder(spark, sent_path, "incident_id string")
     state_rows = _monitor_rows(spark, packets_path, rules, checkpoint_path, files_per_batch)
 
     def write(batch_rows: DataFrame, batch_id: int) -> None:
         found = incidents_of(batch_rows)
         found.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
-        publish(alert_records(spark.read.parquet(f"{output_path}/batch_id={batch_id}")), kafka_servers)
+        written = spark.read.parquet(f"{output_path}/batch_id={batch_id}")
+        sent = read_batches(spark, sent_path).where(F.col("batch_id") == batch_id).select("incident_id")
+        publish(alert_records(written.join(sent, "incident_id", "left_anti")), kafka_servers)
+        written.select("incident_id").write.mode("overwrite").parquet(f"{sent_path}/batch_id={batch_id}")
 
     init_folder(spark, output_path, "incident_id string, timestamp string, ip string, incident_type string, "
                                     "fact_value double, threshold_value double, period long, message string")

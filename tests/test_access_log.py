@@ -59,3 +59,11 @@ def test_report_job_round_trip(spark, tmp_path):
     assert got == expected
     text = [r.value for r in spark.read.text(str(tmp_path / "out")).collect()]
     assert "10.0.0.1,500,1501" in text
+
+
+def test_report_keeps_white_space_of_clients(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "a.log").write_text('\tpc1 - - [05/Jan/2026:00:00:00 +0000] "GET / HTTP/1.1" 200 7 "-" "x"\n')
+    written = al.access_log_report(spark, str(tmp_path / "log"), str(tmp_path / "out"))
+    assert [r.ip for r in written.collect()] == [al.parse_lines(
+        spark.read.text(str(tmp_path / "log")).toDF("line")).first().client] == ["\tpc1"]

@@ -43,6 +43,13 @@ def test_top_keys_job_reads_tab_files(spark, tmp_path):
         "1 20260202000000001 2", "2 20260202000000002 1"]
 
 
+def test_top_keys_job_reads_back_keys_with_spaces(spark, tmp_path):
+    rows = [("a", 1, "u", "Mozilla 5 x") + (None,) * 17] * 2
+    spark.createDataFrame(rows, BID_LOG_SCHEMA).write.options(**TSV_OPTIONS).csv(str(tmp_path / "in"))
+    out = bids.bid_top_keys(spark, str(tmp_path / "in"), str(tmp_path / "out"), key="user_agent")
+    assert [tuple(r) for r in out.collect()] == [(1, "Mozilla 5 x", 2)]
+
+
 def test_top_keys_job_fails_on_non_numeric_key(spark, tmp_path):
     src = tmp_path / "bad"
     src.mkdir()

@@ -106,6 +106,23 @@ def test_fit_matches_exact_least_squares_on_tables(spark, sf001):
     assert m.intercept == pytest.approx(y.mean() - X.mean(0) @ exact, abs=1e-6)
 
 
+def test_dependent_features_get_the_least_norm_solution(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(60, 4)) * [1, 50, 1, 1]
+    x = np.column_stack([x, x[:, 0] + x[:, 1], 2 * x[:, 2], np.ones(60)])
+    y = x[:, 0] - 0.1 * x[:, 1] + x[:, 2] + rng.normal(size=60)
+    train = spark.createDataFrame([(float(b), a.tolist()) for a, b in zip(x, y)], "label double, features array<double>")
+    m = md.fit(train)
+    exact = np.linalg.lstsq(x - x.mean(0), y - y.mean(), rcond=None)[0]
+    assert np.allclose(m.coefficients, exact, atol=1e-8)
+    assert m.intercept == pytest.approx(y.mean() - x.mean(0) @ exact, abs=1e-8)
+
+
+def test_metrics_of_large_labels(spark):
+    scored = spark.createDataFrame([(4_000_000_000, 4e9), (0, 0.0)], "label long, prediction double")
+    assert md.fit_metrics(scored).first().r2 == 1.0
+
+
 def test_line_numbers_across_files(spark, tmp_path):
     lines = [f"line {i}" for i in range(1000)]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i long, line string")
@@ -193,15 +210,15 @@ def test_metrics_match_numpy_on_held_out_rows(spark, sf001):
 
 def test_dictionary_ingest_round_trip(spark, tmp_path):
     src = tmp_path / "dictionary"
-    src.mkdir()
-    (src / "a.txt").write_text(DICTIONARY)
+    (src / "en").mkdir(parents=True)
+    (src / "en" / "a b+c.txt").write_text(DICTIONARY)
     (src / "b.txt").write_text("1) Only field: NUMERIC\n")
     written = md.data_dictionary_ingest(spark, str(src), str(tmp_path / "fields"))
     expected = md.parse_dictionary(spark.createDataFrame(
-        [(f"file://{src / 'a.txt'}", DICTIONARY), (f"file://{src / 'b.txt'}", "1) Only field: NUMERIC\n")],
+        [("en/a b+c.txt", DICTIONARY), ("b.txt", "1) Only field: NUMERIC\n")],
         "file_name string, content string"))
 
     def key(r):
-        return (r.file_name.rsplit("/", 1)[-1], r.field_id, r.title, r.kind, tuple(map(tuple, r.levels)))
+        return (r.file_name, r.field_id, r.title, r.kind, tuple(map(tuple, r.levels)))
 
     assert sorted(map(key, written.collect())) == sorted(map(key, expected.collect()))

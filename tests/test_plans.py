@@ -44,7 +44,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(Month), EqualTo(Month,6)]" in text
 
 
-def test_tick_traffic_shuffles_raw_packets_once(spark, sf001):
-    """Deduplication and the per-tick sum share one shuffle on (ip, tick)."""
-    text = plan_text(traffic.bytes_per_tick(spark, sf001), mode="simple")
-    assert text.count("Exchange ") == 1 and "Exchange hashpartitioning(ip" in text
+@pytest.mark.parametrize("query", [traffic.bytes_per_tick, traffic.window_statistics])
+def test_raw_packets_are_never_shuffled_by_address(spark, sf001, query):
+    """Copies are removed by capture id; only partial sums are dealt out by address."""
+    lines = [x for x in plan_text(query(spark, sf001), mode="simple").splitlines() if "Exchange " in x or "partial_sum" in x]
+    assert ["partial_sum" in x or "hashpartitioning(ip" in x for x in lines] == [True, True, False]
+    assert "hashpartitioning(packet_id" in lines[-1]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+import pytest
+
 from logloom.plans import traffic as tr
 from logloom.sources.bid_log import BID_LOG_SCHEMA
 from logloom.sources.packets import PACKETS_DDL, RULES_DDL
@@ -71,15 +73,34 @@ def test_monitor_stream_equals_batch(spark, tmp_path):
     assert as_bag(incidents.collect()) == as_bag(expected.collect())
 
 
-def test_alert_job_publishes_each_incident_once(spark, tmp_path, capfd):
+def test_alert_job_publishes_each_incident_once(spark, tmp_path, monkeypatch):
+    """The job stops right after its first messages, before the batch is committed, and replays it later."""
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     rules = spark.createDataFrame(RULES, RULES_DDL)
     _packets_in_files(spark, src, [packet_rows(), _closing_row()])
-    found = st.traffic_alert_stream(spark, src, rules, out, ck, files_per_batch=1)
-    again = st.traffic_alert_stream(spark, src, rules, out, ck, files_per_batch=1)
-    assert found.count() == 8 and again.count() == 8
-    assert found.select("incident_id").distinct().count() == 8
-
+    sent, start = [], st._start
+    monkeypatch.setattr(st, "publish", lambda records, servers: sent.extend(r.value for r in records.collect()))
+
+    def stopping(rows, mode, write, checkpoint):
+        def write_and_stop(batch, batch_id):
+            write(batch, batch_id)
+            if sent:
+                raise RuntimeError("stopped for the test")
+        return start(rows, mode, write_and_stop, checkpoint)
+
+    monkeypatch.setattr(st, "_start", stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        st.traffic_alert_stream(spark, src, rules, out, ck, files_per_batch=1)
+    monkeypatch.setattr(st, "_start", start)
+    assert sent
+    assert st.traffic_alert_stream(spark, src, rules, out, ck, files_per_batch=1).count() == 8
+    assert len(sent) == len(set(sent)) == 8
+
+
+def test_bad_rules_stop_the_stream_before_it_starts(spark, tmp_path):
+    rules = spark.createDataFrame([(f"ip{i}", 9, 1.0, 1) for i in range(30)], RULES_DDL)
+    with pytest.raises(ValueError, match="ip29"):
+        st.traffic_alert_stream(spark, str(tmp_path / "none"), rules, str(tmp_path / "out"), str(tmp_path / "ck"))
 
 def test_per_tick_stream_drops_copies(spark, tmp_path):
     rows = packet_rows({0: 10, 1: 20})

@@ -87,6 +87,24 @@ def test_rule_violations(spark):
     assert got == [("default_count", "NULL", 2), ("default_period", "NULL", 1), ("negative_period", "y", 2), ("unknown_type", "x", 3)]
 
 
+def test_periods_are_checked_whatever_the_type(spark):
+    rules = spark.createDataFrame([("x", 3, 1.0, -1), ("NULL", 4, 1.0, 0), ("NULL", 1, 1.0, 5), ("NULL", 2, 1.0, 5)],
+                                  "ip string, type int, value double, period long")
+    assert {(r.violation, r.ip) for r in tr.rule_violations(rules).collect()} == {
+        ("unknown_type", "x"), ("unknown_type", "NULL"), ("negative_period", "x"), ("default_period", "NULL")}
+
+
+def test_setup_twice_leaves_the_same_tables(spark):
+    rules = spark.createDataFrame([("NULL", 1, 1.0, 5)], "ip string, type int, value double, period long")
+    names = {"settings_table": "rules_twice", "statistics_table": "statistics_twice"}
+    try:
+        for _ in range(2):
+            assert [tuple(r) for r in tr.setup_tables(spark, rules, **names).collect()] == [("NULL", 1, 1.0, 5)]
+    finally:
+        for name in names.values():
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def test_resolution_per_category(spark):
     rules = spark.createDataFrame(RULES + [("a", 1, 5.0, 9), ("b ", 2, 7.0, 1), ("B", 1, 3.0, 4)], RULES_DDL)
     got = {r.ip: tuple(r)[1:] for r in tr.resolved_rules(rules).collect()}
