@@ -26,19 +26,21 @@ BROADCAST_SHINGLES = 200_000
 WORDS = r"array_remove(split(lower(text), r'[\x00-\x2F\x3A-\x60\x7B-\x7F]+'), '')"
 SHINGLES = (f"if(size(words) < {SHINGLE}, CAST(array() AS array<bigint>), transform(sequence(0, size(words) - {SHINGLE}), "
             f"i -> xxhash64({', '.join(f'words[i + {k}]' for k in range(SHINGLE))})))")
-_HASHES = "transform(words, x -> xxhash64(x))"
-FINGERPRINT = ("aggregate(sequence(0, 63), 0L, (bits, b) -> bits | shiftleft("
-               "if(aggregate(hashes, 0L, (n, h) -> n + (shiftright(h, b) & 1) * 2 - 1) > 0, 1L, 0L), b))")
-#: Repeated shingles get a number each, so that set operations count them by weight.
-WEIGHTED = "transform(array_sort(shingles), (x, i) -> struct(x, i - array_position(array_sort(shingles), x) AS turn))"
-_BLOCKS = f"transform(sequence(0, {BLOCKS - 1}), b -> struct(b, shiftrightunsigned(fingerprint, b * 4) & 15 AS bits))"
+# A value that a lambda reads again and again is bound by transform(array(value), name -> ...)[0], so it is worked out once.
+FINGERPRINT = ("transform(array(transform(words, x -> xxhash64(x))), hashes -> "
+               "aggregate(sequence(0, 63), 0L, (bits, b) -> bits | shiftleft("
+               "if(aggregate(hashes, 0L, (n, h) -> n + (shiftright(h, b) & 1) * 2 - 1) > 0, 1L, 0L), b)))[0]")
+#: Sorted shingles, with repeated ones numbered and hashed anew, so that set operations count them by weight.
+WEIGHTED = (f"transform(array(array_sort({SHINGLES})), every -> "
+            "transform(every, (x, i) -> xxhash64(x, if(coalesce(get(every, i - 1) <> x, true), 0L, "
+            "i + 1 - array_position(every, x)))))[0]")
+_BLOCKS = (f"transform(array(fingerprint), f -> transform(sequence(0, {BLOCKS - 1}), "
+           "b -> struct(b, shiftrightunsigned(f, b * 4) & 15 AS bits)))[0]")
 
 
 def _fingerprinted(texts: DataFrame) -> DataFrame:
     """Add ``fingerprint`` and ``weighted`` to rows with ``words``."""
-    return (texts.withColumn("hashes", F.expr(_HASHES)).withColumn("shingles", F.expr(SHINGLES))
-            .withColumn("fingerprint", F.expr(FINGERPRINT)).withColumn("weighted", F.expr(WEIGHTED))
-            .drop("hashes", "shingles"))
+    return texts.withColumn("fingerprint", F.expr(FINGERPRINT)).withColumn("weighted", F.expr(WEIGHTED))
 
 
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
