@@ -73,6 +73,15 @@ def test_shared_passages_are_found_with_changes(spark):
     assert (found[1].start_word, found[1].stop_word, found[1].other_stop) == (100, 179, 180)
 
 
+def test_long_runs_of_one_word_are_found_beside_short_ones(spark):
+    def text(i, *runs):
+        return " ".join(w for n in runs for w in [*made_up_text(100 + i + n, 30, 10**6), *["la"] * n])
+
+    rows = [(1, text(1, 20, 70)), (2, text(2, 30, 15, 55)), (3, text(3, 40, 45)), (4, text(4, 90, 25))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id, r.stop_word - r.start_word) for r in found} == {(2, 1, 55), (4, 1, 70)}
+
+
 def test_benchmark_passages_at_the_threshold(spark):
     item = made_up_text(7, 40, 10**6)
     near = item[:39] + ["changed"]
