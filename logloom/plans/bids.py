@@ -8,7 +8,7 @@ bounded heap per task (``TakeOrderedAndProject``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.ranking import top_k
@@ -40,8 +40,49 @@ def heavy_hitters(counts: DataFrame, key: str, min_share: float = 1 / 1500) -> D
     return counts.where(F.col("count") > total * F.lit(min_share)).select(key, F.col("count").alias("est_count"))
 
 
+def log_day() -> Column:
+    """Day of a bid, from the first eight digits of ``bid_ts``."""
+    return F.to_date(F.substring(F.col("bid_ts").cast("string"), 1, 8), "yyyyMMdd")
+
+
+def campaign_days(bids: DataFrame) -> DataFrame:
+    """Per advertiser and day: bids, distinct users, prices and bids below the floor; delivered copies count once."""
+    each = bids.dropDuplicates(["bid_id"])
+    return each.groupBy("advertiser_id", log_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("bids"), F.count_distinct("user_key").alias("users"),
+        F.sum("bid_price").alias("price_total"), F.avg("bid_price").alias("mean_price"),
+        F.count_if(F.col("bid_price") < F.col("floor_price")).alias("below_floor"))
+
+
+def segment_lift(bids: DataFrame) -> DataFrame:
+    """Per advertiser and audience tag: bids, distinct users, share of its bids and lift over the market's share.
+
+    Delivered copies and tags repeated in one bid count once. Every bid also
+    counts under a null tag, so one aggregation gives the totals as well.
+    """
+    tags = "array_distinct(filter(transform(split(coalesce(user_tags, ''), ','), x -> trim(x)), x -> x <> ''))"
+    counted = (bids.dropDuplicates(["bid_id"])
+               .select("advertiser_id", "user_key", F.explode(F.expr(f"array_append({tags}, NULL)")).alias("tag"))
+               .groupBy("advertiser_id", "tag").agg(F.count(F.lit(1)).alias("bids"), F.count_distinct("user_key").alias("users")))
+    own = counted.where("tag IS NULL").select("advertiser_id", F.col("bids").alias("own_bids"))
+    market = counted.where("tag IS NOT NULL").groupBy("tag").agg(F.sum("bids").alias("tag_bids"))
+    every = own.agg(F.sum("own_bids")).scalar()
+    return (counted.where("tag IS NOT NULL").join(own, "advertiser_id").join(market, "tag")
+            .withColumn("share", F.col("bids") / F.col("own_bids"))
+            .select("advertiser_id", "tag", "bids", "users", "share",
+                    (F.col("share") / (F.col("tag_bids") / every)).alias("lift")))
+
+
 # ---------------------------------------------------------------- queries
 
+def bid_campaign_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaign_days(load(spark, tables_dir, "bid_log"))
+
+
+def audience_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segment_lift(load(spark, tables_dir, "bid_log"))
+
+
 def bid_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_counts(load(spark, tables_dir, "bid_log"), "bid_ts")
 
@@ -71,8 +112,7 @@ def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str, rsd: flo
     merged across tasks, so memory per day is fixed whatever the volume.
     """
     bids = load(spark, tables_dir, "bid_log").where(F.col("bid_ts").isNotNull())
-    day = F.to_date(F.substring(F.col("bid_ts").cast("string"), 1, 8), "yyyyMMdd")
-    return bids.groupBy(day.alias("day")).agg(F.approx_count_distinct("user_key", rsd).alias("users"))
+    return bids.groupBy(log_day().alias("day")).agg(F.approx_count_distinct("user_key", rsd).alias("users"))
 
 
 def bid_top_keys(spark: SparkSession, input_path: str, output_path: str,
@@ -119,6 +159,25 @@ WITH c AS ({KEY_COUNTS_SQL})
 SELECT bid_ts, count AS est_count FROM c WHERE count > (SELECT sum(count) FROM c) / 1500.0
 """
 
+CAMPAIGN_DAYS_SQL = """
+WITH b AS (SELECT DISTINCT ON (bid_id) * FROM bid_log)
+SELECT advertiser_id, CAST(strptime(substr(CAST(bid_ts AS VARCHAR), 1, 8), '%Y%m%d') AS DATE) AS day, count(*) AS bids,
+       count(DISTINCT user_key) AS users, CAST(sum(bid_price) AS BIGINT) AS price_total, avg(bid_price) AS mean_price,
+       count(*) FILTER (WHERE bid_price < floor_price) AS below_floor
+FROM b GROUP BY ALL
+"""
+
+SEGMENT_LIFT_SQL = """
+WITH b AS (SELECT DISTINCT ON (bid_id) bid_id, advertiser_id, user_key, user_tags FROM bid_log),
+     n AS (SELECT advertiser_id, count(*) AS own FROM b GROUP BY advertiser_id),
+     t AS (SELECT DISTINCT bid_id, advertiser_id, user_key, trim(tag) AS tag
+           FROM (SELECT *, unnest(string_split(user_tags, ',')) AS tag FROM b) WHERE trim(tag) <> ''),
+     s AS (SELECT advertiser_id, tag, count(*) AS bids, count(DISTINCT user_key) AS users FROM t GROUP BY ALL)
+SELECT advertiser_id, tag, bids, users, bids / own AS share,
+       (bids / own) / (sum(bids) OVER (PARTITION BY tag) / (SELECT count(*) FROM b)) AS lift
+FROM s JOIN n USING (advertiser_id)
+"""
+
 RANKED_KEY_LINES_SQL = f"""
 WITH c AS ({KEY_COUNTS_SQL})
 SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY count DESC, CAST(bid_ts AS VARCHAR)) AS INTEGER) AS rank,

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.incidents import incident_message, stable_uuid, utc_text
-from logloom.operators.scan import add_bucket_carry, local_running_max
+from logloom.operators.scan import add_bucket_carry, local_running_max, running_max_over_buckets
 from logloom.sources.tables import load
 
 DEFAULT_IP = "NULL"          # rule rows for this address text are the defaults
@@ -299,6 +299,52 @@ def incidents(sessions: DataFrame, rule: str, mode: str = "edge", tick_seconds:
     )
 
 
+def alert_runs(frame: DataFrame, tick_seconds: int = 1) -> DataFrame:
+    """Episodes above a rule: longest runs of active ticks of one session whose observed value exceeds it.
+
+    ``started`` and ``last_over`` are the ends of the run's first and last tick,
+    ``ended`` that of the session's next active tick (null without one). Only
+    ticks above a rule, or right after such a one, are looked at.
+    """
+    ticks = frame.select("ip", "tick", "bucket", F.expr(f"""inline(array(
+        struct('{RULE_CATEGORIES[RATE]}' AS category, rate_exceeded AS above, rate_flag_edge AS was_above,
+               rate AS observed, rate_value AS threshold_value, rate_period AS period),
+        struct('{RULE_CATEGORIES[VOLUME]}' AS category, volume_exceeded AS above, volume_flag_edge AS was_above,
+               CAST(volume_total AS double) AS observed, volume_value AS threshold_value, volume_period AS period)
+    ))""")).where("above OR was_above").checkpoint()
+    runs = running_max_over_buckets(ticks, ["ip", "category"], "bucket", "tick",
+                                    {"start": F.expr("if(above AND NOT was_above, tick, NULL)")})
+    per_run = runs.groupBy("ip", "category", "start").agg(
+        F.expr("max(tick) FILTER (WHERE above) AS last"), F.expr("max(tick) FILTER (WHERE NOT above) AS back"),
+        F.expr("count_if(above) AS over_ticks"), F.expr("max(observed) FILTER (WHERE above) AS peak_value"),
+        F.max("threshold_value").alias("threshold_value"), F.max("period").cast("long").alias("period"))
+    return per_run.select("ip", "category", *(
+        utc_text((F.col(c) + 1) * tick_seconds).alias(name)
+        for c, name in (("start", "started"), ("last", "last_over"), ("back", "ended"))),
+        "over_ticks", "peak_value", "threshold_value", "period")
+
+
+def speed_ranks(stats: DataFrame, k: int, slowest: bool = False) -> DataFrame:
+    """The k fastest or slowest addresses per window (Spark limits each window group before the final sort)."""
+    speed = F.col("average_speed")
+    w = Window.partitionBy("time_stamp").orderBy(speed.asc() if slowest else speed.desc(), F.col("ip").asc())
+    return stats.select("time_stamp", F.row_number().over(w).cast("int").alias("rank"), "ip", "average_speed").where(F.col("rank") <= k)
+
+
+def network_windows(packets: DataFrame, window_seconds: int = 60, k: int = 3) -> DataFrame:
+    """Per window: active addresses, packets and bytes, the k fastest addresses, and the k slowest (slowest last)."""
+    stats = window_traffic(packets, window_seconds)
+    out = stats.groupBy("time_stamp").agg(F.count(F.lit(1)).alias("addresses"), F.sum("packets").alias("packets"),
+                                          F.sum("bytes").alias("bytes"))
+    for name, order in (("fastest", "rank"), ("slowest", "-rank")):
+        # At most k rows per window are collected.
+        ranked = speed_ranks(stats, k, slowest=name == "slowest").groupBy("time_stamp").agg(F.expr(
+            f"array_sort(collect_list(struct({order} AS place, ip, average_speed))) AS places"))
+        out = out.join(ranked.select("time_stamp", F.expr(
+            f"transform(places, x -> struct(x.ip AS ip, x.average_speed AS average_speed)) AS {name}")), "time_stamp")
+    return out
+
+
 def with_messages(incident_rows: DataFrame) -> DataFrame:
     return incident_rows.select("*", incident_message(
         F.col("incident_id"), F.col("timestamp"), F.col("ip"), F.col("incident_type"),
@@ -409,11 +455,17 @@ def window_statistics(spark: SparkSession, tables_dir: str, window_seconds: int
     return window_traffic(_packets(spark, tables_dir), window_seconds)
 
 
-def top_speed_per_window(spark: SparkSession, tables_dir: str, window_seconds: int = 60, k: int = 3) -> DataFrame:
-    """The k fastest addresses per window (Spark limits each window group before the final sort)."""
-    stats = window_traffic(_packets(spark, tables_dir), window_seconds)
-    w = Window.partitionBy("time_stamp").orderBy(F.col("average_speed").desc(), F.col("ip").asc())
-    return stats.select("time_stamp", F.row_number().over(w).cast("int").alias("rank"), "ip", "average_speed").where(F.col("rank") <= k)
+def top_speed_per_window(spark: SparkSession, tables_dir: str, window_seconds: int = 60, k: int = 3,
+                         slowest: bool = False) -> DataFrame:
+    return speed_ranks(window_traffic(_packets(spark, tables_dir), window_seconds), k, slowest)
+
+
+def traffic_window_report(spark: SparkSession, tables_dir: str, window_seconds: int = 60) -> DataFrame:
+    return network_windows(_packets(spark, tables_dir), window_seconds)
+
+
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alert_runs(_rolling(spark, tables_dir))
 
 
 def approx_packet_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -600,6 +652,28 @@ SELECT * FROM (
   FROM ({WINDOW_STATISTICS_SQL})) WHERE rank <= 3
 """
 
+NETWORK_WINDOWS_SQL = f"""
+SELECT time_stamp, count(*) AS addresses, CAST(sum(packets) AS BIGINT) AS packets, CAST(sum(bytes) AS BIGINT) AS bytes,
+       list({{'ip': ip, 'average_speed': average_speed}} ORDER BY average_speed DESC, ip)[1:3] AS fastest,
+       list_reverse(list({{'ip': ip, 'average_speed': average_speed}} ORDER BY average_speed, ip)[1:3]) AS slowest
+FROM ({WINDOW_STATISTICS_SQL}) GROUP BY time_stamp
+"""
+
+ALERT_RUNS_SQL = _ROLLING_CTE + """,
+o AS (SELECT ip, 'Threshold' AS category, tick, rx AS above, rflag_edge AS was_above, rate AS observed, rv AS value, rp AS period FROM s5
+      UNION ALL SELECT ip, 'Limit', tick, vx, vflag_edge, CAST(volume_total AS DOUBLE), vv, vp FROM s5),
+n AS (SELECT *, count(*) FILTER (WHERE above AND NOT was_above) OVER (PARTITION BY ip, category ORDER BY tick) AS run FROM o),
+e AS (SELECT ip, category, min(tick) AS first, max(tick) FILTER (WHERE above) AS last, max(tick) FILTER (WHERE NOT above) AS back,
+             count(*) FILTER (WHERE above) AS over_ticks, max(observed) FILTER (WHERE above) AS peak_value,
+             any_value(value) AS threshold_value, any_value(period) AS period
+      FROM n WHERE above OR was_above GROUP BY ip, category, run)
+SELECT ip, category, strftime(make_timestamp((first + 1) * 1000000), '%Y-%m-%dT%H:%M:%S') AS started,
+       strftime(make_timestamp((last + 1) * 1000000), '%Y-%m-%dT%H:%M:%S') AS last_over,
+       strftime(make_timestamp((back + 1) * 1000000), '%Y-%m-%dT%H:%M:%S') AS ended,
+       over_ticks, peak_value, threshold_value, period
+FROM e
+"""
+
 
 # ---------------------------------------------------------------- catalog tables
 

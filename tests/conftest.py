@@ -45,6 +45,8 @@ def duck(sf001):
 def norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "isoformat"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logloom.plans import access_log, bids, flights, model, traffic
+from logloom.plans import access_log, bids, flights, model, traffic, web_visits
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -44,6 +44,14 @@ CASES = [
     (traffic.alerts_to_topic, traffic.ALERT_RECORDS_SQL),
     (traffic.window_statistics, traffic.WINDOW_STATISTICS_SQL),
     (traffic.top_speed_per_window, traffic.TOP_SPEED_SQL),
+    (traffic.traffic_window_report, traffic.NETWORK_WINDOWS_SQL),
+    (traffic.alert_episodes, traffic.ALERT_RUNS_SQL),
+    (flights.city_traffic_report, flights.CITY_TRAFFIC_SQL),
+    (flights.flight_punctuality, flights.PUNCTUALITY_SQL),
+    (bids.bid_campaign_report, bids.CAMPAIGN_DAYS_SQL),
+    (bids.audience_segments, bids.SEGMENT_LIFT_SQL),
+    (web_visits.access_log_entries, web_visits.ENTRIES_SQL),
+    (web_visits.site_visits, web_visits.VISITS_SQL),
     (model.parse_applicant_rows, model.PARSED_VALUES_SQL),
     (model.join_by_position, model.LABELLED_SQL),
     (model.train_test_split, model.SPLIT_SQL),
