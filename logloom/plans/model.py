@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.numbers import lenient_double_sql
 from logloom.operators.numbering import number_lines
+from logloom.operators.ranking import rank_all
 from logloom.sources.dictionary import read_dictionary_files
 from logloom.sources.labels import read_labels
 from logloom.sources.tables import load
@@ -332,6 +333,28 @@ def evaluate_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_metrics(scored).select(F.col("rows").alias("test_rows"), "rmse")
 
 
+def gains(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """How many responders the best-scored applicants hold, in ``groups`` equal steps (larger ones first).
+
+    ``scored`` has ``row_id, label, prediction``. ``captured`` is the share of all
+    responders up to a group; it and ``lift`` are null when nobody responded.
+    """
+    ranked = rank_all(scored.select("row_id", "label", "prediction"), [F.col("prediction").desc(), F.col("row_id").asc()])
+    group = F.expr(f"""CASE WHEN rank <= n % {groups} * (n div {groups} + 1) THEN (rank - 1) div (n div {groups} + 1) + 1
+                       ELSE (rank - 1 - n % {groups}) div (n div {groups}) + 1 END""").cast("int")
+    counts = (ranked.withColumn("n", ranked.agg(F.count(F.lit(1))).scalar()).groupBy(group.alias("group_no"))
+              .agg(F.count(F.lit(1)).alias("applicants"), F.count_if(F.col("label") == 1).alias("responders")))
+    # One row per group from here on.
+    return counts.selectExpr(
+        "group_no", "applicants", "responders", "responders / applicants AS response_rate",
+        "try_divide(responders / applicants, sum(responders) OVER () / sum(applicants) OVER ()) AS lift",
+        "try_divide(sum(responders) OVER (ORDER BY group_no), sum(responders) OVER ()) AS captured")
+
+
+def response_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gains(predict(spark, tables_dir))
+
+
 def response_model(spark: SparkSession, dictionary: DataFrame, applicants: DataFrame, targets: DataFrame,
                    target: int = TARGET_FIELD, seed: int = 1) -> DataFrame:
     """Train on one half and evaluate on the other; one row of metrics."""

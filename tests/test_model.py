@@ -222,3 +222,15 @@ def test_dictionary_ingest_round_trip(spark, tmp_path):
         return (r.file_name, r.field_id, r.title, r.kind, tuple(map(tuple, r.levels)))
 
     assert sorted(map(key, written.collect())) == sorted(map(key, expected.collect()))
+
+
+def test_gains_by_equal_groups(spark):
+    from logloom.plans.model import gains
+
+    rows = [(i, int(i in (0, 1, 5, 22)), float(-(i // 2))) for i in range(23)]
+    got = gains(spark.createDataFrame(rows, "row_id long, label int, prediction double")).orderBy("group_no").collect()
+    assert [r.applicants for r in got] == [3, 3, 3, 2, 2, 2, 2, 2, 2, 2] and [r.group_no for r in got] == list(range(1, 11))
+    assert [r.responders for r in got] == [2, 1, 0, 0, 0, 0, 0, 0, 0, 1]
+    assert got[1].captured == 0.75 and got[-1].captured == 1 and abs(got[0].lift - 2 / 3 * 23 / 4) < 1e-9
+    nobody = gains(spark.createDataFrame([(1, 0, 0.5)], "row_id long, label int, prediction double")).collect()
+    assert [tuple(r) for r in nobody] == [(1, 1, 0, 0.0, None, None)]
