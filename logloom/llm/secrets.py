@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from logloom.session import scratch_path
 from logloom.sources.tables import load
 
+#: What stands between a key's lines: white space, also as escapes, and the quotes or marks around quoted lines.
+_BREAK = r"(?:[\s\x22\x27,>#*]|\\[nr])*+"
+#: A private key up to its END line. Without one the key ends with its text: headers, full lines and a last short line.
+_PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*+("
+                r"(?:[^-]++|-(?!----))*+(?=-----END [A-Z ]*PRIVATE KEY-----)"
+                rf"|(?:(?:{_BREAK}[A-Za-z-]+:[^\r\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/]{{20,}}+={{0,2}}+)++"
+                rf"(?:{_BREAK}[A-Za-z0-9+/]{{1,19}}+(?:={{1,2}}+|(?![^\r\n\\\x22\x27])))?+)?+"
+                r")(?:-----END [A-Z ]*PRIVATE KEY-----)?+")
 #: Kinds in the order in which they are listed: a cheap test for texts that may hold one, the pattern with its
 #: value as group 1, and least lengths of the whole match and of the value.
 KINDS = {
@@ -21,7 +29,7 @@ KINDS = {
                r"(?i:password|passwd|secret|token|api_?key)[\x22\x27]?\x20*[:=]\x20*[\x22\x27]?([A-Za-z0-9+/_.=-]+)", 0, 8),
     "access": ("contains(text, 'AKIA')", r"(AKIA[A-Z0-9]+)", 16, 0),
     "hex": ("text RLIKE '[0-9a-f]{32}'", r"([0-9a-f]{32,})", 32, 0),
-    "private_key": ("contains(text, 'PRIVATE KEY-----')", r"(-----BEGIN [A-Z ]*PRIVATE KEY-----)", 0, 0),
+    "private_key": ("contains(text, 'PRIVATE KEY-----')", _PRIVATE_KEY, 0, 0),
     "github": ("contains(text, 'gh')", r"\b(gh[pousr]_[A-Za-z0-9]{36,})", 0, 0),
 }
 BASE_KINDS = ("assign", "access", "hex")
@@ -63,8 +71,10 @@ def _findings(docs: DataFrame) -> DataFrame:
 
 def _judged(findings: DataFrame) -> DataFrame:
     """``row, doc_id, value, live`` for every match, by the value's owners over the corpus."""
+    # Copies of a private key count as one however their lines are broken.
+    bare = r"if(x.kind = 'private_key', regexp_replace(x.value, r'\\[nr]|[^A-Za-z0-9+/=]', ''), x.value)"
     values = findings.select("row", "doc_id", "source", F.explode("found").alias("x")).select(
-        "row", "doc_id", "source", "x.value", F.sha2("x.value", 256).alias("digest"))
+        "row", "doc_id", "source", "x.value", F.expr(f"sha2({bare}, 256)").alias("digest"))
     owners = (values.groupBy("digest", "source").agg(F.count("*").alias("places"))
               .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("places").alias("places")))
     return values.join(owners, "digest").withColumn("live", F.expr(
