@@ -1,65 +1,85 @@
 """Interleaves sources to target weights by Pfair scheduling.
 
-Documents of a source are cut into blocks. With a share w of the mix, block j of
-a source may come from place j / w on and must come before (j + 1) / w; taking the
-released block with the earliest deadline at every place keeps each source
-within one block of its share at all times.
-
-Shares are whole numbers of blocks per round, so the schedule repeats. A source
-that runs dry changes it, which happens at most twice per source; each of these
-few patterns is worked out once and Spark looks every block's place up in them.
+Documents of a source are cut into blocks. Each source's share of the mix grows
+steadily with its weight; when one ends, the others divide its part by their
+weights. A block may come from the place on at which its source's share reaches
+it, and must come before the share has passed it. Taking the released block with
+the earliest deadline at every place keeps each source within one block of its
+share at all times, over any length of the mix.
+
+The schedule knows only the sources' sizes and weights. It is worked out in one
+pass that holds a few blocks per source, and written down in parts, in which
+Spark looks every block's place up.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logloom.session import scratch_path
 from logloom.sources.tables import load
 
-#: Documents per block, and blocks per round over all sources (each has one at least).
-BLOCK_DOCS, ROUND_BLOCKS = 8, 200
+#: Documents per block.
+BLOCK_DOCS = 8
+#: Weights are whole numbers of so many units over all sources (each has one at least).
+WEIGHT_UNITS = 2**40
 #: Rows that are numbered together.
 BUCKET_ROWS = 2000
 #: Target weights default to the source's document count to this power, which favours small sources.
 TEMPER = 0.5
-#: Rows of the pattern table up to which it goes to every task.
-BROADCAST_ROWS = 100_000
-
-
-def earliest_deadline_first(blocks: Mapping[str, int]) -> list[tuple[str, int]]:
-    """Order of a round's blocks, as (source, number): each between its release and its deadline."""
-    total = sum(blocks.values())
-    jobs = sorted((j * total // n, -(-(j + 1) * total // n), source, j)
-                  for source, n in blocks.items() for j in range(n))
-    order, ready, at = [], [], 0
-    for slot in range(total):
-        while at < total and jobs[at][0] <= slot:
-            heapq.heappush(ready, jobs[at][1:])
-            at += 1
-        order.append(heapq.heappop(ready)[1:])
-    return order
-
-
-def _patterns(sizes: Mapping[str, int], quotas: Mapping[str, int]) -> tuple[list[int], list[dict]]:
-    """First round of each stretch of equal rounds, and the place of every block in them."""
-    full = {s: divmod(n, quotas[s]) for s, n in sizes.items()}
-    starts = sorted({0, *(r + i for r, _ in full.values() for i in (0, 1))})
-    rows, place = [], 0
-    for stretch, first in enumerate(starts):
-        blocks = {s: quotas[s] if first < r else rest for s, (r, rest) in full.items() if first < r or first == r and rest}
-        total = sum(blocks.values())
-        # A source that ends within the round keeps its pace until then.
-        order = earliest_deadline_first({s: quotas[s] for s in blocks})
-        rows += [{"stretch": stretch, "key": s, "number": j, "place": place + slot, "first": first, "step": total}
-                 for slot, (s, j) in enumerate((s, j) for s, j in order if j < blocks[s])]
-        if stretch + 1 < len(starts):
-            place += total * (starts[stretch + 1] - first)
-    return starts, rows
+#: Blocks of the schedule that are written together.
+PART_BLOCKS = 200_000
+
+
+def earliest_deadline_first(weights: Mapping[str, int], sizes: Mapping[str, int] | None = None) -> Iterator[tuple[str, int]]:
+    """Order of all blocks, as (source, number): each between its release and its deadline.
+
+    ``sizes`` are the sources' numbers of blocks, by default their weights.
+    """
+    sizes = weights if sizes is None else sizes
+    ends = [(sizes[s], weights[s]) for s in sorted(weights, key=lambda s: Fraction(sizes[s], weights[s]))]
+    # Weight of the sources that are left after so many ends, and blocks of those that ended.
+    left, ended = [sum(weights.values())], [0]
+    for size, weight in ends:
+        left.append(left[-1] - weight)
+        ended.append(ended[-1] + size)
+    passed = dict.fromkeys(weights, 0)
+
+    def reached(source: str, number: int) -> int:
+        """Place at which the source's share is so many blocks, times its weight."""
+        weight, k = weights[source], passed[source]
+        while ends[k][0] * weight < number * ends[k][1]:
+            k += 1
+        passed[source] = k
+        return left[k] * number + ended[k] * weight
+
+    waiting, ready = [(0, s, 0) for s in sorted(weights) if sizes[s]], []
+    for place in range(sum(sizes.values())):
+        while waiting and waiting[0][0] <= place:
+            _, source, number = heapq.heappop(waiting)
+            end = reached(source, number + 1)
+            heapq.heappush(ready, (-(-end // weights[source]), source, number))
+            if number + 1 < sizes[source]:
+                heapq.heappush(waiting, (end // weights[source], source, number + 1))
+        yield heapq.heappop(ready)[1:]
+
+
+def _write_places(spark: SparkSession, order: Iterator[tuple[str, int]], path: str) -> None:
+    """Write the place of every block, part by part."""
+    schema = pa.schema([("_key", pa.string()), ("_block", pa.int64()), ("mix_block", pa.int64())])
+    place, part = 0, list(islice(order, PART_BLOCKS))
+    while part or not place:
+        columns = [[s for s, _ in part], [j for _, j in part], range(place, place + len(part))]
+        spark.createDataFrame(pa.table(columns, schema=schema)).write.mode("append").parquet(path)
+        place += len(part) or 1
+        part = list(islice(order, PART_BLOCKS))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
@@ -80,12 +100,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     else:
         shares = {s: max(0.0, weights.get(s[1:] if s else None, 0.0)) for s in counts}
     total = sum(shares.values()) or 1.0
-    quotas = {s: max(1, round(ROUND_BLOCKS * w / total)) for s, w in shares.items()}
-    starts, rows = _patterns({s: -(-n // BLOCK_DOCS) for s, n in counts.items()}, quotas)
-    table = (spark.range(1).select(F.inline(F.from_json(
-        F.lit(json.dumps(rows)), "array<struct<stretch int, key string, number long, place long, first long, step long>>")))
-        .withColumnsRenamed({c: f"_{c}" for c in ("stretch", "key", "number", "place", "first", "step")}))
-    quota_map: Column = F.from_json(F.lit(json.dumps(quotas)), "map<string, int>")
+    path = scratch_path(spark, "mix-places")
+    _write_places(spark, earliest_deadline_first({s: max(1, round(WEIGHT_UNITS * w / total)) for s, w in shares.items()},
+                                                 {s: -(-n // BLOCK_DOCS) for s, n in counts.items()}), path)
 
     buckets = sum(counts.values()) // BUCKET_ROWS + 1
     dealt = docs.select(F.struct(*docs.columns).alias("_row"), key.alias("_key"),
@@ -97,16 +114,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     numbered = (dealt.withColumn("_rank", F.row_number().over(
         Window.partitionBy("_key", "_bucket").orderBy("_turn", "_row.doc_id")) - 1)
         .join(before, ["_key", "_bucket"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
-        .withColumn("_block", F.expr(f"_rank div {BLOCK_DOCS}"))
-        .withColumn("_quota", F.element_at(quota_map, F.col("_key")))
-        .withColumn("_round", F.expr("_block div _quota"))
-        .withColumn("_number", F.expr("_block % _quota"))
-        .withColumn("_stretch", F.expr(f"size(filter(array({', '.join(f'{x}L' for x in starts)}), x -> x <= _round)) - 1")))
-    if len(rows) <= BROADCAST_ROWS:
-        table = F.broadcast(table)
-    return (numbered.join(table, ["_stretch", "_key", "_number"])
-            .select("_row.*", F.expr("_place + (_round - _first) * _step").alias("mix_block"),
-                    F.expr(f"_rank % {BLOCK_DOCS}").alias("mix_place")))
+        .withColumn("_block", F.expr(f"_rank div {BLOCK_DOCS}")))
+    return (numbered.join(spark.read.parquet(path), ["_key", "_block"])
+            .select("_row.*", "mix_block", F.expr(f"_rank % {BLOCK_DOCS}").alias("mix_place")))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
