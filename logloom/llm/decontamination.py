@@ -1,11 +1,10 @@
-"""Finds passages of benchmark items in documents, by SimHash over item-sized windows.
+"""Finds passages of benchmark items in documents, over item-sized windows.
 
 A window as long as the item is laid wherever the two share a shingle in place;
-a window that shares none cannot be similar, so nothing is lost. Windows and
-items get a SimHash fingerprint of their words. Fingerprints are cut into one
-block more than the radius, so two within it agree in at least one block, and
-an equality join on blocks finds them all. The similarity of the weighted
-shingle sets then decides. All steps are SQL expressions.
+a window that shares none cannot be similar, so nothing is lost. Each window is
+compared with its item, and the similarity of the weighted shingle sets alone
+decides: fingerprints of similar texts can lie far apart. The distance of
+the SimHash fingerprints is reported for what is found. All steps are SQL expressions.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from logloom.session import scratch_path
 from logloom.sources.tables import load
 
 SHINGLE, PERCENT = 5, 80
-#: 16 blocks of 4 bits find every fingerprint within 15 bits.
-BLOCKS = 16
 #: Item shingles up to which their table goes to every task.
 BROADCAST_SHINGLES = 200_000
 
@@ -34,13 +31,6 @@ FINGERPRINT = ("transform(array(transform(words, x -> xxhash64(x))), hashes -> "
 WEIGHTED = (f"transform(array(array_sort({SHINGLES})), every -> "
             "transform(every, (x, i) -> xxhash64(x, if(coalesce(get(every, i - 1) <> x, true), 0L, "
             "i + 1 - array_position(every, x)))))[0]")
-_BLOCKS = (f"transform(array(fingerprint), f -> transform(sequence(0, {BLOCKS - 1}), "
-           "b -> struct(b, shiftrightunsigned(f, b * 4) & 15 AS bits)))[0]")
-
-
-def _fingerprinted(texts: DataFrame) -> DataFrame:
-    """Add ``fingerprint`` and ``weighted`` to rows with ``words``."""
-    return texts.withColumn("fingerprint", F.expr(FINGERPRINT)).withColumn("weighted", F.expr(WEIGHTED))
 
 
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -53,15 +43,17 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     item_path, hit_path = scratch_path(spark, "items"), scratch_path(spark, "shared-shingles")
-    _fingerprinted(items.select("item_id", F.expr(WORDS).alias("words")).where(f"size(words) >= {SHINGLE}")
-                   .dropDuplicates(["item_id", "words"])
-                   .select(F.monotonically_increasing_id().alias("item"), "item_id", "words")
-                   ).write.parquet(item_path)
+    (items.select("item_id", F.expr(WORDS).alias("words")).where(f"size(words) >= {SHINGLE}")
+     .dropDuplicates(["item_id", "words"])
+     .select(F.monotonically_increasing_id().alias("item"), "item_id", "words",
+             F.expr(FINGERPRINT).alias("item_print"), F.expr(WEIGHTED).alias("item_weighted"))
+     .write.parquet(item_path))
     items = spark.read.parquet(item_path)
     places = (items.select("item", F.size("words").alias("length"), F.posexplode(F.expr(SHINGLES)))
               .toDF("item", "length", "item_at", "shingle"))
+    whole = items.select("item", "item_id", "item_print", "item_weighted")
     if places.count() <= BROADCAST_SHINGLES:
-        places = F.broadcast(places)
+        places, whole = F.broadcast(places), F.broadcast(whole)
 
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     hits = (docs.select("doc_id", F.expr(WORDS).alias("words")).select("doc_id", F.posexplode(F.expr(SHINGLES)))
@@ -72,20 +64,16 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
      .where(f"100 * shared >= {PERCENT} * (length - {SHINGLE - 1})")
      .groupBy("doc_id").agg(F.collect_list(F.struct("item", "length", "starts")).alias("found"))
      .write.parquet(hit_path))
-    windows = _fingerprinted(
-        docs.join(spark.read.parquet(hit_path), "doc_id").select("doc_id", "found", F.expr(WORDS).alias("words"))
-        .select("doc_id", F.explode(F.expr(
-            "flatten(transform(found, f -> transform(f.starts, s -> "
-            "struct(f.item AS item, s AS start, slice(words, s + 1, f.length) AS words))))")).alias("w"))
-        .select("doc_id", "w.*"))
-    index = items.select("item", "item_id", F.col("fingerprint").alias("item_print"), F.col("weighted").alias("item_weighted"),
-                         F.explode(F.expr(_BLOCKS)).alias("block"))
-    near = (windows.withColumn("block", F.explode(F.expr(_BLOCKS))).join(index, ["item", "block"])
-            .withColumn("distance", F.expr("bit_count(fingerprint ^ item_print)"))
-            .where(f"distance < {BLOCKS}").dropDuplicates(["doc_id", "item", "start"])
+    windows = (docs.join(spark.read.parquet(hit_path), "doc_id").select("doc_id", "found", F.expr(WORDS).alias("words"))
+               .select("doc_id", F.explode(F.expr(
+                   "flatten(transform(found, f -> transform(f.starts, s -> "
+                   "struct(f.item AS item, s AS start, slice(words, s + 1, f.length) AS words))))")).alias("w"))
+               .select("doc_id", "w.*").withColumn("weighted", F.expr(WEIGHTED)))
+    near = (windows.join(whole, "item")
             .withColumn("common", F.expr("size(array_intersect(weighted, item_weighted))"))
             .withColumn("every", F.expr("size(weighted) + size(item_weighted) - common"))
-            .where(f"100 * common >= {PERCENT} * every"))
+            .where(f"100 * common >= {PERCENT} * every")
+            .withColumn("distance", F.expr(f"bit_count({FINGERPRINT} ^ item_print)")))
     best = F.max(F.struct(F.expr("common / every AS similarity"), F.expr("-start AS turn"), "start",
                           F.size("words").alias("n_words"), "distance")).alias("best")
     return near.groupBy("doc_id", "item_id").agg(best).select(

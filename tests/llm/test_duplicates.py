@@ -92,3 +92,12 @@ def test_benchmark_passages_at_the_threshold(spark):
     found = find_passages(docs, spark.createDataFrame([(1, ", ".join(item)), (2, "too short")], "item_id long, text string"))
     assert {(r.doc_id, r.item_id, r.start_word, round(r.similarity, 3)) for r in found.collect()} == {
         (0, 1, 50, 1.0), (1, 1, 50, round(35 / 37, 3))}
+
+
+def test_cut_benchmark_passages_are_found_however_far_their_fingerprints_lie(spark):
+    items = [(i, made_up_text(1000 + i, 40, 10**6)) for i in range(400)]
+    docs = [(i, " ".join(words[:36] + made_up_text(2000 + i, 20, 10**6))) for i, words in items]
+    found = find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                          spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(i, i, 0.8) for i in range(400)]
+    assert max(r.distance for r in found) > 15
