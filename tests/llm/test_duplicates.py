@@ -101,3 +101,14 @@ def test_cut_benchmark_passages_are_found_however_far_their_fingerprints_lie(spa
                           spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(i, i, 0.8) for i in range(400)]
     assert max(r.distance for r in found) > 15
+
+
+def test_passages_are_found_though_earlier_documents_hold_parts_of_them(spark):
+    rows = []
+    for i in range(0, 200, 10):
+        passage = made_up_text(3000 + i, 60, 10**6)
+        for k, part in enumerate([passage[:40], passage[20:], passage, passage]):
+            rows.append((i + k, " ".join(made_up_text(4000 + i + k, 30, 10**6) + part + made_up_text(5000 + i + k, 30, 10**6))))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(*sorted((r.doc_id, r.other_id)), r.start_word, r.stop_word) for r in found} == {
+        (i + 2, i + 3, 30, 90) for i in range(0, 200, 10)}
