@@ -60,9 +60,14 @@ def tick_of(ts: Column, tick_seconds: int = 1) -> Column:
 
 # ---------------------------------------------------------------- packets
 
+def is_usable() -> Column:
+    """Whether a packet row is IPv4 with a positive length, of any protocol."""
+    return (F.col("ip_version") == 4) & F.col("length").isNotNull() & (F.col("length") > 0)
+
+
 def usable(packets: DataFrame) -> DataFrame:
-    """IPv4 rows with a positive length, of any protocol (copies not yet removed)."""
-    return packets.where((F.col("ip_version") == 4) & F.col("length").isNotNull() & (F.col("length") > 0))
+    """The usable packet rows (copies not yet removed)."""
+    return packets.where(is_usable())
 
 
 def monitored_packets(packets: DataFrame) -> DataFrame:

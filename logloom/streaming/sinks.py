@@ -10,7 +10,9 @@ replay replaces its earlier attempt instead of adding to it.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +45,35 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """For update-mode outputs: the row of the latest batch for every key."""
-    rows = read_batches(spark, path)
+def _numbered(spark: SparkSession, pattern: str) -> list[int]:
+    """The numbers in folder names ``<column>=<number>`` that match ``pattern``."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
+    return [int(re.search(r"=(-?\d+)(?:/_SUCCESS)?$", str(status.getPath()))[1]) for status in found]
+
+
+def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 10) -> DataFrame:
+    """For update-mode outputs: the row of the latest batch for every key.
+
+    Call it once the query has caught up. When more than ``compact_after`` batches have come since the last
+    snapshot, the result is kept as the next one, so a long-lived job reads one snapshot and a few
+    batches. A snapshot covers committed batches only and counts once it is complete, so
+    neither a replayed batch nor an interrupted snapshot can change the result.
+    """
+    covered = max(_numbered(spark, f"{path}/_snapshots/upto=*/_SUCCESS"), default=None)
+    newer = sorted(n for n in _numbered(spark, f"{path}/{BATCH_COLUMN}=*") if covered is None or n > covered)
+    parts = [spark.read.parquet(f"{path}/{BATCH_COLUMN}={n}").withColumn(BATCH_COLUMN, F.lit(n).cast("long")) for n in newer]
+    if covered is not None:
+        parts.append(spark.read.parquet(f"{path}/_snapshots/upto={covered}").withColumn(BATCH_COLUMN, F.lit(covered).cast("long")))
+    rows = reduce(DataFrame.unionByName, parts)
     values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    latest = latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    if len(newer) <= compact_after:
+        return latest
+    snapshot = f"{path}/_snapshots/upto={newer[-1]}"
+    latest.write.mode("overwrite").parquet(snapshot)
+    return spark.read.parquet(snapshot)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -2,8 +2,11 @@
 rate and volume incidents, and per-window statistics.
 
 Packets arrive as Parquet files in event-time disorder. Every job keeps IPv4
-packets with a positive length, drops repeated captures (same packet_id)
-within a one-hour watermark, and is restartable from its checkpoint.
+packets with a positive length, drops repeated captures (same packet_id), and is
+restartable from its checkpoint. Packets count however late they are, up to the
+``watermark`` each job takes; set it longer than the greatest lateness. Ticks and
+windows close once the watermark passes them; after the last packet,
+``sources.packets.end_capture`` closes those still open.
 
 The rolling state runs as two chained queries, so that no address's packets
 meet in one task:
@@ -45,9 +48,13 @@ WATERMARK = "1 hour"
 
 
 def clean_stream(packets: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Usable packets, each packet_id once within the watermark."""
+    """Usable packets, each packet_id once, and end-of-capture records.
+
+    The latter have no packet_id and no size. They must reach the aggregation to
+    move the watermark, and are left out of its result by their missing sum.
+    """
     return (
-        batch.usable(packets)
+        packets.where(batch.is_usable() | F.col("packet_id").isNull())
         .select("packet_id", "ts", F.col("src_addr").alias("ip"), F.col("length").alias("size"))
         .withWatermark("ts", watermark)
         .dropDuplicatesWithinWatermark(["packet_id"])
@@ -62,11 +69,11 @@ def _start(df: DataFrame, mode: str, writer, checkpoint_path: str):
 # ---------------------------------------------------------------- per-tick traffic
 
 def bytes_per_tick_stream(spark: SparkSession, packets_path: str, output_path: str, checkpoint_path: str,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None, watermark: str = WATERMARK) -> DataFrame:
     """Bytes and packets per (ip, one-second tick); late rows within the watermark update their tick."""
-    rows = clean_stream(stream_packets(spark, packets_path, files_per_batch))
+    rows = clean_stream(stream_packets(spark, packets_path, files_per_batch), watermark)
     per_tick = rows.groupBy("ip", F.window("ts", "1 second").alias("w")).agg(
-        F.sum("size").cast("long").alias("bytes"), F.count(F.lit(1)).alias("packets"))
+        F.sum("size").cast("long").alias("bytes"), F.count(F.lit(1)).alias("packets")).where("bytes IS NOT NULL")
     updates = per_tick.select("ip", F.unix_seconds(F.col("w.start")).alias("tick"), "bytes", "packets")
     init_folder(spark, output_path, "ip string, tick long, bytes long, packets long")
     run_until_caught_up(_start(updates, "update", batch_folder_writer(output_path), checkpoint_path))
@@ -83,7 +90,6 @@ STATE_SCHEMA = T.StructType([
     T.StructField("session_start", T.LongType()),
     T.StructField("rate_exceeded", T.BooleanType()),
     T.StructField("volume_exceeded", T.BooleanType()),
-    T.StructField("rules", T.ArrayType(T.DoubleType())),   # rate_value, rate_period, volume_value, volume_period
 ])
 
 TICK_SUMS_DDL = "ip string, tick long, bytes long"
@@ -118,25 +124,24 @@ def _monitor(key, batches: Iterator[pd.DataFrame], state):
 
     Each tick's bytes arrive once; ticks update two sliding windows (rate
     period, volume period) with running sums, so a tick costs O(1) whatever
-    the periods.
+    the periods. Rules come with the ticks, so a restart with edited rules
+    applies them from the next tick on; a longer period then fills up over time.
     """
     (ip,) = key
     if state.hasTimedOut:
         state.remove()   # the eviction tick passed: the history holds only zeros
         return
     if state.exists:
-        hist_ticks, hist_bytes, last_active, session_start, rate_exc, vol_exc, rules = state.get
+        hist_ticks, hist_bytes, last_active, session_start, rate_exc, vol_exc = state.get
         hist = list(zip(hist_ticks, hist_bytes))
     else:
-        hist, last_active, session_start, rate_exc, vol_exc, rules = [], None, None, False, False, None
+        hist, last_active, session_start, rate_exc, vol_exc = [], None, None, False, False
     parts = [pdf for pdf in batches if len(pdf)]
     if not parts:
         return
     ticks = pd.concat(parts, ignore_index=True)
-    if rules is None:
-        r = ticks.iloc[0]
-        rules = [float(r.rate_value), float(r.rate_period), float(r.volume_value), float(r.volume_period)]
-    vt, pt, vl, pl = rules[0], int(rules[1]), rules[2], int(rules[3])
+    r = ticks.iloc[0]
+    vt, pt, vl, pl = float(r.rate_value), int(r.rate_period), float(r.volume_value), int(r.volume_period)
     h = max(pt, pl)
     rate_win, vol_win = deque(hist), deque(hist)
     rate_sum = vol_sum = sum(v for _, v in hist)
@@ -159,7 +164,7 @@ def _monitor(key, batches: Iterator[pd.DataFrame], state):
     if out:
         # The longer window is the retained history (ticks within the last h).
         hist = list(rate_win if pt >= pl else vol_win)
-    state.update(([u for u, _ in hist], [v for _, v in hist], last_active, session_start, rate_exc, vol_exc, rules))
+    state.update(([u for u, _ in hist], [v for _, v in hist], last_active, session_start, rate_exc, vol_exc))
     wm_ticks = state.getCurrentWatermarkMs() // 1000
     state.setTimeoutTimestamp(max(last_active + h + 1, wm_ticks + 1) * 1000)
     if out:
@@ -170,13 +175,14 @@ def tick_sums(packets: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Stage 1, append mode: bytes per (ip, tick), emitted once the watermark closes the tick."""
     rows = clean_stream(packets, watermark)
     per_tick = rows.groupBy("ip", F.window("ts", "1 second").alias("w")).agg(F.sum("size").cast("long").alias("bytes"))
+    per_tick = per_tick.where("bytes IS NOT NULL")
     return per_tick.select("ip", F.unix_seconds(F.col("w.start")).alias("tick"), "bytes")
 
 
 def run_tick_sums(spark: SparkSession, packets_path: str, ticks_path: str, checkpoint_path: str,
-                  files_per_batch: int | None = None) -> None:
+                  files_per_batch: int | None = None, watermark: str = WATERMARK) -> None:
     """Runs stage 1 over the packet files now present, into Spark's file sink at ``ticks_path``."""
-    query = (tick_sums(stream_packets(spark, packets_path, files_per_batch)).writeStream
+    query = (tick_sums(stream_packets(spark, packets_path, files_per_batch), watermark).writeStream
              .format("parquet").outputMode("append").option("path", ticks_path)
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     run_until_caught_up(query)
@@ -207,14 +213,14 @@ def rolling_state(ticks: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _monitor_rows(spark: SparkSession, packets_path: str, rules: DataFrame, checkpoint_path: str,
-                  files_per_batch: int | None) -> DataFrame:
+                  files_per_batch: int | None, watermark: str) -> DataFrame:
     """Runs stage 1 and returns the stage-2 stream over its output.
 
     Stage 1's output and both checkpoints live below ``checkpoint_path``.
     """
     rules = validated(rules)
     ticks_path = f"{checkpoint_path}/tick-sums"
-    run_tick_sums(spark, packets_path, ticks_path, f"{checkpoint_path}/tick-sums-checkpoint", files_per_batch)
+    run_tick_sums(spark, packets_path, ticks_path, f"{checkpoint_path}/tick-sums-checkpoint", files_per_batch, watermark)
     ticks = spark.readStream.schema(TICK_SUMS_DDL).parquet(ticks_path)
     return rolling_state(ticks, rules)
 
@@ -228,9 +234,10 @@ def validated(rules: DataFrame) -> DataFrame:
 
 
 def rolling_state_stream(spark: SparkSession, packets_path: str, rules: DataFrame, output_path: str,
-                         checkpoint_path: str, files_per_batch: int | None = None) -> DataFrame:
+                         checkpoint_path: str, files_per_batch: int | None = None,
+                         watermark: str = WATERMARK) -> DataFrame:
     """Runs the monitor over the packet files now present; returns every emitted rolling row."""
-    state_rows = _monitor_rows(spark, packets_path, rules, checkpoint_path, files_per_batch)
+    state_rows = _monitor_rows(spark, packets_path, rules, checkpoint_path, files_per_batch, watermark)
     init_folder(spark, output_path, OUTPUT_SCHEMA)
     run_until_caught_up(_start(state_rows, "append", batch_folder_writer(output_path), f"{checkpoint_path}/monitor"))
     return read_batches(spark, output_path).drop("batch_id")
@@ -277,7 +284,7 @@ def _print_values(rows) -> None:
 
 def traffic_alert_stream(spark: SparkSession, packets_path: str, rules: DataFrame, output_path: str,
                          checkpoint_path: str, kafka_servers: str | None = None,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, watermark: str = WATERMARK) -> DataFrame:
     """Validates the rules, monitors the packet files and emits each incident once.
 
     Each batch's incidents are written to the batch's folder before they are
@@ -289,7 +296,7 @@ def traffic_alert_stream(spark: SparkSession, packets_path: str, rules: DataFram
     """
     sent_path = f"{checkpoint_path}/published"
     init_folder(spark, sent_path, "incident_id string")
-    state_rows = _monitor_rows(spark, packets_path, rules, checkpoint_path, files_per_batch)
+    state_rows = _monitor_rows(spark, packets_path, rules, checkpoint_path, files_per_batch, watermark)
 
     def write(batch_rows: DataFrame, batch_id: int) -> None:
         found = incidents_of(batch_rows)
@@ -313,7 +320,7 @@ STATISTICS_DDL = "time_stamp string, ip string, traffic_consumed bigint, average
 def window_statistics_stream(packets: DataFrame, window_seconds: int = 60, watermark: str = WATERMARK) -> DataFrame:
     rows = clean_stream(packets, watermark)
     per = rows.groupBy(F.window("ts", f"{window_seconds} seconds").alias("w"), "ip").agg(
-        F.sum("size").cast("long").alias("bytes"), F.count(F.lit(1)).alias("packets"))
+        F.sum("size").cast("long").alias("bytes"), F.count(F.lit(1)).alias("packets")).where("bytes IS NOT NULL")
     return per.select(
         utc_text(F.unix_seconds(F.col("w.end"))).alias("time_stamp"), "ip",
         (F.expr("bytes div 1024") * 1024).alias("traffic_consumed"),
@@ -338,7 +345,7 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 def traffic_statistics_stream(spark: SparkSession, packets_path: str, table: str,
                               checkpoint_path: str, window_seconds: int = 60, k: int = 3,
-                              files_per_batch: int | None = None) -> DataFrame:
+                              files_per_batch: int | None = None, watermark: str = WATERMARK) -> DataFrame:
     """Appends each closed window's per-address statistics to ``table``.
 
     Rows of a batch go to their own sub-folder of the table location
@@ -346,7 +353,7 @@ def traffic_statistics_stream(spark: SparkSession, packets_path: str, table: str
     fastest addresses of each window in the batch are logged.
     """
     location = create_statistics_table(spark, table)
-    stats = window_statistics_stream(stream_packets(spark, packets_path, files_per_batch), window_seconds)
+    stats = window_statistics_stream(stream_packets(spark, packets_path, files_per_batch), window_seconds, watermark)
 
     def write(batch_rows: DataFrame, batch_id: int) -> None:
         batch_rows.write.mode("overwrite").parquet(f"{location}/batch-{batch_id:012d}")

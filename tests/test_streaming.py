@@ -9,8 +9,9 @@ import pytest
 
 from logloom.plans import traffic as tr
 from logloom.sources.bid_log import BID_LOG_SCHEMA
-from logloom.sources.packets import PACKETS_DDL, RULES_DDL
+from logloom.sources.packets import PACKETS_DDL, RULES_DDL, end_capture
 from logloom.streaming import counts
+from logloom.streaming import sinks
 from logloom.streaming import traffic as st
 from tests.conftest import as_bag
 from tests.test_traffic import BASE, RULES, packet_rows
@@ -97,6 +98,67 @@ def test_alert_job_publishes_each_incident_once(spark, tmp_path, monkeypatch):
     assert len(sent) == len(set(sent)) == 8
 
 
+@pytest.fixture(scope="module")
+def shuffled_day(spark, tmp_path_factory):
+    """A day of packets in any order, with copies far apart, ended by an end-of-capture record."""
+    rows = packet_rows() + packet_rows({0: 5, 2: 900, 3: 1, 80_000: 7, 80_001: 2000}, ip="b")
+    rows = [(i + 1,) + r[1:] for i, r in enumerate(rows)]
+    late = sorted(rows, key=lambda r: r[1], reverse=True)
+    src = str(tmp_path_factory.mktemp("day") / "src")
+    _packets_in_files(spark, src, [late[: len(late) // 2], late[len(late) // 2 :] + late[:3]])
+    end_capture(spark, src, "2 days")
+    return src, spark.createDataFrame(rows, PACKETS_DDL)
+
+
+def test_packets_a_day_late_count_in_every_stream(spark, shuffled_day, tmp_path):
+    src, packets = shuffled_day
+    rules = spark.createDataFrame(RULES, RULES_DDL)
+    options = {"files_per_batch": 1, "watermark": "2 days"}
+
+    def folders(name):
+        return str(tmp_path / f"{name}-out"), str(tmp_path / f"{name}-ck")
+
+    ticks = st.bytes_per_tick_stream(spark, src, *folders("ticks"), **options)
+    assert as_bag(ticks.select("ip", "tick", "bytes", "packets").collect()) == as_bag(tr.tick_traffic(packets).collect())
+
+    batch = tr.session_frame(tr.rolling_frame(tr.with_rules(tr.tick_traffic(packets), tr.resolved_rules(rules))))
+    cols = ["ip", "tick", "session_start", "rate_total", "volume_total", "rate"]
+    rolling = st.rolling_state_stream(spark, src, rules, *folders("rolling"), **options)
+    assert as_bag(rolling.select(*cols).collect()) == as_bag(batch.select(*cols).collect())
+
+    alerts = st.traffic_alert_stream(spark, src, rules, *folders("alerts"), **options)
+    expected = tr.incidents(batch, "rate").unionByName(tr.incidents(batch, "volume"))
+    assert as_bag(alerts.collect()) == as_bag(expected.collect()) and alerts.count() > 0
+
+    cols = ["time_stamp", "ip", "traffic_consumed", "average_speed"]
+    stats = st.traffic_statistics_stream(spark, src, "late_stats_test", str(tmp_path / "stats-ck"), **options)
+    assert as_bag(stats.select(*cols).collect()) == as_bag(tr.window_traffic(packets).select(*cols).collect())
+    spark.sql("DROP TABLE late_stats_test")
+
+
+def test_edited_rules_apply_after_a_restart(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _packets_in_files(spark, src, [packet_rows({0: 10, 1: 10, 10_000: 1})])
+    for value in (100.0, 5.0):
+        rules = spark.createDataFrame([("NULL", 1, value, 60), ("NULL", 2, 1000.0, 60)], RULES_DDL)
+        rows = st.rolling_state_stream(spark, src, rules, out, ck, watermark="1 second")
+        end_capture(spark, src, "1 second")
+    limits = {r.tick - BASE: r.rate_value for r in rows.collect()}
+    assert limits == {0: 100.0, 1: 100.0, 10_000: 5.0}
+
+
+def test_snapshots_replace_older_batches(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for n in range(6):
+        write = sinks.batch_folder_writer(out)
+        write(spark.createDataFrame([("a", n), (f"k{n}", n)], "key string, value int"), n)
+        got = sinks.latest_per_key(spark, out, ["key"], compact_after=2)
+        assert {tuple(r) for r in got.collect()} == {("a", n), *((f"k{i}", i) for i in range(n + 1))}
+    assert sinks._numbered(spark, f"{out}/_snapshots/upto=*/_SUCCESS") == [2, 5]
+    # Batches below the snapshot are no longer read.
+    assert all("batch_id=" not in f for f in sinks.latest_per_key(spark, out, ["key"]).inputFiles())
+
+
 def test_bad_rules_stop_the_stream_before_it_starts(spark, tmp_path):
     rules = spark.createDataFrame([(f"ip{i}", 9, 1.0, 1) for i in range(30)], RULES_DDL)
     with pytest.raises(ValueError, match="ip29"):
