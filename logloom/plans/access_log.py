@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import access_log as fx
@@ -21,7 +21,13 @@ from logloom.sources.text import read_lines
 
 log = logging.getLogger(__name__)
 
-BROWSER_LABELS = ("IE", "Mozilla", "Others")
+#: Which lines each browser label counts. The match is case-sensitive on purpose: it reproduces the
+#: historical report, where ``MSIE`` agents are counted under Others.
+BROWSER_COUNTS = {
+    "IE": "count_if(browser_token = 'msie')",
+    "Mozilla": "count_if(browser_token = 'Mozilla')",
+    "Others": "count_if(browser_token NOT IN ('msie', 'Mozilla'))",
+}
 
 
 # ---------------------------------------------------------------- building blocks
@@ -51,24 +57,9 @@ def _by_total_desc():
 
 
 def browser_shares(parsed: DataFrame) -> DataFrame:
-    """Three rows: lines whose token is ``msie`` (IE), ``Mozilla``, and all others.
-
-    The match is case-sensitive on purpose: it reproduces the historical
-    report, where ``MSIE`` agents are counted under Others.
-    """
-    token = F.col("browser_token")
-    counts = parsed.agg(
-        F.count_if(token == "msie").alias("ie"),
-        F.count_if(token == "Mozilla").alias("mozilla"),
-        F.count_if((token != "msie") & (token != "Mozilla")).alias("others"),
-    )
-    return counts.select(
-        F.explode(F.array(
-            F.struct(F.lit("IE").alias("browser"), F.col("ie").alias("lines")),
-            F.struct(F.lit("Mozilla").alias("browser"), F.col("mozilla").alias("lines")),
-            F.struct(F.lit("Others").alias("browser"), F.col("others").alias("lines")),
-        )).alias("r")
-    ).select("r.browser", F.col("r.lines").cast("long").alias("lines"))
+    """Three rows: lines whose token is ``msie`` (IE), ``Mozilla``, and all others."""
+    counts = parsed.agg(*[F.expr(count).alias(browser) for browser, count in BROWSER_COUNTS.items()])
+    return counts.unpivot([], list(BROWSER_COUNTS), "browser", "lines")
 
 
 def top_clients(traffic: DataFrame, k: int = 5) -> DataFrame:
@@ -122,9 +113,12 @@ def access_log_report(spark: SparkSession, log_path: str, output_path: str) -> D
 
     The output folder is replaced, rows are sorted by total bytes descending
     (then client), and the five first rows and the browser shares are logged.
+    The log is read once: browsers are counted while the clients' lines are summed.
     Returns the written rows, read back from ``output_path``.
     """
-    parsed = parse_lines(read_lines(spark, log_path))
+    browsers = Observation("browsers")
+    parsed = parse_lines(read_lines(spark, log_path)).observe(
+        browsers, *[F.expr(count).alias(browser) for browser, count in BROWSER_COUNTS.items()])
     traffic = client_traffic(parsed).select("ip", "avg_bytes", "total_bytes")
     # An explicit null marker keeps the empty client '' distinct from null in the files.
     csv = {"nullValue": "\\N", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -132,8 +126,8 @@ def access_log_report(spark: SparkSession, log_path: str, output_path: str) -> D
     written = spark.read.schema("ip string, avg_bytes long, total_bytes long").options(**csv).csv(output_path)
     for row in top_clients(written, 5).select("line").collect():
         log.info("top client: %s", row.line)
-    for row in browser_shares(parsed).collect():
-        log.info("browser %s: %d", row.browser, row.lines)
+    for browser, lines in browsers.get.items():
+        log.info("browser %s: %d", browser, lines)
     return written
 
 

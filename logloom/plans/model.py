@@ -5,8 +5,9 @@ higher-order array functions). Its field list is small metadata and is the
 only thing brought to the driver, together with one-hot widths and the model
 coefficients. Feature vectors are built in one projection per applicant row
 (no per-field joins or zips), the split hashes the row id so it does not
-depend on partitioning, and the fit is Spark ML's least squares on the
-cached training rows.
+depend on partitioning. Applicant lines are parsed once per job: the parsed values
+are written down, and widths, fit, metrics and scores read them. A fitted model can be
+kept in a folder and score other applicants later.
 """
 
 from __future__ import annotations
@@ -23,12 +24,16 @@ from pyspark.sql import functions as F
 from logloom.functions.numbers import lenient_double_sql
 from logloom.operators.numbering import number_lines
 from logloom.operators.ranking import rank_all
+from logloom.session import scratch_path
 from logloom.sources.dictionary import read_dictionary_files
 from logloom.sources.labels import read_labels
-from logloom.sources.tables import load
+from logloom.sources.tables import load, numbered_folders
 
 log = logging.getLogger(__name__)
 
+MODEL_DDL = ("intercept double, coefficients array<double>, width int, numeric array<int>, categorical array<int>, "
+             "widths array<int>")
+
 NUMERIC, CATEGORICAL = "NUMERIC", "CATEGORICAL"
 TARGET_FIELD = 50
 # First line of a block: number, ') ', title, ': ', kind.
@@ -227,15 +232,15 @@ def predictions(rows: DataFrame, model: Fitted) -> DataFrame:
     return rows.select("*", dot.alias("prediction"))
 
 
-def fit_metrics(scored: DataFrame) -> DataFrame:
-    """rows, RMSE, r2 and mean residual of ``label`` vs ``prediction``."""
+def fit_metrics(scored: DataFrame, *by: str) -> DataFrame:
+    """rows, RMSE, r2 and mean residual of ``label`` vs ``prediction``, for all rows or per group."""
     y = F.col("label").cast("double")
     r = y - F.col("prediction")
-    agg = scored.agg(F.count(F.lit(1)).alias("n"), F.sum(r * r).alias("sse"), F.sum(r).alias("sr"),
+    agg = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.sum(r * r).alias("sse"), F.sum(r).alias("sr"),
                      F.sum(y).alias("sy"), F.sum(y * y).alias("syy"))
     sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
     return agg.select(
-        F.col("n").alias("rows"),
+        *by, F.col("n").alias("rows"),
         F.when(F.col("n") > 0, F.sqrt(F.col("sse") / F.col("n"))).alias("rmse"),
         F.when(sst > 0, 1 - F.col("sse") / sst).alias("r2"),
         (F.col("sr") / F.col("n")).alias("mean_residual"),
@@ -255,8 +260,11 @@ class Prepared:
 
 def prepare(dictionary: DataFrame, applicants: DataFrame, targets: DataFrame,
             target: int = TARGET_FIELD, seed: int = 1) -> Prepared:
+    spark = applicants.sparkSession
     layout = Layout.of(input_fields(parse_dictionary(dictionary), target))
-    values = parse_values(applicants, layout.width)
+    path = scratch_path(spark, "applicant-values")
+    parse_values(applicants, layout.width).write.parquet(path)
+    values = spark.read.parquet(path)
     widths = category_widths(values, layout)
     features = assemble(values, layout, widths)
     rows = split_rows(assemble(labelled(values, targets), layout, widths, keep=("label",)), seed)
@@ -272,6 +280,47 @@ def _fitted(p: Prepared) -> Fitted:
     return fit(p.rows.where(F.col("split") == "train"))
 
 
+# ---------------------------------------------------------------- kept models
+
+def keep_model(spark: SparkSession, path: str, model: Fitted, layout: Layout, widths: dict[int, int]) -> None:
+    """Stores a model with all that scoring needs, as the next version in ``path``.
+
+    ``read_model`` takes the newest complete version, so readers never see half a model
+    and the one before stays at hand.
+    """
+    version = max(numbered_folders(spark, f"{path}/version=*"), default=0) + 1
+    row = (model.intercept, model.coefficients, layout.width, list(layout.numeric), list(layout.categorical),
+           [widths[f] for f in layout.categorical])
+    spark.createDataFrame([row], MODEL_DDL).coalesce(1).write.parquet(f"{path}/version={version}")
+
+
+def read_model(spark: SparkSession, path: str) -> tuple[Fitted, Layout, dict[int, int]]:
+    """The newest model kept in ``path``."""
+    versions = numbered_folders(spark, f"{path}/version=*/_SUCCESS")
+    if not versions:
+        raise ValueError(f"no model is kept in {path}")
+    m = spark.read.parquet(f"{path}/version={max(versions)}").first()
+    return (Fitted(m.intercept, list(m.coefficients), 0, []), Layout(m.width, tuple(m.numeric), tuple(m.categorical)),
+            dict(zip(m.categorical, m.widths)))
+
+
+def score(spark: SparkSession, values: DataFrame, path: str) -> DataFrame:
+    """``row_id, prediction`` for parsed applicants by the model kept in ``path``; nothing is fitted.
+
+    A code above the largest one known to the model counts as that one, all zeros.
+    """
+    model, layout, widths = read_model(spark, path)
+    return predictions(assemble(values, layout, widths), model).select("row_id", "prediction")
+
+
+def score_new_applicants(spark: SparkSession, dictionary: DataFrame, applicants: DataFrame, targets: DataFrame,
+                         model_path: str, target: int = TARGET_FIELD, seed: int = 1) -> DataFrame:
+    """Batch job: fit on the labelled applicants, keep the model in ``model_path``, and score the others with it."""
+    p = prepare(dictionary, applicants, targets, target, seed)
+    keep_model(spark, model_path, _fitted(p), p.layout, p.widths)
+    return score(spark, p.values.join(targets, "row_id", "left_anti"), model_path)
+
+
 # ---------------------------------------------------------------- queries
 
 def scan_data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,12 +410,17 @@ def response_model(spark: SparkSession, dictionary: DataFrame, applicants: DataF
     p = prepare(dictionary, applicants, targets, target, seed)
     m = _fitted(p)
     log.info("iterations: %d; objective history: %s", m.iterations, m.objective_history)
-    train = fit_metrics(predictions(p.rows.where(F.col("split") == "train"), m))
-    test = fit_metrics(predictions(p.rows.where(F.col("split") == "test"), m))
-    t = train.select(F.col("rows").alias("train_rows"), F.col("rmse").alias("train_rmse"), "r2", F.lit(1).alias("k"))
-    e = test.select(F.col("rows").alias("test_rows"), F.col("rmse").alias("test_rmse"), F.lit(1).alias("k"))
-    # Both sides are single aggregate rows; the key join only places them side by side.
-    return t.join(e, "k").select("train_rows", "test_rows", "train_rmse", "r2", "test_rmse")
+    halves = fit_metrics(predictions(p.rows, m), "split")
+    # One row per half from here on.
+    return halves.agg(*[F.expr(f"{of}(CASE WHEN split = '{half}' THEN {value} END)").alias(name) for name, half, value, of in (
+        ("train_rows", "train", "rows", "sum"), ("test_rows", "test", "rows", "sum"), ("train_rmse", "train", "rmse", "max"),
+        ("r2", "train", "r2", "max"), ("test_rmse", "test", "rmse", "max"))]).fillna(0, ["train_rows", "test_rows"])
+
+
+def applicant_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predictions for all applicants whose response is not known; the model is kept in ``model_path``."""
+    return score_new_applicants(spark, load(spark, tables_dir, "field_dictionary"), load(spark, tables_dir, "applicant_rows"),
+                                load(spark, tables_dir, "response_targets"), model_path or scratch_path(spark, "response-model"))
 
 
 def response_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:

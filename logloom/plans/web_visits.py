@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.access_log import response_bytes
+from logloom.session import scratch_path
 from logloom.sources.tables import load
 
 #: client ident user [time zone] "method path protocol" status bytes, then "referrer" "agent" or nothing.
@@ -70,10 +71,14 @@ def load_entries(spark: SparkSession, lines: DataFrame, entries_table: str = "ac
                  rejects_table: str = "access_log_rejects") -> DataFrame:
     """Batch job: put the log entries into one table and all other lines, unchanged, into another.
 
-    Both tables are created when missing and their rows replaced. Returns the entries as stored.
+    Both tables are created when missing and their rows replaced. Lines are parsed once, into a copy that both
+    are filled from. Returns the entries as stored.
     """
-    rejects = parse_entries(lines).where("ts IS NULL").select("line")
-    for table, columns, rows in ((entries_table, ENTRY_COLUMNS, entries(lines)), (rejects_table, "line string", rejects)):
+    path = scratch_path(spark, "parsed-log")
+    parse_entries(lines).withColumn("line", F.expr("if(ts IS NULL, line, NULL)")).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    for table, columns, rows in ((entries_table, ENTRY_COLUMNS, parsed.where("ts IS NOT NULL").drop("line")),
+                                 (rejects_table, "line string", parsed.where("ts IS NULL").select("line"))):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet")
         rows.write.insertInto(table, overwrite=True)
         spark.catalog.refreshTable(table)

@@ -10,7 +10,6 @@ replay replaces its earlier attempt instead of adding to it.
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -18,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.sources.tables import numbered_folders
+
 log = logging.getLogger(__name__)
 
 BATCH_COLUMN = "batch_id"
@@ -45,13 +46,6 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _numbered(spark: SparkSession, pattern: str) -> list[int]:
-    """The numbers in folder names ``<column>=<number>`` that match ``pattern``."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-    return [int(re.search(r"=(-?\d+)(?:/_SUCCESS)?$", str(status.getPath()))[1]) for status in found]
-
-
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 10) -> DataFrame:
     """For update-mode outputs: the row of the latest batch for every key.
 
@@ -60,8 +54,8 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], compact_
     batches. A snapshot covers committed batches only and counts once it is complete, so
     neither a replayed batch nor an interrupted snapshot can change the result.
     """
-    covered = max(_numbered(spark, f"{path}/_snapshots/upto=*/_SUCCESS"), default=None)
-    newer = sorted(n for n in _numbered(spark, f"{path}/{BATCH_COLUMN}=*") if covered is None or n > covered)
+    covered = max(numbered_folders(spark, f"{path}/_snapshots/upto=*/_SUCCESS"), default=None)
+    newer = sorted(n for n in numbered_folders(spark, f"{path}/{BATCH_COLUMN}=*") if covered is None or n > covered)
     parts = [spark.read.parquet(f"{path}/{BATCH_COLUMN}={n}").withColumn(BATCH_COLUMN, F.lit(n).cast("long")) for n in newer]
     if covered is not None:
         parts.append(spark.read.parquet(f"{path}/_snapshots/upto={covered}").withColumn(BATCH_COLUMN, F.lit(covered).cast("long")))

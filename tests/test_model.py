@@ -234,3 +234,24 @@ def test_gains_by_equal_groups(spark):
     assert got[1].captured == 0.75 and got[-1].captured == 1 and abs(got[0].lift - 2 / 3 * 23 / 4) < 1e-9
     nobody = gains(spark.createDataFrame([(1, 0, 0.5)], "row_id long, label int, prediction double")).collect()
     assert [tuple(r) for r in nobody] == [(1, 1, 0, 0.0, None, None)]
+
+
+def test_a_kept_model_scores_applicants_without_a_response(spark, data_root, tmp_path):
+    tables, path = f"{data_root}/sf0.001", str(tmp_path / "model")
+    scores = md.applicant_scoring(spark, tables, path)
+    first = {r.row_id: r.prediction for r in scores.collect()}
+    known = {r.row_id for r in spark.read.parquet(f"{tables}/response_targets.parquet").collect()}
+    rows = {r.row_id for r in spark.read.parquet(f"{tables}/applicant_rows.parquet").collect()}
+    assert set(first) == rows - known and first
+
+    p = md._prepared(spark, tables)
+    kept, layout, widths = md.read_model(spark, path)
+    assert (layout, widths) == (p.layout, p.widths)
+    assert np.allclose([kept.intercept, *kept.coefficients], [(m := md._fitted(p)).intercept, *m.coefficients])
+    # Scoring again with the kept model gives the same; a newer model takes its place.
+    again = md.score(spark, p.values.where(F.col("row_id").isin(list(first))), path)
+    assert {r.row_id: r.prediction for r in again.collect()} == first
+    md.keep_model(spark, path, md.Fitted(7.0, [0.0] * len(kept.coefficients), 0, []), layout, widths)
+    assert {r.prediction for r in md.score(spark, p.values.limit(5), path).collect()} == {7.0}
+    with pytest.raises(ValueError, match="no model"):
+        md.read_model(spark, str(tmp_path / "none"))

@@ -10,6 +10,7 @@ import pytest
 from logloom.plans import traffic as tr
 from logloom.sources.bid_log import BID_LOG_SCHEMA
 from logloom.sources.packets import PACKETS_DDL, RULES_DDL, end_capture
+from logloom.sources.tables import numbered_folders
 from logloom.streaming import counts
 from logloom.streaming import sinks
 from logloom.streaming import traffic as st
@@ -154,7 +155,7 @@ def test_snapshots_replace_older_batches(spark, tmp_path):
         write(spark.createDataFrame([("a", n), (f"k{n}", n)], "key string, value int"), n)
         got = sinks.latest_per_key(spark, out, ["key"], compact_after=2)
         assert {tuple(r) for r in got.collect()} == {("a", n), *((f"k{i}", i) for i in range(n + 1))}
-    assert sinks._numbered(spark, f"{out}/_snapshots/upto=*/_SUCCESS") == [2, 5]
+    assert numbered_folders(spark, f"{out}/_snapshots/upto=*/_SUCCESS") == [2, 5]
     # Batches below the snapshot are no longer read.
     assert all("batch_id=" not in f for f in sinks.latest_per_key(spark, out, ["key"]).inputFiles())
 
