@@ -26,6 +26,9 @@ DIMENSIONS = 4096
 CLASSES = 64
 #: Label of a text without letters.
 UNDETERMINED = "und"
+#: A long text whose cosine with every language is lower is in none of them. Short texts are
+#: less like their language: at so many trigrams the limit is half as high.
+LEAST_COSINE, HALF_LENGTH = 0.18, 50
 #: Rows whose id hashes to this remainder are held out from training.
 HELD_OUT = "pmod(crc32(cast(doc_id AS string)), 4) = 2"
 
@@ -76,7 +79,14 @@ class Profiles:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and cosine, from 0 to 1; the length of a text's bundle is its expected one."""
+        return self._nearest(*trigrams(text))
+
+    def knows(self, text: str | None) -> bool:
+        """Whether a text is near enough to a learned language, for its length, to be in one."""
         codes, counts = trigrams(text)
+        return self._nearest(codes, counts)[1] > LEAST_COSINE * counts.sum() / (counts.sum() + HALF_LENGTH)
+
+    def _nearest(self, codes: np.ndarray, counts: np.ndarray) -> tuple[str, float]:
         if not len(codes) or not self.languages:
             return UNDETERMINED, 0.0
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
@@ -127,12 +137,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
-#: A text whose cosine with every language is lower is in none of them.
-LEAST_COSINE = 0.02
-
-
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: drop documents without letters, and those near no learned language."""
+    """Pipeline stage: drop documents without letters, and noise or text in a language that is not learned."""
     profiles = fit_profiles(docs.select("text", "lang", F.expr(HELD_OUT).alias("held_out")).where("held_out IS NOT TRUE"))
-    found = identify_languages(docs.select(F.struct(*docs.columns).alias("row"), "text"), profiles)
-    return found.where(f"lang_pred <> '{UNDETERMINED}' AND lang_score >= {LEAST_COSINE}").select("row.*")
+    known = F.pandas_udf(lambda texts: texts.map(profiles.knows).astype(bool), "boolean")
+    return docs.where(known("text"))

@@ -8,8 +8,8 @@ the earliest deadline at every place keeps each source within one block of its
 share at all times, over any length of the mix.
 
 The schedule knows only the sources' sizes and weights. It is worked out in one
-pass that holds a few blocks per source, and written down in parts, in which
-Spark looks every block's place up.
+pass that holds a few blocks per source, over at most ``MOST_BLOCKS`` blocks however large the
+corpus is, and written down in parts, in which Spark looks every block's place up.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from logloom.session import scratch_path
 from logloom.sources.tables import load
 
-#: Documents per block.
-BLOCK_DOCS = 8
+#: Documents per block, and the blocks of a mix: a larger corpus gets larger blocks, so the schedule stays small.
+BLOCK_DOCS, MOST_BLOCKS = 8, 4_000_000
 #: Weights are whole numbers of so many units over all sources (each has one at least).
 WEIGHT_UNITS = 2**40
 #: Rows that are numbered together.
@@ -89,10 +89,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     source within one block of its weight for as long as it lasts; then the others
     share its part. Every row is placed once, in an order that is random within
     its source. Null is a source of its own; sources without a weight, or with none above 0,
-    get the smallest share. ``weights`` default to tempered document counts.
+    get the smallest share. Columns of these names in ``docs`` are replaced. ``weights`` default to tempered document counts.
     The driver sees one count per source.
     """
     spark = docs.sparkSession
+    docs = docs.drop("mix_block", "mix_place")
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     counts = {r[0]: r[1] for r in docs.groupBy(key).count().collect()}
     if weights is None:
@@ -100,9 +101,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     else:
         shares = {s: max(0.0, weights.get(s[1:] if s else None, 0.0)) for s in counts}
     total = sum(shares.values()) or 1.0
+    block_docs = max(BLOCK_DOCS, -(-sum(counts.values()) // MOST_BLOCKS))
     path = scratch_path(spark, "mix-places")
     _write_places(spark, earliest_deadline_first({s: max(1, round(WEIGHT_UNITS * w / total)) for s, w in shares.items()},
-                                                 {s: -(-n // BLOCK_DOCS) for s, n in counts.items()}), path)
+                                                 {s: -(-n // block_docs) for s, n in counts.items()}), path)
 
     buckets = sum(counts.values()) // BUCKET_ROWS + 1
     dealt = docs.select(F.struct(*docs.columns).alias("_row"), key.alias("_key"),
@@ -114,9 +116,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     numbered = (dealt.withColumn("_rank", F.row_number().over(
         Window.partitionBy("_key", "_bucket").orderBy("_turn", "_row.doc_id")) - 1)
         .join(before, ["_key", "_bucket"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
-        .withColumn("_block", F.expr(f"_rank div {BLOCK_DOCS}")))
+        .withColumn("_block", F.expr(f"_rank div {block_docs}")))
     return (numbered.join(spark.read.parquet(path), ["_key", "_block"])
-            .select("_row.*", "mix_block", F.expr(f"_rank % {BLOCK_DOCS}").alias("mix_place")))
+            .select("_row.*", "mix_block", F.expr(f"_rank % {block_docs}").alias("mix_place")))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -216,7 +216,13 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pipeline stage: keep one document of each near-duplicate group, over five-word shingles.
 
-    Of rows that repeat an id the first stays.
+    Rows that repeat an id count as one document, of which one row stays. Rows without an id all stay.
     """
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    groups = near_duplicates(docs)
+    path = scratch_path(spark, "decided-ids")
+    (groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.expr("NOT bool_and(kept) AS copy"), F.expr("count(*) > 1 AS repeated"))
+     .where("copy OR repeated").write.parquet(path))
+    decided = spark.read.parquet(path)
+    single = docs.join(decided.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.join(decided.where("repeated AND NOT copy").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return single.union(repeated.dropDuplicates(["doc_id"]))

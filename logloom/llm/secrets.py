@@ -8,7 +8,7 @@ each value over the whole corpus. All steps are SQL expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.session import scratch_path
@@ -35,50 +35,50 @@ KINDS = {
 BASE_KINDS = ("assign", "access", "hex")
 #: Values of at least so many sources are examples.
 EXAMPLE_OWNERS = 3
-#: Live values have at least so many different characters.
-LIVE_CHARACTERS = 6
+#: Live values look random: so many different characters, and digits or capitals among small letters.
+LOOKS_RANDOM = "size(array_distinct(split(value, ''))) >= 6 AND value RLIKE '[0-9]|[a-z][A-Z]'"
 MASK = "[secret]"
+_PIECE = "array<struct<place int, rank int, gap int, size int, lead int, value string>>"
 
 
-def _spans(rank: int, kind: str) -> str:
-    """SQL for the matches of one kind: their places follow from the lengths of the text pieces between them."""
-    test, pattern, least, least_value = KINDS[kind]
+def _pieces(rank: int, kind: str) -> str:
+    """SQL for all matches of one kind: length of the text before each since the last one, its own length and its value."""
+    test, pattern, _, _ = KINDS[kind]
+    lead = "instr(x.`1`, x.`2`) - 1" if kind == "private_key" else "length(x.`1`) - length(x.`2`)"
     return f"""
       if({test},
-         filter(aggregate(
-             arrays_zip(slice(split(text, r'{pattern}', -1), 1, size(regexp_extract_all(text, r'{pattern}', 0))),
-                        regexp_extract_all(text, r'{pattern}', 0),
-                        regexp_extract_all(text, r'{pattern}', 1)),
-             struct(0 AS at, CAST(array() AS array<struct<start int, rank int, stop int, kind string, value string>>) AS found),
-             (done, x) -> struct(done.at + length(x.`0`) + length(x.`1`) AS at,
-                                 concat(done.found, array(struct(
-                                     done.at + length(x.`0`) AS start, {rank} AS rank,
-                                     done.at + length(x.`0`) + length(x.`1`) AS stop,
-                                     '{kind}' AS kind, x.`2` AS value))) AS found),
-             done -> done.found), x -> x.stop - x.start >= {least} AND length(x.value) >= {least_value}),
-         CAST(array() AS array<struct<start int, rank int, stop int, kind string, value string>>))"""
-
-
-def _findings(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, source, found`` for every document, written down so that texts are read once."""
-    texts = docs.select("doc_id", F.col("source").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    # Not kept in order by concat, as kinds may interleave.
-    found = F.expr(f"array_sort(concat({', '.join(_spans(i, k) for i, k in enumerate(KINDS))}))")
+         transform(arrays_zip(slice(split(text, r'{pattern}', -1), 1, size(regexp_extract_all(text, r'{pattern}', 0))),
+                              regexp_extract_all(text, r'{pattern}', 0), regexp_extract_all(text, r'{pattern}', 1)),
+                   (x, i) -> struct(i AS place, {rank} AS rank, length(x.`0`) AS gap, length(x.`1`) AS size, {lead} AS lead,
+                                    x.`2` AS value)),
+         CAST(array() AS {_PIECE}))"""
+
+
+def _scanned(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, text_key, source, pieces`` for every document, written down so that texts are read once."""
+    texts = docs.select("doc_id", F.col("source").cast("string"), F.xxhash64("text").alias("text_key"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    pieces = F.expr(f"concat({', '.join(_pieces(i, k) for i, k in enumerate(KINDS))})")
     path = scratch_path(docs.sparkSession, "secrets")
-    texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", found.alias("found")).write.parquet(path)
+    (texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", "source", pieces.alias("pieces"))
+     .write.parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
-def _judged(findings: DataFrame) -> DataFrame:
-    """``row, doc_id, value, live`` for every match, by the value's owners over the corpus."""
+def _judged(scanned: DataFrame) -> DataFrame:
+    """One row per match: its span, its value's start, and whether the value is ``live`` by its owners over the corpus."""
+    so_far = Window.partitionBy("row", "rank").orderBy("place")
+    names, least, least_value = (", ".join(map(repr, x)) for x in (KINDS, *zip(*(k[2:] for k in KINDS.values()))))
+    matches = (scanned.select("row", "doc_id", "text_key", "source", F.explode("pieces").alias("x"))
+               .select("row", "doc_id", "text_key", "source", "x.*")
+               .withColumn("stop", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int"))
+               .where(f"size >= get(array({least}), rank) AND length(value) >= get(array({least_value}), rank)")
+               .withColumns({"start": F.expr("stop - size"), "kind": F.expr(f"get(array({names}), rank)")}))
     # Copies of a private key count as one however their lines are broken.
-    bare = r"if(x.kind = 'private_key', regexp_replace(x.value, r'\\[nr]|[^A-Za-z0-9+/=]', ''), x.value)"
-    values = findings.select("row", "doc_id", "source", F.explode("found").alias("x")).select(
-        "row", "doc_id", "source", "x.value", F.expr(f"sha2({bare}, 256)").alias("digest"))
-    owners = (values.groupBy("digest", "source").agg(F.count("*").alias("places"))
-              .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("places").alias("places")))
-    return values.join(owners, "digest").withColumn("live", F.expr(
-        f"owners < {EXAMPLE_OWNERS} AND size(array_distinct(split(value, ''))) >= {LIVE_CHARACTERS}"))
+    bare = r"if(kind = 'private_key', regexp_replace(value, r'\\[nr]|[^A-Za-z0-9+/=]', ''), value)"
+    matches = matches.withColumn("digest", F.expr(f"sha2({bare}, 256)"))
+    owners = matches.groupBy("digest", "source").count().groupBy("digest").agg(F.count("*").alias("owners"))
+    return matches.join(owners, "digest").withColumn("live", F.expr(f"owners < {EXAMPLE_OWNERS} AND {LOOKS_RANDOM}"))
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
@@ -90,14 +90,17 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     ``n_live`` and ``n_example`` part the matches by ownership. A null text
     counts as empty, a null source as one owner.
     """
-    findings = _findings(docs)
-    judged = _judged(findings).groupBy("row").agg(F.expr("count_if(live) AS n_live"), F.expr("count_if(NOT live) AS n_example"))
-    listed = "array_join(transform({0}, x -> concat_ws(':', x.kind, x.start, x.stop)), ',')"
+    scanned = _scanned(docs)
+    found = _judged(scanned).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("start", "rank", "stop", "kind"))).alias("found"),
+        F.expr("count_if(live) AS n_live"), F.expr("count_if(NOT live) AS n_example"))
+    listed = "coalesce(array_join(transform({0}, x -> concat_ws(':', x.kind, x.start, x.stop)), ','), '')"
     base = f"filter(found, x -> x.rank < {len(BASE_KINDS)})"
-    return findings.join(judged, "row", "left").select(
-        "doc_id", *(F.expr(f"CAST(size(filter(found, x -> x.kind = '{k}')) AS long) AS n_{k}") for k in BASE_KINDS),
-        F.expr(f"sha2({listed.format(base)}, 256) AS base_sha256"), F.expr(f"{listed.format('found')} AS spans"),
-        F.expr("coalesce(n_live, 0) AS n_live"), F.expr("coalesce(n_example, 0) AS n_example"))
+    counts = (f"CAST(coalesce(size(filter(found, x -> x.kind = '{k}')), 0) AS long) AS n_{k}" for k in BASE_KINDS)
+    return scanned.select("row", "doc_id").join(found, "row", "left").withColumn(
+        "found", F.coalesce("found", F.expr("CAST(array() AS array<struct<start int, rank int, stop int, kind string>>)"))).select(
+        "doc_id", *map(F.expr, counts), F.expr(f"sha2({listed.format(base)}, 256) AS base_sha256"),
+        F.expr(f"{listed.format('found')} AS spans"), F.expr("coalesce(n_live, 0L) AS n_live"), F.expr("coalesce(n_example, 0L) AS n_example"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,13 +109,21 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: put a mask over live credentials; all documents and the copied examples stay."""
-    live = (_judged(_findings(docs)).where("live AND doc_id IS NOT NULL").groupBy("doc_id")
-            .agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), "value")), asc=False).alias("_live")))
+    """Pipeline stage: put a mask over live credentials where they stand; all documents and the copied examples stay."""
+    live = (_judged(_scanned(docs)).where("live").select("doc_id", "text_key", F.expr("start + lead AS start"),
+                                                         F.expr("start + lead + length(value) AS stop")).distinct())
+    # Spans that overlap share a mask; ``after`` is where the last one ended.
+    before = Window.partitionBy("doc_id", "text_key").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    masks = (live.withColumn("after", F.coalesce(F.max("stop").over(before), F.lit(0))).groupBy("doc_id", "text_key")
+             .agg(F.sort_array(F.collect_list(F.expr("if(start >= after, struct(after, start), NULL)"))).alias("_kept"),
+                  F.max("stop").alias("_rest")))
     path = scratch_path(spark, "live-secrets")
-    live.write.parquet(path)
-    masked = F.expr(f"if(_live IS NULL, text, aggregate(_live, text, (t, x) -> replace(t, x.value, '{MASK}')))")
-    out = docs.join(spark.read.parquet(path), "doc_id", "left").withColumn("text", masked)
+    masks.write.parquet(path)
+    masks = spark.read.parquet(path).toDF("_doc", "_text", "_kept", "_rest")
+    masked = F.expr(f"""if(_rest IS NULL, text, concat(array_join(transform(_kept,
+        x -> concat(substring(text, x.after + 1, x.start - x.after), '{MASK}')), ''), substring(text, _rest + 1)))""")
+    out = (docs.join(masks, docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_text")), "left")
+           .withColumn("text", masked))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.expr("if(_live IS NULL, n_chars, CAST(length(text) AS long))"))
+        out = out.withColumn("n_chars", F.expr("if(_rest IS NULL, n_chars, CAST(length(text) AS long))"))
     return out.select(*docs.columns)

@@ -38,14 +38,11 @@ def threshold_search(ids: np.ndarray, vectors: np.ndarray, own: np.ndarray, quer
         weights = query.astype(np.float64)
         while True:
             depth = min(depth, n) if len(used) else n
-            # Once the lists are read so far that most vectors have been met, the rest is read in one go.
-            if depth * len(used) >= 2 * n or not len(used):
-                depth = n
-                new = np.flatnonzero(~seen)
-            else:
-                rows = np.where(rising, order[read:depth, used], order[n - depth : n - read, used])
-                new = np.unique(rows)
+            if len(used):
+                new = np.unique(np.where(rising, order[read:depth, used], order[n - depth : n - read, used]))
                 new = new[~seen[new]]
+            else:
+                new = np.flatnonzero(~seen)
             seen[new] = True
             found = np.concatenate([found, new[ids[new] != name]])
             scores = np.concatenate([scores, (wide[new[ids[new] != name]] @ weights).astype(np.int64)])

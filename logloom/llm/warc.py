@@ -23,7 +23,8 @@ from logloom.sources.tables import load
 
 #: Payloads from this size on are stored once.
 REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 5_000
+#: Bytes and records that an archive holds at most, unless a single record is larger.
+FILE_BYTES, RECORDS_PER_FILE = 256_000_000, 5_000
 _PIECE = 1 << 16
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _RECORD_COLUMNS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
@@ -119,9 +120,11 @@ def write_warc(pages: DataFrame, path: str) -> None:
                 encode_record(None if pd.isna(page) else int(page), url, payload, digest, None if pd.isna(to) else int(to))[:-1]
                 for page, url, payload, digest, to in batch.itertuples(index=False)]})
 
+    largest = pages.agg(F.max(F.length("payload") + F.coalesce(F.octet_length("url"), F.lit(0)))).first()[0] or 0
+    records = max(1, min(RECORDS_PER_FILE, FILE_BYTES // (largest + 2000)))
     (marked.select("page_id", "url", "payload", "digest", "refers_to").mapInPandas(encode, "value binary")
      .select(F.col("value").cast("string")).write.option("lineSep", "\0")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", records).text(path))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from logloom.llm.components import connected_components
 from logloom.llm.decontamination import find_passages
-from logloom.llm.near_dedup import near_duplicates
+from logloom.llm.near_dedup import keep_first_copies, near_duplicates
 from logloom.llm.repeated_passages import repeated_passages
 from tests.llm.conftest import made_up_text
 
@@ -112,3 +112,10 @@ def test_passages_are_found_though_earlier_documents_hold_parts_of_them(spark):
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(*sorted((r.doc_id, r.other_id)), r.start_word, r.stop_word) for r in found} == {
         (i + 2, i + 3, 30, 90) for i in range(0, 200, 10)}
+
+
+def test_one_row_of_a_repeated_document_stays(spark):
+    rows = [(1, "one two three four five six", "a")] * 3 + [(2, "another text of its own", "a"), (3, "one two three four five six", "b"),
+                                                            (None, "no id", "c"), (None, "no id", "c")]
+    kept = keep_first_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    assert sorted((r.doc_id or 0, r.source) for r in kept.collect()) == [(0, "c"), (0, "c"), (1, "a"), (2, "a")]
