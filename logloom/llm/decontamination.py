@@ -1,10 +1,11 @@
-"""Finds passages of benchmark items in documents, over item-sized windows.
+"""Finds passages of benchmark items in documents, by SimHash over item-sized windows.
 
 A window as long as the item is laid wherever the two share a shingle in place;
-a window that shares none cannot be similar, so nothing is lost. Each window is
-compared with its item, and the similarity of the weighted shingle sets alone
-decides: fingerprints of similar texts can lie far apart. The distance of
-the SimHash fingerprints is reported for what is found. All steps are SQL expressions.
+a window that shares none cannot be similar. Windows and items get a SimHash
+fingerprint of their words, cut into blocks. Two fingerprints within ``RADIUS`` bits
+differ by at most ``BLOCK_RADIUS`` bits in one of their blocks at least, so an index that lists every item under all
+values that near to its blocks finds them all by equality joins. The similarity of the weighted
+shingle sets then decides. All steps are SQL expressions.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from logloom.session import scratch_path
 from logloom.sources.tables import load
 
 SHINGLE, PERCENT = 5, 80
+#: Blocks of 8 bits in a fingerprint, and how far two fingerprints and their nearest blocks may lie apart.
+#: Passages at the least similarity lie 9 bits from their item on average.
+BLOCKS, BLOCK_RADIUS = 8, 2
+RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 #: Item shingles up to which their table goes to every task.
 BROADCAST_SHINGLES = 200_000
 
@@ -32,6 +37,11 @@ WEIGHTED = (f"transform(array(array_sort({SHINGLES})), every -> "
             "transform(every, (x, i) -> xxhash64(x, if(coalesce(get(every, i - 1) <> x, true), 0L, "
             "i + 1 - array_position(every, x)))))[0]")
 
+#: A fingerprint's blocks, and all values near to each of them.
+BLOCK_VALUES = f"transform(sequence(0, {BLOCKS - 1}), b -> struct(b, int(shiftrightunsigned(fingerprint, b * 8) & 255) AS bits))"
+NEAR_VALUES = (f"flatten(transform({BLOCK_VALUES}, x -> transform("
+               f"filter(sequence(0, 255), v -> bit_count(v ^ x.bits) <= {BLOCK_RADIUS}), v -> struct(x.b AS b, v AS bits))))")
+
 
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, or a passage with a similarity of at least 0.8 to it.
@@ -46,14 +56,15 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     (items.select("item_id", F.expr(WORDS).alias("words")).where(f"size(words) >= {SHINGLE}")
      .dropDuplicates(["item_id", "words"])
      .select(F.monotonically_increasing_id().alias("item"), "item_id", "words",
-             F.expr(FINGERPRINT).alias("item_print"), F.expr(WEIGHTED).alias("item_weighted"))
+             F.expr(FINGERPRINT).alias("fingerprint"), F.expr(WEIGHTED).alias("item_weighted"))
      .write.parquet(item_path))
     items = spark.read.parquet(item_path)
     places = (items.select("item", F.size("words").alias("length"), F.posexplode(F.expr(SHINGLES)))
               .toDF("item", "length", "item_at", "shingle"))
-    whole = items.select("item", "item_id", "item_print", "item_weighted")
+    whole = items.select("item", "item_id", F.col("fingerprint").alias("item_print"), "item_weighted")
+    index = items.select("item", F.explode(F.expr(NEAR_VALUES)).alias("block"))
     if places.count() <= BROADCAST_SHINGLES:
-        places, whole = F.broadcast(places), F.broadcast(whole)
+        places, whole, index = F.broadcast(places), F.broadcast(whole), F.broadcast(index)
 
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     hits = (docs.select("doc_id", F.expr(WORDS).alias("words")).select("doc_id", F.posexplode(F.expr(SHINGLES)))
@@ -68,12 +79,14 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
                .select("doc_id", F.explode(F.expr(
                    "flatten(transform(found, f -> transform(f.starts, s -> "
                    "struct(f.item AS item, s AS start, slice(words, s + 1, f.length) AS words))))")).alias("w"))
-               .select("doc_id", "w.*").withColumn("weighted", F.expr(WEIGHTED)))
-    near = (windows.join(whole, "item")
+               .select("doc_id", "w.*").withColumn("fingerprint", F.expr(FINGERPRINT)))
+    met = (windows.withColumn("block", F.explode(F.expr(BLOCK_VALUES))).join(index, ["item", "block"])
+           .dropDuplicates(["doc_id", "item", "start"]))
+    near = (met.join(whole, "item").withColumn("distance", F.expr("bit_count(fingerprint ^ item_print)"))
+            .where(f"distance <= {RADIUS}").withColumn("weighted", F.expr(WEIGHTED))
             .withColumn("common", F.expr("size(array_intersect(weighted, item_weighted))"))
             .withColumn("every", F.expr("size(weighted) + size(item_weighted) - common"))
-            .where(f"100 * common >= {PERCENT} * every")
-            .withColumn("distance", F.expr(f"bit_count({FINGERPRINT} ^ item_print)")))
+            .where(f"100 * common >= {PERCENT} * every"))
     best = F.max(F.struct(F.expr("common / every AS similarity"), F.expr("-start AS turn"), "start",
                           F.size("words").alias("n_words"), "distance")).alias("best")
     return near.groupBy("doc_id", "item_id").agg(best).select(
