@@ -21,8 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
-    before = None
-    while True:
+
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    # Most groups are stars around their smallest node already, so one round often changes nothing.
+    before = state(edges)
+    while before[0]:
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
         large = (both.where("v > u").join(lowest, "u").select(F.col("v").alias("a"), F.col("low").alias("b"))
@@ -30,9 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         edges = (large.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
                  .where("a <> b").distinct().checkpoint())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        after = state(edges)
+        if after == before:
             break
-        before = state
+        before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())

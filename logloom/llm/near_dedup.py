@@ -224,5 +224,7 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
      .where("copy OR repeated").write.parquet(path))
     decided = spark.read.parquet(path)
     single = docs.join(decided.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    if decided.where("repeated").isEmpty():
+        return single
     repeated = docs.join(decided.where("repeated AND NOT copy").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
     return single.union(repeated.dropDuplicates(["doc_id"]))
