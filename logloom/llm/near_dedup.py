@@ -176,13 +176,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
               .join(found.toDF("doc", "component"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
     mains = placed.where("doc = hub").select("bucket", F.col("component").alias("main"))
-    # Members outside the hub's component meet every member of the bucket, tile by tile.
-    placed = placed.join(mains, "bucket").withColumn("outside", F.expr("component <> main"))
+    # Members outside the hub's component meet every other member, tile by tile; the hub has met them all.
+    placed = placed.join(mains, "bucket").where("doc <> hub").withColumn("outside", F.expr("component <> main"))
     tiles = (placed.groupBy("bucket")
              .agg(F.expr(f"greatest(ceil(count(*) / {TILE_DOCS}), ceil(sum(size) / {TILE_BYTES}))").alias("columns"),
                   F.expr(f"greatest(ceil(count_if(outside) / {TILE_DOCS}), "
-                         f"ceil(sum(if(outside, size, 0)) / {TILE_BYTES}))").alias("rows"))
-             .where("rows > 0"))
+                         f"ceil(sum(if(outside, size, 0)) / {TILE_BYTES}))").alias("rows"),
+                  F.count("*").alias("others"))
+             .where("rows > 0 AND others > 1").drop("others"))
     placed = placed.join(tiles, "bucket")
     as_columns = placed.select("bucket", "doc", "component", F.lit(False).alias("is_row"),
                                F.explode(F.expr("sequence(0, rows - 1)")).alias("r"),
