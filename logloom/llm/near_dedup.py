@@ -77,40 +77,49 @@ def band_keys(hashes: np.ndarray, bands: int = BANDS, rows: int = BAND_ROWS) ->
     return key.view(np.int64)
 
 
+def _may_link(hashes: list[np.ndarray], component: np.ndarray, percent: int) -> np.ndarray:
+    """Matrix of the sets that lie in different components and share one of their rarest shingles.
+
+    Two sets similar enough share more shingles than either can leave out of its rarest ones, so no link is missed,
+    while sets with nothing in common but frequent shingles never meet.
+    """
+    n = np.array([len(h) for h in hashes])
+    _, shingle, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(n)), n)
+    order = np.lexsort((shingle, counts[shingle], owner))
+    rank = np.arange(len(order)) - np.repeat(np.cumsum(n) - n, n)
+    order = order[rank < np.repeat(n * (100 - percent) // 100 + 1, n)]
+    order = order[np.argsort(shingle[order], kind="stable")]
+    shingle, owner = shingle[order], owner[order]
+    starts = np.flatnonzero(np.diff(shingle, prepend=-1))
+    stops = np.append(starts[1:], len(shingle))
+    found = component[owner]
+    mixed = np.minimum.reduceat(found, starts) < np.maximum.reduceat(found, starts)
+    meet = np.zeros((len(n), len(n)), bool)
+    for start, stop in zip(starts[mixed], stops[mixed]):
+        meet[np.ix_(owner[start:stop], owner[start:stop])] = True
+    return meet & (component[:, None] != component)
+
+
 def _links_in_tile(rows: pd.DataFrame, size: int, percent: int) -> Iterator[tuple[int, int]]:
     """Links between the tile's row side and its column side that join different components."""
-    rows = rows.sort_values(["doc", "is_row"]).reset_index(drop=True)
-    sets = {d: shingle_hashes(t, size) for d, t in zip(rows["doc"], rows["text"])}
-    left, right = rows[rows["is_row"]], rows[~rows["is_row"]]
-    if left.empty or right.empty:
+    side = rows["is_row"].to_numpy(bool)
+    docs, first, place = np.unique(rows["doc"].to_numpy(), return_index=True, return_inverse=True)
+    component = rows["component"].to_numpy()[first]
+    if (component == component[0]).all():
         return
-    vocabulary, inverse = np.unique(np.concatenate([sets[d] for d in rows["doc"]]), return_inverse=True)
-    ends = np.cumsum([len(sets[d]) for d in rows["doc"]])
-    owner = np.repeat(np.arange(len(rows)), np.diff(ends, prepend=0))
-    order = np.argsort(inverse, kind="stable")
-    inverse, owner = inverse[order], owner[order]
-    shared = np.zeros((len(left), len(right)), np.float32)
-    place = np.empty(len(rows), np.int64)
-    place[left.index], place[right.index] = np.arange(len(left)), np.arange(len(right))
-    is_row = rows["is_row"].to_numpy()
-    for low in range(0, len(vocabulary), 4096):
-        a, b = np.searchsorted(inverse, [low, low + 4096])
-        own, col, side = owner[a:b], inverse[a:b] - low, is_row[owner[a:b]]
-        x, y = np.zeros((len(left), 4096), np.float32), np.zeros((len(right), 4096), np.float32)
-        x[place[own[side]], col[side]] = 1
-        y[place[own[~side]], col[~side]] = 1
-        shared += x @ y.T
-    n_left = np.array([len(sets[d]) for d in left["doc"]])[:, None]
-    n_right = np.array([len(sets[d]) for d in right["doc"]])[None, :]
-    linked = (100 * shared.astype(np.int64) >= percent * (n_left + n_right - shared.astype(np.int64)))
-    linked &= left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None, :]
+    hashes = [shingle_hashes(t, size) for t in rows["text"].to_numpy()[first]]
+    is_row, is_column = np.zeros((2, len(docs)), bool)
+    is_row[place[side]] = is_column[place[~side]] = True
+    meet = _may_link(hashes, component, percent) & is_row[:, None] & is_column
     known: set[tuple[int, int]] = set()
-    components = left["component"].to_numpy(), right["component"].to_numpy()
-    for i, j in zip(*np.nonzero(linked)):
-        pair = int(components[0][i]), int(components[1][j])
+    for i, j in zip(*np.nonzero(meet)):
+        pair = int(min(component[i], component[j])), int(max(component[i], component[j]))
         if pair not in known:
-            known.add(pair)
-            yield pair
+            common = len(np.intersect1d(hashes[i], hashes[j], assume_unique=True))
+            if 100 * common >= percent * (len(hashes[i]) + len(hashes[j]) - common):
+                known.add(pair)
+                yield pair
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from logloom.llm.components import connected_components
 from logloom.llm.decontamination import find_passages
-from logloom.llm.near_dedup import keep_first_copies, near_duplicates
+from logloom.llm.near_dedup import _may_link, keep_first_copies, near_duplicates, shingle_hashes
 from logloom.llm.repeated_passages import repeated_passages
 from tests.llm.conftest import made_up_text
 
@@ -45,6 +46,18 @@ def test_groups_match_brute_force_along_chains(spark, size):
     assert {r[0]: tuple(r)[1:] for r in got} == expected_groups(rows, size)
 
 
+def test_half_similar_documents_are_not_compared(spark):
+    notice = made_up_text(40, 100)
+    rows = [(i, " ".join(notice + made_up_text(500 + i, 100, 10**6))) for i in range(300)]
+    rows += [(300 + i, rows[i][1] + " more") for i in range(0, 300, 10)]
+    hashes = [shingle_hashes(text, 2) for _, text in rows]
+    meet = np.argwhere(np.triu(_may_link(hashes, np.arange(len(rows)), 80)))
+    assert {(i, 300 + i // 10) for i in range(0, 300, 10)} <= {tuple(x) for x in meet.tolist()}
+    assert len(meet) < len(rows)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).where("NOT kept").collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(300 + i, i) for i in range(0, 300, 10)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5), (None, 3)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(90, 90), (91, 90)}
