@@ -8,9 +8,10 @@ share a key are candidates.
 
 Candidates are compared in two steps. First each bucket links its members to one
 of them only (a star), which bounds the pairs by the number of band keys, and
-full shingle sets confirm the links. Then only buckets whose members are still
-in different components are compared completely, in tiles of bounded size, so a
-group whose members are similar along chains is found whole as well.
+full shingle sets confirm the links. Then buckets whose members are still in
+different components are searched completely, in tiles of bounded size, so a
+group whose members are similar along chains is found whole as well. There only
+documents that share one of their rarest shingles are compared.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from logloom.sources.tables import load
 
 #: At a similarity of 0.8 a pair shares none of 40 bands of 5 bins once in eight million cases.
 BANDS, BAND_ROWS = 40, 5
-#: Documents and text bytes on each side of a tile in the complete comparison.
+#: Documents and text bytes on each side of a tile in the complete search.
 TILE_DOCS, TILE_BYTES = 256, 4_000_000
 
 
