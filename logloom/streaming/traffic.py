@@ -16,7 +16,7 @@ meet in one task:
    emits a tick once the watermark closes it, through Spark's file sink
    (exactly once, also across restarts).
 2. ``rolling_state``: reads those closed ticks as a stream and keeps
-   per-address state in ``groupBy("ip").applyInPandasWithState``: the last
+   per-address state with ``applyInPandasWithState``, in groups of addresses: the last
    H active ticks, the session start and the previous tick's outcomes. Ticks
    of later stage-1 batches are always later than every tick emitted before,
    so each tick is evaluated once, in order, exactly as the batch form does.
@@ -29,6 +29,7 @@ from __future__ import annotations
 import logging
 from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -83,13 +84,21 @@ def bytes_per_tick_stream(spark: SparkSession, packets_path: str, output_path: s
 
 # ---------------------------------------------------------------- rolling state
 
+#: Addresses share state rows by hash, as a call of the state function costs far more than an address in it.
+#: Checkpoints depend on this number.
+STATE_GROUPS = 1024
+
+#: One entry per address of the group; the histories stand one after another, each of ``hist_sizes`` ticks.
 STATE_SCHEMA = T.StructType([
+    T.StructField("ips", T.ArrayType(T.StringType())),
+    T.StructField("last_active", T.ArrayType(T.LongType())),
+    T.StructField("evict_ticks", T.ArrayType(T.LongType())),
+    T.StructField("session_starts", T.ArrayType(T.LongType())),
+    T.StructField("rate_exceeded", T.ArrayType(T.BooleanType())),
+    T.StructField("volume_exceeded", T.ArrayType(T.BooleanType())),
+    T.StructField("hist_sizes", T.ArrayType(T.LongType())),
     T.StructField("hist_ticks", T.ArrayType(T.LongType())),
     T.StructField("hist_bytes", T.ArrayType(T.LongType())),
-    T.StructField("last_active", T.LongType()),
-    T.StructField("session_start", T.LongType()),
-    T.StructField("rate_exceeded", T.BooleanType()),
-    T.StructField("volume_exceeded", T.BooleanType()),
 ])
 
 TICK_SUMS_DDL = "ip string, tick long, bytes long"
@@ -119,35 +128,18 @@ def _slide(window: deque, total: int, t: int, b: int, period: int) -> int:
     return total
 
 
-def _monitor(key, batches: Iterator[pd.DataFrame], state):
-    """Per-address state function over closed ticks (edge mode, one-second ticks).
+def _evaluate(ip: str, ticks: dict[int, int], rule: tuple, past: tuple | None, out: list[tuple]) -> tuple:
+    """Adds an address's closed ticks (edge mode, one-second ticks) to ``out``; returns what to remember of it.
 
-    Each tick's bytes arrive once; ticks update two sliding windows (rate
-    period, volume period) with running sums, so a tick costs O(1) whatever
-    the periods. Rules come with the ticks, so a restart with edited rules
-    applies them from the next tick on; a longer period then fills up over time.
+    Ticks update two sliding windows (rate period, volume period) with running
+    sums, so a tick costs O(1) whatever the periods.
     """
-    (ip,) = key
-    if state.hasTimedOut:
-        state.remove()   # the eviction tick passed: the history holds only zeros
-        return
-    if state.exists:
-        hist_ticks, hist_bytes, last_active, session_start, rate_exc, vol_exc = state.get
-        hist = list(zip(hist_ticks, hist_bytes))
-    else:
-        hist, last_active, session_start, rate_exc, vol_exc = [], None, None, False, False
-    parts = [pdf for pdf in batches if len(pdf)]
-    if not parts:
-        return
-    ticks = pd.concat(parts, ignore_index=True)
-    r = ticks.iloc[0]
-    vt, pt, vl, pl = float(r.rate_value), int(r.rate_period), float(r.volume_value), int(r.volume_period)
+    vt, pt, vl, pl = float(rule[0]), int(rule[1]), float(rule[2]), int(rule[3])
     h = max(pt, pl)
+    last_active, _, session_start, rate_exc, vol_exc, hist = past or (None, None, None, False, False, [])
     rate_win, vol_win = deque(hist), deque(hist)
     rate_sum = vol_sum = sum(v for _, v in hist)
-    out = []
-    for t, b in ticks.groupby("tick")["bytes"].sum().sort_index().items():
-        t, b = int(t), int(b)
+    for t, b in sorted(ticks.items()):
         if last_active is not None and t <= last_active:
             continue   # already evaluated; stage 1 emits every tick once
         if last_active is None or t - last_active > h:
@@ -161,12 +153,43 @@ def _monitor(key, batches: Iterator[pd.DataFrame], state):
         vol_inc = "LimitExceed" if now_vol and not vol_exc else ("LimitNorm" if vol_exc and not now_vol else None)
         out.append((ip, t, session_start, rate_total, volume_total, rate, vt, pt, vl, pl, rate_inc, vol_inc))
         rate_exc, vol_exc, last_active = now_rate, now_vol, t
-    if out:
         # The longer window is the retained history (ticks within the last h).
-        hist = list(rate_win if pt >= pl else vol_win)
-    state.update(([u for u, _ in hist], [v for _, v in hist], last_active, session_start, rate_exc, vol_exc))
+        hist = rate_win if pt >= pl else vol_win
+    return last_active, last_active + h + 1, session_start, rate_exc, vol_exc, list(hist)
+
+
+def _monitor(key, batches: Iterator[pd.DataFrame], state):
+    """State function over the closed ticks of a group of addresses, each with a state of its own.
+
+    Rules come with the ticks, so a restart with edited rules applies them from
+    the next tick on; a longer period then fills up over time. An address is
+    forgotten once the watermark has passed its eviction tick, when its history holds only zeros.
+    """
+    known: dict[str, tuple] = {}
+    if state.exists:
+        *each, sizes, hist_ticks, hist_bytes = state.get
+        hist = zip(hist_ticks, hist_bytes)
+        known = {ip: (*kept, list(islice(hist, n))) for ip, *kept, n in zip(*each, sizes)}
+    ticks: dict[str, dict[int, int]] = {}
+    rules: dict[str, tuple] = {}
+    if not state.hasTimedOut:
+        for pdf in batches:
+            for ip, t, b, *rule in zip(*(pdf[c].tolist() for c in ("ip", "tick", "bytes", *batch.RULE_COLUMNS))):
+                of_ip = ticks.setdefault(ip, {})
+                of_ip[t] = of_ip.get(t, 0) + b
+                rules.setdefault(ip, rule)
+    out: list[tuple] = []
+    for ip, of_ip in ticks.items():
+        known[ip] = _evaluate(ip, of_ip, rules[ip], known.get(ip), out)
     wm_ticks = state.getCurrentWatermarkMs() // 1000
-    state.setTimeoutTimestamp(max(last_active + h + 1, wm_ticks + 1) * 1000)
+    known = {ip: kept for ip, kept in known.items() if ip in ticks or kept[1] > wm_ticks}
+    if known:
+        *each, hists = zip(*known.values())
+        state.update((list(known), *map(list, each), [len(x) for x in hists],
+                      [t for x in hists for t, _ in x], [b for x in hists for _, b in x]))
+        state.setTimeoutTimestamp(max(min(each[1]), wm_ticks + 1) * 1000)
+    elif state.exists:
+        state.remove()
     if out:
         yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
 
@@ -206,9 +229,9 @@ def rolling_state(ticks: DataFrame, rules: DataFrame) -> DataFrame:
         .withWatermark("tick_start", "0 seconds")
     named = resolved.where(F.col("ip").isNotNull())
     joined = timed.join(named, "ip", "left").select(
-        "ip", "tick", "bytes", "tick_start",
+        "ip", "tick", "bytes", "tick_start", F.expr(f"pmod(xxhash64(ip), {STATE_GROUPS})").alias("addresses"),
         *[F.coalesce(F.col(c), F.lit(d[c])).alias(c) for c in batch.RULE_COLUMNS])
-    return joined.groupBy("ip").applyInPandasWithState(
+    return joined.groupBy("addresses").applyInPandasWithState(
         _monitor, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 

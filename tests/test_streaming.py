@@ -231,3 +231,21 @@ def test_monitor_stream_random_series_with_restart(spark, tmp_path):
     got = as_bag(streamed.where("ip <> 'closing'").select(*cols).collect())
     assert got == as_bag(batch.select(*cols).collect())
     assert len(got) > 100
+
+
+def test_addresses_share_state_groups(spark, tmp_path, monkeypatch):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _packets_in_files(spark, src, [[(i, dt.datetime.fromtimestamp(BASE + i % 3, dt.timezone.utc), "eth0", 4, "TCP", f"ip{i % 50}", "x", 10)
+                                    for i in range(150)], _closing_row()])
+    operators, wait = [], st.run_until_caught_up
+
+    def watched(query):
+        wait(query)
+        operators.extend(s for p in query.recentProgress for s in p["stateOperators"])
+
+    monkeypatch.setattr(st, "run_until_caught_up", watched)
+    monkeypatch.setattr(st, "STATE_GROUPS", 4)
+    rules = spark.createDataFrame(RULES, RULES_DDL)
+    rows = st.rolling_state_stream(spark, src, rules, out, ck)
+    assert rows.where("ip <> 'closing'").count() == 150
+    assert 0 < max(s["numRowsUpdated"] for s in operators if s["operatorName"] == "applyInPandasWithState") <= 4
