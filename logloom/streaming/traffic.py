@@ -41,7 +41,7 @@ from logloom.functions.incidents import stable_uuid, utc_text
 from logloom.plans import traffic as batch
 from logloom.sources.packets import stream_packets
 from logloom.streaming.sinks import (batch_folder_writer, init_folder, latest_per_key, read_batches,
-                                     run_until_caught_up)
+                                     run_until_caught_up, state_on_disk)
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +63,9 @@ def clean_stream(packets: DataFrame, watermark: str = WATERMARK) -> DataFrame:
 
 
 def _start(df: DataFrame, mode: str, writer, checkpoint_path: str):
-    return (df.writeStream.outputMode(mode).foreachBatch(writer)
-            .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    with state_on_disk(df.sparkSession):
+        return (df.writeStream.outputMode(mode).foreachBatch(writer)
+                .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
 
 
 # ---------------------------------------------------------------- per-tick traffic
@@ -205,9 +206,10 @@ def tick_sums(packets: DataFrame, watermark: str = WATERMARK) -> DataFrame:
 def run_tick_sums(spark: SparkSession, packets_path: str, ticks_path: str, checkpoint_path: str,
                   files_per_batch: int | None = None, watermark: str = WATERMARK) -> None:
     """Runs stage 1 over the packet files now present, into Spark's file sink at ``ticks_path``."""
-    query = (tick_sums(stream_packets(spark, packets_path, files_per_batch), watermark).writeStream
-             .format("parquet").outputMode("append").option("path", ticks_path)
-             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        query = (tick_sums(stream_packets(spark, packets_path, files_per_batch), watermark).writeStream
+                 .format("parquet").outputMode("append").option("path", ticks_path)
+                 .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     run_until_caught_up(query)
 
 

@@ -233,7 +233,7 @@ def test_monitor_stream_random_series_with_restart(spark, tmp_path):
     assert len(got) > 100
 
 
-def test_addresses_share_state_groups(spark, tmp_path, monkeypatch):
+def test_packet_state_is_kept_on_disk_in_shared_groups(spark, tmp_path, monkeypatch):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     _packets_in_files(spark, src, [[(i, dt.datetime.fromtimestamp(BASE + i % 3, dt.timezone.utc), "eth0", 4, "TCP", f"ip{i % 50}", "x", 10)
                                     for i in range(150)], _closing_row()])
@@ -248,4 +248,5 @@ def test_addresses_share_state_groups(spark, tmp_path, monkeypatch):
     rules = spark.createDataFrame(RULES, RULES_DDL)
     rows = st.rolling_state_stream(spark, src, rules, out, ck)
     assert rows.where("ip <> 'closing'").count() == 150
+    assert operators and all("rocksdbPutCount" in s["customMetrics"] for s in operators)
     assert 0 < max(s["numRowsUpdated"] for s in operators if s["operatorName"] == "applyInPandasWithState") <= 4
