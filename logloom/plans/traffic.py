@@ -43,6 +43,8 @@ RATE_TYPES = ("ThresholdExceed", "ThresholdNorm")
 VOLUME_TYPES = ("LimitExceed", "LimitNorm")
 HOUR_TICKS = 3600
 BUCKET_TICKS = 3600
+#: Packets behind the rolling windows of one task, at most on average; it bounds the memory the windows take.
+TASK_PACKETS = 100_000
 
 RULE_COLUMNS = ["rate_value", "rate_period", "volume_value", "volume_period"]
 
@@ -179,13 +181,14 @@ def with_rules(rows: DataFrame, resolved: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rolling measures
 
-def rolling_frame(ticks: DataFrame, bucket_ticks: int = BUCKET_TICKS) -> DataFrame:
+def rolling_frame(ticks: DataFrame, bucket_ticks: int = BUCKET_TICKS, tasks: int | None = None) -> DataFrame:
     """Per (ip, active tick): rolling totals, rate, hour statistics and edge flags.
 
     ``ticks`` holds ip, tick, bytes, packets and the four rule columns. All of
     it is computed inside (ip, bucket) partitions; ``session_start`` here is
     only known when the session began less than 2H ticks before the bucket
-    (``local_start``) — ``session_frame`` adds the exact value.
+    (``local_start``) — ``session_frame`` adds the exact value. ``tasks`` is the
+    number of tasks that share the work; by default the session decides.
     """
     pt, pl = F.col("rate_period"), F.col("volume_period")
     h = F.greatest(pt, pl)
@@ -203,7 +206,7 @@ def rolling_frame(ticks: DataFrame, bucket_ticks: int = BUCKET_TICKS) -> DataFra
                         d_volume.alias("d_volume"), d_hour.alias("d_hour"))
 
     # Rows are dealt out before they become four events each; the windows below keep this partitioning.
-    events = copies.repartition("ip", "bucket").select(
+    events = copies.repartition(*([tasks] if tasks else []), "ip", "bucket").select(
         "ip", "bucket", "home", "bytes", "packets", *RULE_COLUMNS, "H", "Q", "B",
         F.explode(F.array(
             event(F.col("tick"), 1, b, b, b),
@@ -371,7 +374,8 @@ def _ticks_with_rules(spark, tables_dir, tick_seconds=1):
 
 
 def _rolling(spark, tables_dir):
-    return rolling_frame(_ticks_with_rules(spark, tables_dir))
+    tasks = max(8, -(-_packets(spark, tables_dir).count() // TASK_PACKETS))
+    return rolling_frame(_ticks_with_rules(spark, tables_dir), tasks=tasks)
 
 
 def _sessions(spark, tables_dir):
@@ -409,7 +413,7 @@ def bytes_per_tick(spark: SparkSession, tables_dir: str, tick_seconds: int = 1)
 
 
 def rolling_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = rolling_frame(_ticks_with_rules(spark, tables_dir))
+    frame = _rolling(spark, tables_dir)
     return frame.select("ip", "tick", "rate_period", "rate_total", "volume_period", "volume_total")
 
 
@@ -418,7 +422,7 @@ def rolling_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trailing_hour_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = rolling_frame(_ticks_with_rules(spark, tables_dir))
+    frame = _rolling(spark, tables_dir)
     return frame.select("ip", "tick", F.col("hour_total").alias("traffic_consumed"), F.col("hour_speed").alias("average_speed"))
 
 

@@ -50,3 +50,10 @@ def test_raw_packets_are_never_shuffled_by_address(spark, sf001, query):
     lines = [x for x in plan_text(query(spark, sf001), mode="simple").splitlines() if "Exchange " in x or "partial_sum" in x]
     assert ["partial_sum" in x or "hashpartitioning(ip" in x for x in lines] == [True, True, False]
     assert "hashpartitioning(packet_id" in lines[-1]
+
+
+def test_rolling_windows_are_dealt_over_more_tasks_as_packets_grow(spark, sf001, monkeypatch):
+    monkeypatch.setattr(traffic, "TASK_PACKETS", 1000)
+    tasks = -(-spark.read.parquet(f"{sf001}/packets.parquet").count() // 1000)
+    text = plan_text(traffic.rolling_total(spark, sf001), mode="simple")
+    assert any("hashpartitioning(ip" in x and f", {tasks})" in x and "REPARTITION_BY_NUM" in x for x in text.splitlines())
