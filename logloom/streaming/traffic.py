@@ -8,27 +8,24 @@ restartable from its checkpoint. Packets count however late they are, up to the
 windows close once the watermark passes them; after the last packet,
 ``sources.packets.end_capture`` closes those still open.
 
-The rolling state runs as two chained queries, so that no address's packets
-meet in one task:
-
-1. ``tick_sums``: bytes per (address, one-second tick), a streaming
-   aggregation with partial aggregation before its shuffle; append mode
-   emits a tick once the watermark closes it, through Spark's file sink
-   (exactly once, also across restarts).
-2. ``rolling_state``: reads those closed ticks as a stream and keeps
-   per-address state with ``applyInPandasWithState``, in groups of addresses: the last
-   H active ticks, the session start and the previous tick's outcomes. Ticks
-   of later stage-1 batches are always later than every tick emitted before,
-   so each tick is evaluated once, in order, exactly as the batch form does.
-   An event-time timeout at the address's eviction tick drops its state.
-
-A busy address thus sends at most one row per second into the state step.
+What a job has to remember of single packets lies in Parquet files, not in stream state: a
+batch is joined with the packets that came before it, which costs far less than a look-up per packet
+(``follow_packets``). Each batch writes folders of its own and reads only those of earlier
+batches, so a replayed batch gives the same rows.
+
+The rolling state is a second query over the closed ticks. It keeps per-address
+state with ``applyInPandasWithState``, in groups of addresses: the last H active
+ticks, the session start and the previous tick's outcomes. Ticks of later
+batches are always later than every tick closed before, so each tick is evaluated
+once, in order, exactly as the batch form does. An event-time timeout at the
+address's eviction tick drops its state. A busy address sends at most one row
+per second into this step.
 """
 from __future__ import annotations
 
 import logging
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import pandas as pd
@@ -40,26 +37,16 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from logloom.functions.incidents import stable_uuid, utc_text
 from logloom.plans import traffic as batch
 from logloom.sources.packets import stream_packets
-from logloom.streaming.sinks import (batch_folder_writer, init_folder, latest_per_key, read_batches,
-                                     run_until_caught_up, state_on_disk)
+from logloom.streaming.sinks import (BATCH_COLUMN, batch_folder_writer, init_folder, read_batches, run_until_caught_up,
+                                     state_on_disk, total_per_key)
 
 log = logging.getLogger(__name__)
 
 WATERMARK = "1 hour"
 
 
-def clean_stream(packets: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Usable packets, each packet_id once, and end-of-capture records.
-
-    The latter have no packet_id and no size. They must reach the aggregation to
-    move the watermark, and are left out of its result by their missing sum.
-    """
-    return (
-        packets.where(batch.is_usable() | F.col("packet_id").isNull())
-        .select("packet_id", "ts", F.col("src_addr").alias("ip"), F.col("length").alias("size"))
-        .withWatermark("ts", watermark)
-        .dropDuplicatesWithinWatermark(["packet_id"])
-    )
+#: Stands for a missing packet_id: packets without one are copies of one another, as in the batch form.
+NO_ID = -(2**63)
 
 
 def _start(df: DataFrame, mode: str, writer, checkpoint_path: str):
@@ -68,19 +55,60 @@ def _start(df: DataFrame, mode: str, writer, checkpoint_path: str):
                 .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
 
 
+def follow_packets(spark: SparkSession, packets_path: str, checkpoint_path: str, write: Callable[[DataFrame, DataFrame, int], None],
+                   seconds: int = 1, files_per_batch: int | None = None, watermark: str = WATERMARK) -> None:
+    """Runs over the packet files now present and hands each batch to ``write(new, closed, batch_id)``.
+
+    Both tables have ``packet_id, ip, window, size``, the window being a number of ``seconds`` since
+    1970. ``new`` has the batch's usable packets without copies of earlier ones, ``closed`` all packets of the windows that the
+    watermark has passed with this batch. Packets of windows closed before are too late and left out.
+    """
+    kept, times = f"{checkpoint_path}/packets", f"{checkpoint_path}/packet-times"
+    init_folder(spark, kept, "packet_id long, ip string, window long, size long")
+    init_folder(spark, times, "ts timestamp")
+
+    def first_open(last_batch: int) -> int:
+        """The first window that the watermark has not passed after a batch."""
+        passed = batch.tick_of(F.max("ts") - F.expr(f"INTERVAL {watermark}"), seconds)
+        first = read_batches(spark, times).where(F.col(BATCH_COLUMN) <= last_batch).agg(passed).first()[0]
+        return NO_ID if first is None else first
+
+    def each(rows: DataFrame, batch_id: int) -> None:
+        # An end-of-capture record has neither an id nor a size; only its time counts.
+        (rows.where(batch.is_usable() | F.col("packet_id").isNull()).agg(F.max("ts").alias("ts"))
+         .write.mode("overwrite").parquet(f"{times}/{BATCH_COLUMN}={batch_id}"))
+        before, now = first_open(batch_id - 1), first_open(batch_id)
+        still_open = read_batches(spark, kept).where(F.col("window") >= before)
+        packets = rows.where(batch.is_usable()).select(
+            F.coalesce("packet_id", F.lit(NO_ID)).alias("packet_id"), F.col("src_addr").alias("ip"),
+            batch.tick_of(F.col("ts"), seconds).alias("window"), F.col("length").alias("size")).where(F.col("window") >= before)
+        (packets.dropDuplicates(["packet_id"])
+         .join(still_open.where(F.col(BATCH_COLUMN) < batch_id).select("packet_id"), "packet_id", "left_anti")
+         .write.mode("overwrite").parquet(f"{kept}/{BATCH_COLUMN}={batch_id}"))
+        still_open = read_batches(spark, kept).where((F.col("window") >= before) & (F.col(BATCH_COLUMN) <= batch_id))
+        write(still_open.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN),
+              still_open.where(F.col("window") < now).drop(BATCH_COLUMN), batch_id)
+
+    run_until_caught_up(_start(stream_packets(spark, packets_path, files_per_batch), "append", each,
+                               f"{checkpoint_path}/packets-checkpoint"))
+
+
+def per_window(packets: DataFrame) -> DataFrame:
+    return packets.groupBy("ip", "window").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("packets"))
+
+
 # ---------------------------------------------------------------- per-tick traffic
 
 def bytes_per_tick_stream(spark: SparkSession, packets_path: str, output_path: str, checkpoint_path: str,
                           files_per_batch: int | None = None, watermark: str = WATERMARK) -> DataFrame:
-    """Bytes and packets per (ip, one-second tick); late rows within the watermark update their tick."""
-    rows = clean_stream(stream_packets(spark, packets_path, files_per_batch), watermark)
-    per_tick = rows.groupBy("ip", F.window("ts", "1 second").alias("w")).agg(
-        F.sum("size").cast("long").alias("bytes"), F.count(F.lit(1)).alias("packets")).where("bytes IS NOT NULL")
-    updates = per_tick.select("ip", F.unix_seconds(F.col("w.start")).alias("tick"), "bytes", "packets")
+    """Bytes and packets per (ip, one-second tick); late rows within the watermark add to their tick."""
     init_folder(spark, output_path, "ip string, tick long, bytes long, packets long")
-    run_until_caught_up(_start(updates, "update", batch_folder_writer(output_path), checkpoint_path))
-    latest = latest_per_key(spark, output_path, ["ip", "tick"])
-    return latest.select("ip", "tick", F.timestamp_seconds("tick").alias("tick_start"), "bytes", "packets")
+    write = batch_folder_writer(output_path)
+    follow_packets(spark, packets_path, checkpoint_path,
+                   lambda new, closed, batch_id: write(per_window(new).withColumnRenamed("window", "tick"), batch_id),
+                   files_per_batch=files_per_batch, watermark=watermark)
+    totals = total_per_key(spark, output_path, ["ip", "tick"])
+    return totals.select("ip", "tick", F.timestamp_seconds("tick").alias("tick_start"), "bytes", "packets")
 
 
 # ---------------------------------------------------------------- rolling state
@@ -214,9 +242,9 @@ def run_tick_sums(spark: SparkSession, packets_path: str, ticks_path: str, check
 
 
 def rolling_state(ticks: DataFrame, rules: DataFrame) -> DataFrame:
-    """Stage 2: streaming rows of the monitor, one per (ip, closed active tick).
+    """Streaming rows of the monitor, one per (ip, closed active tick).
 
-    ``ticks`` is the stream of stage-1 rows. Rules are validated by the
+    ``ticks`` is the stream of closed ticks. Rules are validated by the
     caller and joined as a static dimension (broadcast by the planner when
     small); the single default row is taken as literals.
     """
@@ -225,7 +253,7 @@ def rolling_state(ticks: DataFrame, rules: DataFrame) -> DataFrame:
     if len(defaults) != 1:
         raise ValueError("the rules need exactly one default row per type")
     d = defaults[0]
-    # Every tick of a later stage-1 batch is later than all earlier ones, so no
+    # Every tick closed by a later batch is later than all earlier ones, so no
     # delay is needed; the watermark only drives the eviction timeouts.
     timed = ticks.select("ip", "tick", "bytes", F.timestamp_seconds("tick").alias("tick_start")) \
         .withWatermark("tick_start", "0 seconds")
@@ -239,14 +267,18 @@ def rolling_state(ticks: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _monitor_rows(spark: SparkSession, packets_path: str, rules: DataFrame, checkpoint_path: str,
                   files_per_batch: int | None, watermark: str) -> DataFrame:
-    """Runs stage 1 and returns the stage-2 stream over its output.
+    """Sums and closes the ticks of the packet files now present; returns the monitor's stream over them.
 
-    Stage 1's output and both checkpoints live below ``checkpoint_path``.
+    The ticks and all checkpoints live below ``checkpoint_path``.
     """
     rules = validated(rules)
-    ticks_path = f"{checkpoint_path}/tick-sums"
-    run_tick_sums(spark, packets_path, ticks_path, f"{checkpoint_path}/tick-sums-checkpoint", files_per_batch, watermark)
-    ticks = spark.readStream.schema(TICK_SUMS_DDL).parquet(ticks_path)
+    ticks_path = f"{checkpoint_path}/closed-ticks"
+    init_folder(spark, ticks_path, TICK_SUMS_DDL)
+    write = batch_folder_writer(ticks_path)
+    follow_packets(spark, packets_path, checkpoint_path,
+                   lambda new, closed, batch_id: write(per_window(closed).select("ip", F.col("window").alias("tick"), "bytes"), batch_id),
+                   files_per_batch=files_per_batch, watermark=watermark)
+    ticks = spark.readStream.schema(TICK_SUMS_DDL).option("recursiveFileLookup", "true").parquet(ticks_path)
     return rolling_state(ticks, rules)
 
 
@@ -342,12 +374,9 @@ def traffic_alert_stream(spark: SparkSession, packets_path: str, rules: DataFram
 STATISTICS_DDL = "time_stamp string, ip string, traffic_consumed bigint, average_speed double"
 
 
-def window_statistics_stream(packets: DataFrame, window_seconds: int = 60, watermark: str = WATERMARK) -> DataFrame:
-    rows = clean_stream(packets, watermark)
-    per = rows.groupBy(F.window("ts", f"{window_seconds} seconds").alias("w"), "ip").agg(
-        F.sum("size").cast("long").alias("bytes"), F.count(F.lit(1)).alias("packets")).where("bytes IS NOT NULL")
-    return per.select(
-        utc_text(F.unix_seconds(F.col("w.end"))).alias("time_stamp"), "ip",
+def closed_window_statistics(packets: DataFrame, window_seconds: int = 60) -> DataFrame:
+    return per_window(packets).select(
+        utc_text((F.col("window") + 1) * window_seconds).alias("time_stamp"), "ip",
         (F.expr("bytes div 1024") * 1024).alias("traffic_consumed"),
         F.expr("bytes div packets").cast("double").alias("average_speed"),
     )
@@ -378,16 +407,15 @@ def traffic_statistics_stream(spark: SparkSession, packets_path: str, table: str
     fastest addresses of each window in the batch are logged.
     """
     location = create_statistics_table(spark, table)
-    stats = window_statistics_stream(stream_packets(spark, packets_path, files_per_batch), window_seconds, watermark)
 
-    def write(batch_rows: DataFrame, batch_id: int) -> None:
-        batch_rows.write.mode("overwrite").parquet(f"{location}/batch-{batch_id:012d}")
+    def write(new: DataFrame, closed: DataFrame, batch_id: int) -> None:
+        closed_window_statistics(closed, window_seconds).write.mode("overwrite").parquet(f"{location}/batch-{batch_id:012d}")
         w = Window.partitionBy("time_stamp").orderBy(F.col("average_speed").desc(), F.col("ip").asc())
         top = spark.read.parquet(f"{location}/batch-{batch_id:012d}").select(
             "time_stamp", "ip", "average_speed", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k)
         for r in top.orderBy("time_stamp", "rank").toLocalIterator():
             log.info("%s %s - %s", r.time_stamp, r.ip, r.average_speed)
 
-    run_until_caught_up(_start(stats, "append", write, checkpoint_path))
+    follow_packets(spark, packets_path, checkpoint_path, write, window_seconds, files_per_batch, watermark)
     spark.catalog.refreshTable(table)
     return spark.table(table)

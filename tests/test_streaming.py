@@ -250,3 +250,27 @@ def test_packet_state_is_kept_on_disk_in_shared_groups(spark, tmp_path, monkeypa
     assert rows.where("ip <> 'closing'").count() == 150
     assert operators and all("rocksdbPutCount" in s["customMetrics"] for s in operators)
     assert 0 < max(s["numRowsUpdated"] for s in operators if s["operatorName"] == "applyInPandasWithState") <= 4
+
+
+def _watch_operators(monkeypatch):
+    operators, wait = [], st.run_until_caught_up
+
+    def watched(query):
+        wait(query)
+        operators.extend(s["operatorName"] for p in query.recentProgress for s in p["stateOperators"])
+
+    monkeypatch.setattr(st, "run_until_caught_up", watched)
+    return operators
+
+
+def test_copies_are_dropped_across_a_restart_without_state_per_packet(spark, tmp_path, monkeypatch):
+    rows = packet_rows({0: 10, 1: 20, 5: 30})
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    operators = _watch_operators(monkeypatch)
+    _packets_in_files(spark, src, [rows[:3]])
+    st.bytes_per_tick_stream(spark, src, out, ck)
+    _packets_in_files(spark, src, [rows[1:]])
+    got = st.bytes_per_tick_stream(spark, src, out, ck)
+    assert as_bag(got.select("ip", "tick", "bytes", "packets").collect()) == as_bag(
+        tr.tick_traffic(spark.createDataFrame(rows, PACKETS_DDL)).collect())
+    assert not operators
