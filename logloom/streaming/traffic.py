@@ -24,10 +24,9 @@ per second into this step.
 from __future__ import annotations
 
 import logging
-from collections import deque
 from collections.abc import Callable, Iterator
-from itertools import islice
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,6 +130,8 @@ STATE_SCHEMA = T.StructType([
 ])
 
 TICK_SUMS_DDL = "ip string, tick long, bytes long"
+#: Before every tick.
+NEVER = -(2**62)
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("ip", T.StringType()),
@@ -148,97 +149,103 @@ OUTPUT_SCHEMA = T.StructType([
 ])
 
 
-def _slide(window: deque, total: int, t: int, b: int, period: int) -> int:
-    """Adds tick ``t`` to a window of the last ``period`` ticks; returns the new sum."""
-    window.append((t, b))
-    total += b
-    while window and window[0][0] <= t - period:
-        total -= window.popleft()[1]
-    return total
-
-
-def _evaluate(ip: str, ticks: dict[int, int], rule: tuple, past: tuple | None, out: list[tuple]) -> tuple:
-    """Adds an address's closed ticks (edge mode, one-second ticks) to ``out``; returns what to remember of it.
-
-    Ticks update two sliding windows (rate period, volume period) with running
-    sums, so a tick costs O(1) whatever the periods.
-    """
-    vt, pt, vl, pl = float(rule[0]), int(rule[1]), float(rule[2]), int(rule[3])
-    h = max(pt, pl)
-    last_active, _, session_start, rate_exc, vol_exc, hist = past or (None, None, None, False, False, [])
-    rate_win, vol_win = deque(hist), deque(hist)
-    rate_sum = vol_sum = sum(v for _, v in hist)
-    for t, b in sorted(ticks.items()):
-        if last_active is not None and t <= last_active:
-            continue   # already evaluated; stage 1 emits every tick once
-        if last_active is None or t - last_active > h:
-            session_start, rate_exc, vol_exc = t, False, False
-            rate_win, vol_win, rate_sum, vol_sum = deque(), deque(), 0, 0
-        rate_total = rate_sum = _slide(rate_win, rate_sum, t, b, pt)
-        volume_total = vol_sum = _slide(vol_win, vol_sum, t, b, pl)
-        rate = 0.0 if pt == 0 else float(rate_total // min(pt, t - session_start + 1))
-        now_rate, now_vol = rate > vt, volume_total > vl
-        rate_inc = "ThresholdExceed" if now_rate and not rate_exc else ("ThresholdNorm" if rate_exc and not now_rate else None)
-        vol_inc = "LimitExceed" if now_vol and not vol_exc else ("LimitNorm" if vol_exc and not now_vol else None)
-        out.append((ip, t, session_start, rate_total, volume_total, rate, vt, pt, vl, pl, rate_inc, vol_inc))
-        rate_exc, vol_exc, last_active = now_rate, now_vol, t
-        # The longer window is the retained history (ticks within the last h).
-        hist = rate_win if pt >= pl else vol_win
-    return last_active, last_active + h + 1, session_start, rate_exc, vol_exc, list(hist)
-
-
 def _monitor(key, batches: Iterator[pd.DataFrame], state):
     """State function over the closed ticks of a group of addresses, each with a state of its own.
 
     Rules come with the ticks, so a restart with edited rules applies them from
     the next tick on; a longer period then fills up over time. An address is
     forgotten once the watermark has passed its eviction tick, when its history holds only zeros.
+    All ticks of the group are evaluated together, as columns in the order of address and time.
     """
-    known: dict[str, tuple] = {}
-    if state.exists:
-        *each, sizes, hist_ticks, hist_bytes = state.get
-        hist = zip(hist_ticks, hist_bytes)
-        known = {ip: (*kept, list(islice(hist, n))) for ip, *kept, n in zip(*each, sizes)}
-    ticks: dict[str, dict[int, int]] = {}
-    rules: dict[str, tuple] = {}
-    if not state.hasTimedOut:
-        for pdf in batches:
-            for ip, t, b, *rule in zip(*(pdf[c].tolist() for c in ("ip", "tick", "bytes", *batch.RULE_COLUMNS))):
-                of_ip = ticks.setdefault(ip, {})
-                of_ip[t] = of_ip.get(t, 0) + b
-                rules.setdefault(ip, rule)
-    out: list[tuple] = []
-    for ip, of_ip in ticks.items():
-        known[ip] = _evaluate(ip, of_ip, rules[ip], known.get(ip), out)
+    held = state.get if state.exists else [()] * len(STATE_SCHEMA)
+    kinds = [object, *[np.int64] * 3, bool, bool, *[np.int64] * 3]
+    ips, last, evict, start, rate_over, volume_over, sizes, hist_ticks, hist_bytes = (np.array(x, k) for x, k in zip(held, kinds))
+    rows = pd.concat(batches) if not state.hasTimedOut else pd.DataFrame()
     wm_ticks = state.getCurrentWatermarkMs() // 1000
-    known = {ip: kept for ip, kept in known.items() if ip in ticks or kept[1] > wm_ticks}
-    if known:
-        *each, hists = zip(*known.values())
-        state.update((list(known), *map(list, each), [len(x) for x in hists],
-                      [t for x in hists for t, _ in x], [b for x in hists for _, b in x]))
-        state.setTimeoutTimestamp(max(min(each[1]), wm_ticks + 1) * 1000)
+    alive, owner = evict > wm_ticks, np.repeat(np.arange(len(ips)), sizes)
+    if len(rows):
+        # Known addresses come first and keep their places.
+        place, names = pd.factorize(np.concatenate([ips, rows["ip"].to_numpy(object)]), use_na_sentinel=False)
+        names = np.where(pd.isna(names), None, names).astype(object)
+        more = len(names) - len(ips)
+        ips, place = names, place[len(ips):]
+        last, start, evict = (np.append(x, np.full(more, NEVER)) for x in (last, start, evict))
+        alive, rate_over, volume_over = (np.append(x, np.zeros(more, bool)) for x in (alive, rate_over, volume_over))
+        first = np.unique(place, return_index=True)
+        rules = np.zeros((4, len(ips)))
+        rules[:, first[0]] = rows[batch.RULE_COLUMNS].to_numpy(float)[first[1]].T
+        out, active, after, history = _evaluate(place, rows["tick"].to_numpy(np.int64), rows["bytes"].to_numpy(np.int64), rules,
+                                                (last, start, rate_over, volume_over), (owner, hist_ticks, hist_bytes))
+        last[active], evict[active], start[active], rate_over[active], volume_over[active] = after
+        alive[active] = True
+        others = ~np.isin(owner, active)
+        owner, hist_ticks, hist_bytes = (np.append(x[others], y) for x, y in zip((owner, hist_ticks, hist_bytes), history))
+        if len(out["tick"]):
+            yield pd.DataFrame({"ip": ips[out.pop("place")], **out})
+    if alive.any():
+        order = np.argsort(owner, kind="stable")
+        order = order[alive[owner[order]]]
+        sizes = np.bincount(owner[order], minlength=len(ips))
+        kept = [x[alive].tolist() for x in (ips, last, evict, start, rate_over, volume_over, sizes)]
+        state.update((*kept, hist_ticks[order].tolist(), hist_bytes[order].tolist()))
+        state.setTimeoutTimestamp(int(max(evict[alive].min(), wm_ticks + 1)) * 1000)
     elif state.exists:
         state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
-
-
-def tick_sums(packets: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Stage 1, append mode: bytes per (ip, tick), emitted once the watermark closes the tick."""
-    rows = clean_stream(packets, watermark)
-    per_tick = rows.groupBy("ip", F.window("ts", "1 second").alias("w")).agg(F.sum("size").cast("long").alias("bytes"))
-    per_tick = per_tick.where("bytes IS NOT NULL")
-    return per_tick.select("ip", F.unix_seconds(F.col("w.start")).alias("tick"), "bytes")
-
-
-def run_tick_sums(spark: SparkSession, packets_path: str, ticks_path: str, checkpoint_path: str,
-                  files_per_batch: int | None = None, watermark: str = WATERMARK) -> None:
-    """Runs stage 1 over the packet files now present, into Spark's file sink at ``ticks_path``."""
-    with state_on_disk(spark):
-        query = (tick_sums(stream_packets(spark, packets_path, files_per_batch), watermark).writeStream
-                 .format("parquet").outputMode("append").option("path", ticks_path)
-                 .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
-    run_until_caught_up(query)
+
+
+def _evaluate(place: np.ndarray, tick: np.ndarray, size: np.ndarray, rules: np.ndarray, past: tuple, history: tuple) -> tuple:
+    """Evaluates closed ticks (edge mode, one-second ticks) of the addresses at ``place``.
+
+    ``rules`` and ``past`` (last active tick, session start, outcomes) have an entry for every address. Returns the output
+    columns, the places of the addresses with new ticks, what to remember of these, and their history.
+    """
+    last, start, rate_over, volume_over = past
+    fresh = tick > last[place]   # others are evaluated already
+    place, tick, size = place[fresh], tick[fresh], size[fresh]
+    active = np.unique(place)
+    mine = np.isin(history[0], active)
+    is_new = np.append(np.zeros(mine.sum(), bool), np.ones(len(place), bool))
+    place, tick, size = (np.append(x[mine], y) for x, y in zip(history, (place, tick, size)))
+    if not len(active):
+        return {"tick": tick}, active, [active] * 5, (place, tick, size)
+    order = np.lexsort((tick, place))
+    place, tick, size, is_new = place[order], tick[order], size[order], is_new[order]
+    vt, vl = rules[0, place], rules[2, place]
+    pt, pl = rules[1, place].astype(np.int64), rules[3, place].astype(np.int64)
+    h = np.maximum(pt, pl)
+
+    from_address = np.diff(place, prepend=-1) != 0
+    first_new = is_new & (from_address | ~np.append(False, is_new[:-1]))
+    begins = is_new & (tick - np.where(first_new, last[place], np.append(0, tick[:-1])) > h)
+    session = np.cumsum(from_address | begins) - 1
+    starts = np.where(begins, tick, start[place])[from_address | begins][session]
+    # Sessions lie one after another on a line, further apart than any period reaches.
+    span = int(tick.max() - tick.min()) + 1
+    line = session * (2 * span + 1) + tick - tick.min()
+    sums = np.append(0, np.cumsum(size))
+
+    def within(period: np.ndarray) -> np.ndarray:
+        """The first place of the last ``period`` ticks of a session."""
+        return np.searchsorted(line, line - np.minimum(period, span), "right")
+
+    ends = np.arange(1, len(tick) + 1)
+    rate_total, volume_total = sums[ends] - sums[within(pt)], sums[ends] - sums[within(pl)]
+    rate = (rate_total // np.maximum(np.minimum(pt, tick - starts + 1), 1)).astype(float)
+
+    def incidents(over: np.ndarray, past_over: np.ndarray, exceeded: str, normal: str) -> np.ndarray:
+        before = np.where(first_new, past_over[place], np.append(False, over[:-1])) & ~begins
+        return np.array([None, exceeded, normal], object)[np.where(over & ~before, 1, np.where(before & ~over, 2, 0))]
+
+    now_rate, now_volume = rate > vt, volume_total > vl
+    out = {"place": place, "tick": tick, "session_start": starts, "rate_total": rate_total, "volume_total": volume_total, "rate": rate,
+           "rate_value": vt, "rate_period": pt, "volume_value": vl, "volume_period": pl,
+           "rate_incident": incidents(now_rate, rate_over, "ThresholdExceed", "ThresholdNorm"),
+           "volume_incident": incidents(now_volume, volume_over, "LimitExceed", "LimitNorm")}
+    end = np.flatnonzero(np.append(from_address[1:], True))
+    after = [x[end] for x in (tick, tick + h + 1, starts, now_rate, now_volume)]
+    # The ticks within the last h are the retained history.
+    recent = ends > np.repeat(within(h)[end], np.diff(end, prepend=-1))
+    return {k: v[is_new] for k, v in out.items()}, active, after, (place[recent], tick[recent], size[recent])
 
 
 def rolling_state(ticks: DataFrame, rules: DataFrame) -> DataFrame:

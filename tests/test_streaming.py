@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+import numpy as np
 import pytest
 
 from logloom.plans import traffic as tr
@@ -274,3 +275,29 @@ def test_copies_are_dropped_across_a_restart_without_state_per_packet(spark, tmp
     assert as_bag(got.select("ip", "tick", "bytes", "packets").collect()) == as_bag(
         tr.tick_traffic(spark.createDataFrame(rows, PACKETS_DDL)).collect())
     assert not operators
+
+
+def test_rolling_stream_evaluates_a_group_of_addresses_at_once(spark, tmp_path, monkeypatch):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _packets_in_files(spark, src, [[(i, dt.datetime.fromtimestamp(BASE + i % 3, dt.timezone.utc), "eth0", 4, "TCP", f"ip{i % 50}", "x", 10)
+                                    for i in range(150)]])
+    end_capture(spark, src, "1 hour")
+    operators = _watch_operators(monkeypatch)
+    monkeypatch.setattr(st, "STATE_GROUPS", 4)
+    assert st.rolling_state_stream(spark, src, spark.createDataFrame(RULES, RULES_DDL), out, ck).count() == 150
+    assert set(operators) == {"applyInPandasWithState"}
+
+
+def test_a_group_of_addresses_is_evaluated_in_one_call():
+    """Address 0 goes on with its session, address 1 is new, and a gap ends its first session."""
+    place, tick, size = np.array([1, 0, 1, 1]), np.array([100, 12, 101, 200]), np.array([7, 5, 8, 9])
+    rules = np.array([[5.0, 5.0], [10, 10], [1000.0, 1000.0], [10, 10]])
+    past = np.array([10, st.NEVER]), np.array([10, st.NEVER]), np.array([True, False]), np.array([False, False])
+    out, active, after, history = st._evaluate(place, tick, size, rules, past, (np.array([0]), np.array([10]), np.array([60])))
+    assert out["place"].tolist() == [0, 1, 1, 1] and out["tick"].tolist() == [12, 100, 101, 200]
+    assert out["session_start"].tolist() == [10, 100, 100, 200]
+    assert out["rate_total"].tolist() == out["volume_total"].tolist() == [65, 7, 15, 9]
+    assert out["rate"].tolist() == [21, 7, 7, 9]
+    assert out["rate_incident"].tolist() == [None, "ThresholdExceed", None, "ThresholdExceed"]
+    assert active.tolist() == [0, 1] and after[0].tolist() == [12, 200]
+    assert [x.tolist() for x in history] == [[0, 0, 1], [10, 12, 200], [60, 5, 9]]
