@@ -9,9 +9,10 @@ share a key are candidates.
 Candidates are compared in two steps. First each bucket links its members to one
 of them only (a star), which bounds the pairs by the number of band keys, and
 full shingle sets confirm the links. Then buckets whose members are still in
-different components are searched completely, in tiles of bounded size, so a
-group whose members are similar along chains is found whole as well. There only
-documents that share one of their rarest shingles are compared.
+different components are searched completely, so a group whose members are
+similar along chains is found whole as well. Buckets around one component are
+searched together, in tiles of bounded size, and only documents that share one
+of their rarest shingles are compared.
 """
 
 from __future__ import annotations
@@ -123,6 +124,30 @@ def _links_in_tile(rows: pd.DataFrame, size: int, percent: int) -> Iterator[tupl
                 yield pair
 
 
+def _tiles(others: DataFrame) -> DataFrame:
+    """Deal the documents that share buckets with a component over tiles in which those outside it meet all others.
+
+    ``others`` has ``main`` (the component), ``doc``, ``component`` and ``size``. Documents mostly share many buckets
+    with the same component; they are dealt once for it, not once for each bucket.
+    """
+    placed = (others.groupBy("main", "doc").agg(F.first("component").alias("component"), F.first("size").alias("size"))
+              .withColumn("outside", F.expr("component <> main")))
+    tiles = (placed.groupBy("main")
+             .agg(F.expr(f"greatest(ceil(count(*) / {TILE_DOCS}), ceil(sum(size) / {TILE_BYTES}))").alias("columns"),
+                  F.expr(f"greatest(ceil(count_if(outside) / {TILE_DOCS}), "
+                         f"ceil(sum(if(outside, size, 0)) / {TILE_BYTES}))").alias("rows"),
+                  F.count("*").alias("members"))
+             .where("rows > 0 AND members > 1").drop("members"))
+    placed = placed.join(tiles, "main")
+    as_columns = placed.select("main", "doc", "component", F.lit(False).alias("is_row"),
+                               F.explode(F.expr("sequence(0, rows - 1)")).alias("r"),
+                               F.expr("pmod(xxhash64(doc), columns)").alias("c"))
+    as_rows = placed.where("outside").select("main", "doc", "component", F.lit(True).alias("is_row"),
+                                             F.expr("pmod(xxhash64(doc), rows)").alias("r"),
+                                             F.explode(F.expr("sequence(0, columns - 1)")).alias("c"))
+    return as_columns.union(as_rows)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -186,26 +211,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
               .join(found.toDF("doc", "component"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
     mains = placed.where("doc = hub").select("bucket", F.col("component").alias("main"))
-    # Members outside the hub's component meet every other member, tile by tile; the hub has met them all.
-    placed = placed.join(mains, "bucket").where("doc <> hub").withColumn("outside", F.expr("component <> main"))
-    tiles = (placed.groupBy("bucket")
-             .agg(F.expr(f"greatest(ceil(count(*) / {TILE_DOCS}), ceil(sum(size) / {TILE_BYTES}))").alias("columns"),
-                  F.expr(f"greatest(ceil(count_if(outside) / {TILE_DOCS}), "
-                         f"ceil(sum(if(outside, size, 0)) / {TILE_BYTES}))").alias("rows"),
-                  F.count("*").alias("others"))
-             .where("rows > 0 AND others > 1").drop("others"))
-    placed = placed.join(tiles, "bucket")
-    as_columns = placed.select("bucket", "doc", "component", F.lit(False).alias("is_row"),
-                               F.explode(F.expr("sequence(0, rows - 1)")).alias("r"),
-                               F.expr("pmod(xxhash64(doc), columns)").alias("c"))
-    as_rows = placed.where("outside").select("bucket", "doc", "component", F.lit(True).alias("is_row"),
-                                             F.expr("pmod(xxhash64(doc), rows)").alias("r"),
-                                             F.explode(F.expr("sequence(0, columns - 1)")).alias("c"))
+    # The hub has met all members already.
+    others = placed.join(mains, "bucket").where("doc <> hub").select("main", "doc", "component", "size")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_links_in_tile(rows, shingle, percent), columns=["a", "b"], dtype="int64")
 
-    rest = (as_columns.union(as_rows).join(texts, "doc").groupBy("bucket", "r", "c")
+    rest = (_tiles(others).join(texts, "doc").groupBy("main", "r", "c")
             .applyInPandas(compare, "a long, b long"))
     merged = connected_components(rest)
     components = (found.join(merged.toDF("component", "lowest"), "component", "left")

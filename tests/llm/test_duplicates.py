@@ -10,7 +10,7 @@ import pytest
 
 from logloom.llm.components import connected_components
 from logloom.llm.decontamination import find_passages
-from logloom.llm.near_dedup import _may_link, keep_first_copies, near_duplicates, shingle_hashes
+from logloom.llm.near_dedup import _may_link, _tiles, keep_first_copies, near_duplicates, shingle_hashes
 from logloom.llm.repeated_passages import repeated_passages
 from tests.llm.conftest import made_up_text
 
@@ -58,6 +58,17 @@ def test_half_similar_documents_are_not_compared(spark):
     assert {(r.doc_id, r.component_id) for r in got} == {(300 + i, i) for i in range(0, 300, 10)}
 
 
+def test_documents_that_share_many_buckets_meet_once(spark):
+    rows = [(1, doc, 1 if doc < 600 else doc, 100) for doc in range(2, 620) for _ in range(40)]
+    dealt = _tiles(spark.createDataFrame(rows, "main long, doc long, component long, size long")).collect()
+    assert len(dealt) == len(set(dealt)) == 618 + 20 * 3
+    tiles = {}
+    for r in dealt:
+        tiles.setdefault((r.r, r.c), ([], []))[r.is_row].append(r.doc)
+    met = {(a, b) for columns, outside in tiles.values() for a in outside for b in columns}
+    assert met == {(a, b) for a in range(600, 620) for b in range(2, 620)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5), (None, 3)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(90, 90), (91, 90)}
