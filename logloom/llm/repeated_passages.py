@@ -8,8 +8,10 @@ together are linked among themselves first, so only one of them stands for a com
 between two documents are chained in text order, with a cost for gaps, and the texts are then
 aligned along the chain.
 
-That earlier document may hold only a part of a passage that later ones share whole.
-So where seeds are shared, all windows of ``LEAST_WORDS`` words that lie in no passage
+That earlier document may hold only a phrase or a part of a passage that later ones share whole.
+So the seeds that some document shares with its earlier one outside any passage are taken in pairs, two
+that stand near each other: documents with the same pair are linked to the first of them and to the one before, and aligned.
+At last, where seeds are shared, all windows of ``LEAST_WORDS`` words that lie in no passage
 found so far are linked to an earlier document with the same window, and aligned too.
 """
 
@@ -209,25 +211,54 @@ def passages(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -
         at_a, at_b = at_a[left], at_b[left]
 
 
-def link_together(docs: np.ndarray, at: np.ndarray, seed: np.ndarray) -> pd.DataFrame:
-    """Places of seeds in rising order of documents, linked to the first document among them that holds the seed."""
+def seed_pairs(at: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of all pairs of a text's seeds that start within ``LEAST_WORDS`` words, from places in rising order."""
+    places, pairs = [at[:0]], [seed[:0]]
+    for step in range(1, len(at)):
+        near = np.flatnonzero(at[step:] - at[:-step] < LEAST_WORDS)
+        if not len(near):
+            break
+        mixed = (seed[near].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ seed[near + step].view(np.uint64)
+        places.append(at[near])
+        pairs.append((mixed * np.uint64(0xD6E8FEB86659FD93)).view(np.int64))
+    return np.concatenate(places), np.concatenate(pairs)
+
+
+def link_together(docs: np.ndarray, at: np.ndarray, seed: np.ndarray, before: bool = False) -> pd.DataFrame:
+    """Places of seeds in rising order of documents, linked to the first document among them that holds the seed.
+
+    With ``before`` they are linked to the last document before their own as well.
+    """
     _, first, inverse = np.unique(seed, return_index=True, return_inverse=True)
     hub = first[inverse]
     rows = pd.DataFrame({"doc": docs, "at": at, "seed": seed, "other": docs[hub], "other_at": at[hub]})
     rows.loc[docs[hub] == docs, ["other", "other_at"]] = None
+    if before:
+        order = np.argsort(inverse, kind="stable")
+        here, last = order[1:], order[:-1]
+        more = (inverse[here] == inverse[last]) & (docs[here] != docs[last]) & (docs[last] != docs[hub[here]])
+        here, last = here[more], last[more]
+        rows = pd.concat([rows, pd.DataFrame({"doc": docs[here], "at": at[here], "seed": seed[here], "other": docs[last],
+                                              "other_at": at[last]})])
     return rows.astype({"other": "Int64", "other_at": "Int64"})
 
 
-def links_to_earlier(places: DataFrame) -> DataFrame:
+def links_to_earlier(places: DataFrame, before: bool = False) -> DataFrame:
     """Link every place of a seed that is not linked yet to the first document that holds the seed.
 
-    Linked places are dealt out by document, so a seed that very many documents hold does not meet in one task.
+    With ``before`` it is linked to the last place before it as well. Linked places are dealt out by document, so a seed
+    that very many documents hold does not meet in one task.
     """
-    seed = (Window.partitionBy("seed", F.expr("if(other IS NULL, NULL, doc)")).orderBy("doc", "at")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (places.withColumn("first", F.first(F.struct("doc", "at")).over(seed))
-            .withColumn("other_at", F.expr("if(other IS NULL, first.at, other_at)"))
-            .withColumn("other", F.coalesce("other", "first.doc")).where("doc <> other").drop("first", "seed"))
+    seed = Window.partitionBy("seed", F.expr("if(other IS NULL, NULL, doc)")).orderBy("doc", "at")
+    place = F.struct("doc", "at")
+    earlier = F.first(place).over(seed.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if before:
+        places = (places.withColumn("earlier", F.array(earlier, F.coalesce(F.lag(place).over(seed), place)))
+                  .withColumn("first", F.explode(F.expr("if(other IS NULL, array_distinct(earlier), slice(earlier, 1, 1))"))).drop("earlier"))
+    else:
+        places = places.withColumn("first", earlier)
+    return (places.withColumn("other_at", F.expr("if(other IS NULL, first.at, other_at)"))
+            .withColumn("other", F.coalesce("other", "first.doc")).where("doc <> other").drop("first"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -237,7 +268,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     passage: ``doc_id, start_word, stop_word``, the same for ``other_id``, and the share of
     equal words. Changed, added or missing words within a passage are allowed, up to a fifth.
     A passage in many documents is paired with an earlier one of them, so
-    all of its documents appear. Rows without an id or text have none; a
+    all of its documents appear and are connected through it, not each with each. Rows without an id or text have none; a
     repeated id counts once.
     """
     spark = docs.sparkSession
@@ -254,7 +285,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     place = "doc long, at int, seed long, other long, other_at int"
     match_path, text_path, found_path = (scratch_path(spark, x) for x in ("seed-matches", "passage-texts", "seed-passages"))
     (links_to_earlier(docs.mapInPandas(sow, place)).groupBy("doc", "other")
-     .agg(F.collect_set(F.struct("at", "other_at")).alias("matches")).write.parquet(match_path))
+     .agg(F.collect_set(F.struct("at", "other_at", "seed")).alias("matches")).write.parquet(match_path))
     linked = spark.read.parquet(match_path)
     # One seed alone is mostly a phrase that both documents have by chance.
     matches = linked.where("size(matches) > 1")
@@ -280,14 +311,52 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["doc_id", "start_word", "stop_word", "other_id", "other_start", "other_stop",
                                              "similarity"])
 
-    def compared(matches: DataFrame) -> DataFrame:
+    def compared(matches: DataFrame, texts: DataFrame) -> DataFrame:
         return (matches.join(texts, "doc").join(texts.toDF("other", "other_text"), "other")
                 .select("doc", "other", "matches.at", "matches.other_at", "text", "other_text")
                 .mapInPandas(compare, "doc_id long, start_word long, stop_word long, other_id long, other_start long, "
                                       "other_stop long, similarity double"))
 
-    compared(matches).write.parquet(found_path)
-    found = spark.read.parquet(found_path)
+    compared(matches, texts).write.parquet(found_path)
+    first_found = spark.read.parquet(found_path)
+
+    def pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in range(0, len(batch), TOGETHER):
+                rows = batch[part : part + TOGETHER].sort_values("doc")
+                found = [seed_pairs(np.asarray(at, np.int64), np.asarray(seed, np.int64)) for at, seed in zip(rows["at"], rows["seed"])]
+                yield link_together(np.repeat(rows["doc"].to_numpy(), [len(at) for at, _ in found]),
+                                    *(np.concatenate(x) for x in zip(*found)), before=True)
+
+    # Documents whose common words lie in passages with the same earlier one are connected by it. Any others share seeds that
+    # some document holds outside its passages with the earlier document.
+    covered = first_found.groupBy(F.col("doc_id").alias("doc")).agg(
+        F.collect_list(F.struct("start_word", "stop_word", "other_id", "other_start")).alias("mine"))
+    links = linked.join(covered, "doc", "left").select("doc", "other", "mine", F.inline("matches"))
+    open_seeds = links.where("NOT coalesce(exists(mine, a -> a.other_id = other AND at >= a.start_word AND at < a.stop_word), false)")
+    held = linked.select("doc", "other", F.inline("matches"))
+    held = (held.select("doc", "at", "seed").union(held.select("other", "other_at", "seed"))
+            .join(open_seeds.select("seed").distinct(), "seed", "left_semi")
+            .groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("at", "seed"))).alias("places")).where("size(places) > 1")
+            .select("doc", "places.at", "places.seed"))
+    there = "at - a.start_word + a.other_start"
+    connected = f"""exists(mine, a -> at >= a.start_word AND at < a.stop_word AND (
+        a.other_id = other AND abs({there} - other_at) < {LEAST_WORDS}
+        OR exists(theirs, b -> other_at >= b.start_word AND other_at < b.stop_word AND a.other_id = b.other_id
+                  AND abs({there} - (other_at - b.start_word + b.other_start)) < {LEAST_WORDS})))"""
+    pair_path, more_text_path, more_path = (scratch_path(spark, x) for x in ("pair-matches", "pair-texts", "pair-passages"))
+    (links_to_earlier(held.mapInPandas(pair_up, place), before=True)
+     .groupBy("doc", "other").agg(F.collect_set(F.struct("at", "other_at")).alias("matches"))
+     .join(matches.select("doc", "other", F.col("matches.at").alias("tried")), ["doc", "other"], "left")
+     .join(covered, "doc", "left").join(covered.toDF("other", "theirs"), "other", "left")
+     .select("doc", "other", "tried", "mine", "theirs", F.inline("matches"))
+     .where(f"NOT coalesce(array_contains(tried, at), false) AND NOT coalesce({connected}, false)")
+     .groupBy("doc", "other").agg(F.collect_set(F.struct("at", "other_at")).alias("matches")).write.parquet(pair_path))
+    pairs = spark.read.parquet(pair_path)
+    (docs.join(pairs.select(F.explode(F.array("doc", "other")).alias("doc")).distinct(), "doc", "left_semi").dropDuplicates(["doc"])
+     .write.parquet(more_text_path))
+    compared(pairs, spark.read.parquet(more_text_path)).write.parquet(more_path)
+    found = first_found.union(spark.read.parquet(more_path))
 
     def widen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -304,15 +373,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 # A linked window that lies in a known passage has nothing left to find.
                 yield rows[is_open | rows["other"].isna()]
 
-    covered = found.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_list(F.struct("start_word", "stop_word")).alias("covered"))
-    windows = (texts.join(shared, "doc").join(covered, "doc", "left")
+    in_passages = found.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_list(F.struct("start_word", "stop_word")).alias("covered"))
+    windows = (texts.join(shared, "doc").join(in_passages, "doc", "left")
                .select("doc", "text", "at", "covered.start_word", "covered.stop_word").mapInPandas(widen, f"{place}, is_open boolean"))
     # One link in so many words is enough for an alignment.
     links = (links_to_earlier(windows).where("is_open")
              .groupBy("doc", "other", F.expr("at - other_at AS shift"), F.expr(f"at div {LEAST_WORDS} AS part"))
              .agg(F.min("at").alias("at"))
              .groupBy("doc", "other").agg(F.collect_list(F.struct("at", F.expr("at - shift AS other_at"))).alias("matches")))
-    return found.union(compared(links))
+    return found.union(compared(links, texts))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

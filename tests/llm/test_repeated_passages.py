@@ -79,3 +79,17 @@ def test_every_document_with_a_very_common_passage_is_found(spark):
     rows = [(i, " ".join(made_up_text(3000 + i, 20, WORDS) + passage)) for i in range(1500)]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
     assert {(r.doc_id, r.start_word, r.stop_word) for r in found} == {(i, 20, 75) for i in range(1, 1500)}
+
+
+def test_changed_passages_are_found_though_earlier_documents_hold_all_their_phrases(spark):
+    texts, pairs = [], []
+    for i in range(20):
+        passage = made_up_text(60_000 + i, 66, WORDS)
+        changed = [f"changed{i}x{k}" if k % 22 == 21 else w for k, w in enumerate(passage)]
+        parts = [passage[k : k + 30] for k in range(0, 40, 9)]
+        for part in [*parts, passage, changed]:
+            texts.append(made_up_text(70_000 + len(texts), 30, WORDS) + part + made_up_text(80_000 + len(texts), 30, WORDS))
+        pairs.append((len(texts) - 1, len(texts) - 2))
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == set(pairs)
