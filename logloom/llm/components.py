@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, at the smallest it knows, until every
     node points at its component's minimum. Minima are partially aggregated
     before their shuffle, so a node with very many links is no bottleneck.
-    Every round is checkpointed, so lineage stays short.
+    Every round is checkpointed, so lineage stays short, and so is the result, which callers join more than once.
     """
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
@@ -40,4 +40,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select("b", "b").distinct())
+        edges.select("b", "b").distinct()).checkpoint()

@@ -128,10 +128,11 @@ def _tiles(others: DataFrame) -> DataFrame:
     """Deal the documents that share buckets with a component over tiles in which those outside it meet all others.
 
     ``others`` has ``main`` (the component), ``doc``, ``component`` and ``size``. Documents mostly share many buckets
-    with the same component; they are dealt once for it, not once for each bucket.
+    with the same component; they are dealt once for it, not once for each bucket. These rows are read three times below,
+    so they are checkpointed: the plan then holds what made them once, not three times.
     """
     placed = (others.groupBy("main", "doc").agg(F.first("component").alias("component"), F.first("size").alias("size"))
-              .withColumn("outside", F.expr("component <> main")))
+              .withColumn("outside", F.expr("component <> main")).checkpoint())
     tiles = (placed.groupBy("main")
              .agg(F.expr(f"greatest(ceil(count(*) / {TILE_DOCS}), ceil(sum(size) / {TILE_BYTES}))").alias("columns"),
                   F.expr(f"greatest(ceil(count_if(outside) / {TILE_DOCS}), "

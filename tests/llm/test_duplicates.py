@@ -69,6 +69,17 @@ def test_documents_that_share_many_buckets_meet_once(spark):
     assert met == {(a, b) for a in range(600, 620) for b in range(2, 620)}
 
 
+def test_plans_do_not_repeat_what_made_tiles_and_components(spark, tmp_path, capsys):
+    path = str(tmp_path / "shared")
+    spark.range(2, 9).selectExpr("id % 2 AS main", "id AS doc", "id AS component", "id AS size").write.parquet(path)
+    shared = spark.read.parquet(path)
+    assert shared.inputFiles() and not _tiles(shared).inputFiles()
+    capsys.readouterr()
+    connected_components(shared.selectExpr("main AS a", "doc AS b")).explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Exchange" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5), (None, 3)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(90, 90), (91, 90)}
