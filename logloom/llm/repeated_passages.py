@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.near_dedup import words
-from logloom.session import scratch_path
+from logloom.session import scratch_path, write_scratch
 from logloom.sources.tables import load
 
 SEED_WORDS, SEED_WINDOW = 6, 8
@@ -34,13 +34,25 @@ GAP_COST = 0.02
 LEAST_WORDS, PERCENT = 50, 80
 #: An alignment goes on after changed words where so many equal ones follow.
 RESUME = 3
+#: Changed words up to which all places of two texts are compared with each other at once.
+NEAR = 24
 #: Documents whose seeds are linked among themselves before the shuffle.
 TOGETHER = 500
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    tokens = words(text)
-    return np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words(text))), ">u8").astype(np.uint64)
+
+
+def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """Places of the first smallest value of each window, each place once, in rising order."""
+    at, done = np.arange(len(values)), 1
+    while done < width:
+        step = min(done, width - done)
+        left, right = at[:-step], at[step:]
+        at = np.where(values[right] < values[left], right, left)
+        done += step
+    return at[np.append(True, at[1:] != at[:-1])]
 
 
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +65,7 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         grams = (grams ^ hashes[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(31)
     width = min(SEED_WINDOW, n)
-    at = np.unique(np.lib.stride_tricks.sliding_window_view(grams, width).argmin(axis=1) + np.arange(n - width + 1))
+    at = smallest_in_windows(grams, width)
     # A long run of one word has a seed of its own, at its first two places: it meets other long runs, not the many short ones.
     starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
     lengths = np.diff(starts, append=n)
@@ -88,8 +100,21 @@ def best_chain(a: np.ndarray, b: np.ndarray) -> list[int]:
     """Indexes of the best chain of matches that rise in both texts; ``a`` rises strictly.
 
     A match adds ``SEED_WORDS``, and every word between neighbours costs ``GAP_COST``.
-    A Fenwick tree over the places in ``b`` holds the best chain end up to each place.
+    A Fenwick tree over the places in ``b`` holds the best chain end up to each place. Where ``b`` rises too, that is
+    always the match before.
     """
+    if (b[1:] > b[:-1]).all():
+        start = best_start = best_end = 0
+        score = most = float(SEED_WORDS)
+        reach = (GAP_COST * (a + b)).tolist()
+        for i in range(1, len(reach)):
+            gain = score + reach[i - 1] - reach[i]
+            if gain <= 0:
+                start = i
+            score = SEED_WORDS + max(gain, 0.0)
+            if score > most:
+                most, best_start, best_end = score, start, i
+        return list(range(best_start, best_end + 1))
     _, place = np.unique(b, return_inverse=True)
     size = int(place.max()) + 1
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (size + 1)
@@ -121,6 +146,8 @@ def next_equal(a: np.ndarray, b: np.ndarray) -> tuple[int, int] | None:
         ahead = np.flatnonzero(same[RESUME - 1 :] - same[: len(same) - RESUME + 1] == RESUME - 1)
         straight = int(same[ahead[0]]) if len(ahead) else None
         near = n if straight is None else straight + 1
+        if near <= NEAR:
+            return next_equal_near(a[: near + RESUME - 1], b[: near + RESUME - 1], straight)
         # Added or missing words shift one text against the other.
         _, x, y = np.intersect1d(a[:near], b[:near], return_indices=True)
         for i in np.argsort(x + y, kind="stable").tolist():
@@ -133,6 +160,25 @@ def next_equal(a: np.ndarray, b: np.ndarray) -> tuple[int, int] | None:
     return None
 
 
+def next_equal_near(a: np.ndarray, b: np.ndarray, straight: int | None) -> tuple[int, int] | None:
+    """``next_equal`` for a few words, of which ``straight`` is the nearest place without a shift."""
+    same = a[:, None] == b
+    n = len(a) - RESUME + 1
+    resumed = same[:n, :n].copy()
+    for i in range(1, RESUME):
+        resumed &= same[i : i + n, i : i + n]
+    x, y = np.nonzero(resumed)
+    if len(x):
+        # Only the first place of a word in either text counts.
+        first = (same[x].argmax(axis=1) == y) & (same[:, y].argmax(axis=0) == x)
+        x, y = x[first], y[first]
+    if len(x):
+        best = np.lexsort((a[x], x + y))[0]
+        if straight is None or x[best] + y[best] < 2 * straight:
+            return int(x[best]), int(y[best])
+    return None if straight is None else (straight, straight)
+
+
 def equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
     """Runs ``(place, other place, words)`` of equal words from the starts of two texts on.
 
@@ -229,18 +275,19 @@ def link_together(docs: np.ndarray, at: np.ndarray, seed: np.ndarray, before: bo
 
     With ``before`` they are linked to the last document before their own as well.
     """
-    _, first, inverse = np.unique(seed, return_index=True, return_inverse=True)
-    hub = first[inverse]
-    rows = pd.DataFrame({"doc": docs, "at": at, "seed": seed, "other": docs[hub], "other_at": at[hub]})
-    rows.loc[docs[hub] == docs, ["other", "other_at"]] = None
+    order = np.argsort(seed, kind="stable")
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = seed[order[1:]] != seed[order[:-1]]
+    hub = np.empty_like(order)
+    hub[order] = order[is_first][np.cumsum(is_first) - 1]
+    row, other = np.arange(len(order)), hub
     if before:
-        order = np.argsort(inverse, kind="stable")
         here, last = order[1:], order[:-1]
-        more = (inverse[here] == inverse[last]) & (docs[here] != docs[last]) & (docs[last] != docs[hub[here]])
-        here, last = here[more], last[more]
-        rows = pd.concat([rows, pd.DataFrame({"doc": docs[here], "at": at[here], "seed": seed[here], "other": docs[last],
-                                              "other_at": at[last]})])
-    return rows.astype({"other": "Int64", "other_at": "Int64"})
+        more = ~is_first[1:] & (docs[here] != docs[last]) & (docs[last] != docs[hub[here]])
+        row, other = np.append(row, here[more]), np.append(hub, last[more])
+    alone = docs[other] == docs[row]
+    return pd.DataFrame({"doc": docs[row], "at": at[row], "seed": seed[row], "other": pd.arrays.IntegerArray(docs[other], alone),
+                         "other_at": pd.arrays.IntegerArray(at[other], alone)})
 
 
 def links_to_earlier(places: DataFrame, before: bool = False) -> DataFrame:
@@ -284,8 +331,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     place = "doc long, at int, seed long, other long, other_at int"
     match_path, text_path, found_path = (scratch_path(spark, x) for x in ("seed-matches", "passage-texts", "seed-passages"))
-    (links_to_earlier(docs.mapInPandas(sow, place)).groupBy("doc", "other")
-     .agg(F.collect_set(F.struct("at", "other_at", "seed")).alias("matches")).write.parquet(match_path))
+    write_scratch(links_to_earlier(docs.mapInPandas(sow, place)).groupBy("doc", "other")
+                  .agg(F.collect_set(F.struct("at", "other_at", "seed")).alias("matches")), match_path)
     linked = spark.read.parquet(match_path)
     # One seed alone is mostly a phrase that both documents have by chance.
     matches = linked.where("size(matches) > 1")
@@ -296,7 +343,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
               .union(linked.select("other", F.explode("matches.other_at"))).groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("at"))
               .where(f"size(at) >= {least} AND exists(sequence({least - 1}, size(at) - 1), i -> at[i] - at[i - {least - 1}] < {places})"))
     touched = matches.select(F.explode(F.array("doc", "other")).alias("doc")).union(shared.select("doc")).distinct()
-    docs.join(touched, "doc", "left_semi").dropDuplicates(["doc"]).write.parquet(text_path)
+    write_scratch(docs.join(touched, "doc", "left_semi").dropDuplicates(["doc"]), text_path)
     texts = spark.read.parquet(text_path)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -317,7 +364,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 .mapInPandas(compare, "doc_id long, start_word long, stop_word long, other_id long, other_start long, "
                                       "other_stop long, similarity double"))
 
-    compared(matches, texts).write.parquet(found_path)
+    write_scratch(compared(matches, texts), found_path)
     first_found = spark.read.parquet(found_path)
 
     def pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -345,17 +392,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         OR exists(theirs, b -> other_at >= b.start_word AND other_at < b.stop_word AND a.other_id = b.other_id
                   AND abs({there} - (other_at - b.start_word + b.other_start)) < {LEAST_WORDS})))"""
     pair_path, more_text_path, more_path = (scratch_path(spark, x) for x in ("pair-matches", "pair-texts", "pair-passages"))
-    (links_to_earlier(held.mapInPandas(pair_up, place), before=True)
-     .groupBy("doc", "other").agg(F.collect_set(F.struct("at", "other_at")).alias("matches"))
-     .join(matches.select("doc", "other", F.col("matches.at").alias("tried")), ["doc", "other"], "left")
-     .join(covered, "doc", "left").join(covered.toDF("other", "theirs"), "other", "left")
-     .select("doc", "other", "tried", "mine", "theirs", F.inline("matches"))
-     .where(f"NOT coalesce(array_contains(tried, at), false) AND NOT coalesce({connected}, false)")
-     .groupBy("doc", "other").agg(F.collect_set(F.struct("at", "other_at")).alias("matches")).write.parquet(pair_path))
+    write_scratch(links_to_earlier(held.mapInPandas(pair_up, place), before=True)
+                  .groupBy("doc", "other").agg(F.collect_set(F.struct("at", "other_at")).alias("matches"))
+                  .join(matches.select("doc", "other", F.col("matches.at").alias("tried")), ["doc", "other"], "left")
+                  .join(covered, "doc", "left").join(covered.toDF("other", "theirs"), "other", "left")
+                  .select("doc", "other", "tried", "mine", "theirs", F.inline("matches"))
+                  .where(f"NOT coalesce(array_contains(tried, at), false) AND NOT coalesce({connected}, false)")
+                  .groupBy("doc", "other").agg(F.collect_set(F.struct("at", "other_at")).alias("matches")), pair_path)
     pairs = spark.read.parquet(pair_path)
-    (docs.join(pairs.select(F.explode(F.array("doc", "other")).alias("doc")).distinct(), "doc", "left_semi").dropDuplicates(["doc"])
-     .write.parquet(more_text_path))
-    compared(pairs, spark.read.parquet(more_text_path)).write.parquet(more_path)
+    write_scratch(docs.join(pairs.select(F.explode(F.array("doc", "other")).alias("doc")).distinct(), "doc", "left_semi")
+                  .dropDuplicates(["doc"]), more_text_path)
+    write_scratch(compared(pairs, spark.read.parquet(more_text_path)), more_path)
     found = first_found.union(spark.read.parquet(more_path))
 
     def widen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

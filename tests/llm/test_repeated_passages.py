@@ -7,7 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from logloom.llm.repeated_passages import LEAST_WORDS, passages, repeated_passages, seeds, word_hashes
+from logloom.llm.repeated_passages import (LEAST_WORDS, best_chain, next_equal, passages, repeated_passages, seeds,
+                                           smallest_in_windows, word_hashes)
 from tests.llm.conftest import made_up_text
 
 WORDS = 10**6
@@ -93,3 +94,26 @@ def test_changed_passages_are_found_though_earlier_documents_hold_all_their_phra
     rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.other_id) for r in found} == set(pairs)
+
+
+def test_large_ids_are_kept_exactly(spark):
+    text = " ".join(made_up_text(1, 80, 10**6))
+    docs = spark.createDataFrame([(2**60 + 1, text), (2**60 + 3, text), (5, "short")], "doc_id long, text string")
+    assert [(r.doc_id, r.other_id) for r in repeated_passages(docs).collect()] == [(2**60 + 3, 2**60 + 1)]
+
+
+def test_short_ways_find_what_the_general_ones_find(monkeypatch):
+    rng = np.random.default_rng(7)
+    for _ in range(300):
+        a, b = rng.integers(0, rng.integers(2, 30), (2, 20)).astype(np.uint64)
+        a, b = a[: rng.integers(1, 21)], b[: rng.integers(1, 21)]
+        near = next_equal(a, b)
+        with monkeypatch.context() as general:
+            general.setattr("logloom.llm.repeated_passages.NEAR", 0)
+            assert near == next_equal(a, b)
+        width = int(rng.integers(1, len(a) + 1))
+        windows = np.lib.stride_tricks.sliding_window_view(a, width)
+        assert smallest_in_windows(a, width).tolist() == sorted({i + int(w.argmin()) for i, w in enumerate(windows)})
+        at, other = np.cumsum(rng.choice([1, 9, 150, 400], (2, 12)), axis=1)
+        # A last match that steps back belongs to no best chain here, and sends the rest through the general way.
+        assert best_chain(at, other) == best_chain(np.append(at, 10**6), np.append(other, 0))
